@@ -73,15 +73,18 @@ def leads_by_campaign(matched: DataFrame) -> DataFrame:
     return leads_by_key(matched, REPORT_KEY)
 
 
-def approx_leads_by_campaign(matched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct matched leads per month and campaign.
-
-    Exact below a few hundred distinct ids (the sketch's sparse mode), within
-    about ``3 * rsd`` relative error above; one fixed-size sketch per group
-    instead of a shuffle of every distinct (key, lead) pair.
+def approx_leads_by_campaign(matched: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HLL sketch estimate of distinct matched leads per month and campaign.
+
+    The sketch keeps exact hash coupons while a group is small (a few
+    thousand ids at ``lg_config_k=14``), so small counts come out exact; above
+    that the relative standard error is about ``1.04 / sqrt(2**lg_config_k)``
+    (0.8%). Each group carries one fixed-size sketch through the shuffle
+    instead of every distinct (key, lead) pair, and sketches merge across
+    partitions, so a month with billions of leads costs the same memory.
     """
     return matched.groupBy(*REPORT_KEY).agg(
-        F.approx_count_distinct("lead_id", rsd).alias("n_leads_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("lead_id", lg_config_k)).alias("n_leads_approx")
     )
 
 
@@ -259,10 +262,20 @@ def time_to_purchase_histogram(attributed_by_mode: dict[str, DataFrame]) -> Data
 
 def unattributed_revenue(purchases: DataFrame, attributed: DataFrame) -> DataFrame:
     """Per purchase month: all revenue and the part the attribution credits to campaigns."""
+    # One record per purchase id: re-sent copies carry equal values; should
+    # they differ, the latest loaded version counts.
     distinct_p = (
         purchases.filter(F.col("purchase_id").isNotNull())
         .groupBy("purchase_id")
-        .agg(F.min(F.struct("purchase_created_at", "m_purchase_amount")).alias("p"))
+        .agg(
+            F.min(
+                F.struct(
+                    (-F.unix_micros("loaded_at")).alias("neg_loaded"),
+                    "purchase_created_at",
+                    "m_purchase_amount",
+                )
+            ).alias("p")
+        )
         .select("purchase_id", "p.purchase_created_at", "p.m_purchase_amount")
     )
     credited = attributed.select("purchase_id").distinct().withColumn("credited", F.lit(True))
