@@ -8,11 +8,13 @@ look-back window and the coded ``min_gap`` attribution rule.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.operators import attribution as attr
-from adfunnel.operators import cleaning, dedup, matching, profiling, report
+from adfunnel.operators import accounts, cleaning, dedup, matching, profiling, report
 from adfunnel.schemas import (
     AD_KEY,
     ATTRIBUTION_COLUMNS,
@@ -22,13 +24,20 @@ from adfunnel.schemas import (
     REPORT_COLUMNS,
     REPORT_KEY,
 )
-from adfunnel.session import read_table, read_tables
+from adfunnel.session import checkpoint_root, read_table, read_tables
+from adfunnel.sources import archives
+from adfunnel.sources.tables import publish_table
 
 
 def _amp(spark: SparkSession, d: str):
     return read_tables(spark, d, "ads", "leads", "purchases")
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where a job publishes its table: under the shared checkpoint folder."""
+    return os.path.join(checkpoint_root(spark), "adfunnel", "tables", name)
+
+
 def _matched(ads: DataFrame, leads: DataFrame) -> DataFrame:
     return matching.matched_leads(ads, cleaning.clean_leads(leads, DEFAULT_SOURCES))
 
@@ -234,14 +243,22 @@ def spend_without_leads(spark: SparkSession, d: str) -> DataFrame:
     return report.spend_without_leads(funnel_leads_only(spark, d))
 
 
-def campaign_report(spark: SparkSession, d: str) -> DataFrame:
+def _campaign_report(spark: SparkSession, d: str, mode: str = attr.MIN_GAP) -> DataFrame:
     ads, leads, purchases = _amp(spark, d)
-    return report.campaign_report(ads, leads, purchases, mode=attr.MIN_GAP)
+    return report.campaign_report(ads, leads, purchases, mode=mode)
+
+
+def campaign_report(spark: SparkSession, d: str) -> DataFrame:
+    """The monthly campaign report, published as the new version of its table."""
+    return publish_table(_campaign_report(spark, d), output_path(spark, "campaign_report"))
 
 
 def campaign_report_nearest_prior(spark: SparkSession, d: str) -> DataFrame:
-    ads, leads, purchases = _amp(spark, d)
-    return report.campaign_report(ads, leads, purchases, mode=attr.NEAREST_PRIOR)
+    """The report under nearest-prior attribution, published as its own table."""
+    return publish_table(
+        _campaign_report(spark, d, attr.NEAREST_PRIOR),
+        output_path(spark, "campaign_report_nearest_prior"),
+    )
 
 
 def campaign_content_report(spark: SparkSession, d: str) -> DataFrame:
@@ -255,18 +272,20 @@ def daily_funnel(spark: SparkSession, d: str) -> DataFrame:
 
 
 def monthly_totals(spark: SparkSession, d: str) -> DataFrame:
-    return report.monthly_totals(campaign_report(spark, d))
+    return report.monthly_totals(_campaign_report(spark, d))
 
 
 def preview_rows(spark: SparkSession, d: str, n: int = 10) -> DataFrame:
     """The first ``n`` report rows in key order, ranked (a top-n, not a full sort)."""
     order = [F.col(c).asc_nulls_first() for c in REPORT_KEY]
-    top = campaign_report(spark, d).orderBy(*order).limit(n)
+    top = _campaign_report(spark, d).orderBy(*order).limit(n)
     return profiling.rank_rows(top, order).select("rank", *REPORT_COLUMNS)
 
 
 def mode_difference_by_campaign(spark: SparkSession, d: str) -> DataFrame:
-    return report.mode_difference(campaign_report(spark, d), campaign_report_nearest_prior(spark, d))
+    return report.mode_difference(
+        _campaign_report(spark, d), _campaign_report(spark, d, attr.NEAREST_PRIOR)
+    )
 
 
 def zero_cost_attributed_sales(spark: SparkSession, d: str) -> DataFrame:
@@ -440,3 +459,67 @@ def stage_row_counts(spark: SparkSession, d: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- uploaded archives -------------------------------------------------------
+
+
+def _parsed_archives(spark: SparkSession, d: str) -> DataFrame:
+    return archives.parse_archives(read_table(spark, d, "archives"))
+
+
+def zip_ads_ingest(spark: SparkSession, d: str) -> DataFrame:
+    return archives.ads_rows(_parsed_archives(spark, d))
+
+
+def zip_leads_ingest(spark: SparkSession, d: str) -> DataFrame:
+    return archives.leads_rows(_parsed_archives(spark, d))
+
+
+def zip_purchases_ingest(spark: SparkSession, d: str) -> DataFrame:
+    return archives.purchases_rows(_parsed_archives(spark, d))
+
+
+def archive_rejects(spark: SparkSession, d: str) -> DataFrame:
+    return archives.reject_rows(_parsed_archives(spark, d))
+
+
+def archive_members(spark: SparkSession, d: str) -> DataFrame:
+    return archives.member_rows(_parsed_archives(spark, d))
+
+
+def archive_campaign_report(spark: SparkSession, d: str) -> DataFrame:
+    """Unzip, parse and validate every upload once, then report each account's campaigns.
+
+    The parsed uploads are checkpointed to the shared folder, so the three
+    CSV streams are parsed once and a lost executor does not re-run the
+    Python parser for every downstream stage.
+    """
+    parsed = _parsed_archives(spark, d).checkpoint(eager=True)
+    out = accounts.per_account_report(
+        archives.ads_rows(parsed), archives.leads_rows(parsed), archives.purchases_rows(parsed)
+    )
+    return publish_table(out, output_path(spark, "archive_campaign_report"))
+
+
+# --- sources and sinks -------------------------------------------------------
+
+
+def csv_round_trip(spark: SparkSession, d: str) -> DataFrame:
+    """Leads written as a headed CSV folder in the shared folder and read back typed."""
+    from adfunnel.session import scratch_path
+    from adfunnel.sources.csv_io import round_trip
+
+    return round_trip(read_table(spark, d, "leads"), scratch_path(spark, "leads_csv"))
+
+
+def spreadsheet_publish(spark: SparkSession, d: str) -> DataFrame:
+    """The header and rows that replace the report sheet (labels, blanks for nulls).
+
+    ``sources.export.publish_to_sheet`` sends them with a caller-supplied
+    spreadsheet client.
+    """
+    from adfunnel.schemas import REPORT_LABELS
+    from adfunnel.sources.export import sheet_rows
+
+    return sheet_rows(_campaign_report(spark, d), REPORT_KEY, REPORT_LABELS)

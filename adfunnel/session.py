@@ -49,15 +49,13 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> tuple[Data
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and streaming state there, never to a
-    machine-local temporary folder. The setting must come from the cluster
-    (or, in tests, from the test session).
+    machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -65,6 +63,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the session's checkpoint folder, or ``fallback`` only where none is set."""
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        sc.setCheckpointDir(fallback)
+        root = fallback
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's output."""
     return os.path.join(checkpoint_root(spark), "adfunnel", f"{purpose}-{uuid.uuid4().hex}")
