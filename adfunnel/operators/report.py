@@ -49,8 +49,11 @@ def _with_ad_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def spend_by_key(ads: DataFrame, key: Sequence[str] = REPORT_KEY) -> DataFrame:
     """Clicks and cost per key, over every ads row whose key parts are all present."""
     tags = [c for c in key if c not in ("ad_year_month", "created_at")]
-    a = _with_ad_keys(ads.select("created_at", *tags, "m_clicks", "m_cost"), key)
-    a = a.dropna(how="any", subset=list(key))
+    # Null checks on the raw columns reach the Parquet scan as pushed filters.
+    a = ads.select("created_at", *tags, "m_clicks", "m_cost").dropna(
+        how="any", subset=["created_at", *tags]
+    )
+    a = _with_ad_keys(a, key)
     return a.groupBy(*key).agg(
         F.coalesce(F.sum("m_clicks"), F.lit(0)).cast("bigint").alias("clicks"),
         _money_sum("m_cost").alias("ad_cost"),
