@@ -130,13 +130,33 @@ def _min_gap_candidates(latest: DataFrame, purchases: DataFrame) -> DataFrame:
     return pg.filter((F.col("day_gap") == F.col("min_gap")) & (F.col("day_gap") >= 0))
 
 
+def _min_per_window(value: Column, gap: str, windows: list[int]) -> list[Column]:
+    """Aggregations ``min(value where gap <= w)`` for every window ``w``, one per column."""
+    return [F.min(F.when(F.col(gap) <= w, value)).alias(f"__w{w}") for w in windows]
+
+
+def _unpivot_windows(df: DataFrame, keys: list[str], windows: list[int], name: str) -> DataFrame:
+    """Rows ``(*keys, window_days, name)`` from the per-window columns, nulls dropped."""
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(w).alias("window_days"), F.col(f"__w{w}").alias(name)) for w in windows])
+    ).alias("c")
+    return (
+        df.select(*keys, cells)
+        .select(*keys, "c.window_days", f"c.{name}")
+        .filter(F.col(name).isNotNull())
+    )
+
+
 def _first_candidate_per_client(cand: DataFrame, windows: list[int]) -> DataFrame:
-    """Per client and window: the earliest admissible purchase."""
-    # Reduce to one row per (client, gap) first, so the fan-out over windows
-    # below multiplies at most one row per gap value.
-    per_gap = cand.groupBy("client_id", "day_gap").agg(F.min(_purchase_order()).alias("p"))
-    exploded = _explode_windows(per_gap, "day_gap", windows)
-    return exploded.groupBy("client_id", "window_days").agg(F.min("p").alias("p"))
+    """Per client and window: the earliest admissible purchase.
+
+    One aggregation per client carries a conditional minimum per window, so
+    a sweep over many windows neither multiplies rows nor adds a shuffle.
+    """
+    per_client = cand.groupBy("client_id").agg(
+        *_min_per_window(_purchase_order(), "day_gap", windows)
+    )
+    return _unpivot_windows(per_client, ["client_id"], windows, "p")
 
 
 def lookback_join_min_gap(
@@ -321,19 +341,19 @@ def first_purchase_per_lead_nearest_prior(
 ) -> DataFrame:
     """Nearest-prior pairs, keeping each (client, lead)'s earliest purchase."""
     windows = _windows(window_days)
-    pairs = nearest_prior_pairs(matched, purchases, windows)
-    best = pairs.groupBy("client_id", "lead_id", "window_days").agg(
-        F.min(
-            F.struct(
-                "purchase_created_at",
-                "purchase_id",
-                "m_purchase_amount",
-                "lead_created_at",
-                *_AD_TAGS,
-                "day_gap",
-            )
-        ).alias("b")
+    pairs = nearest_prior_pairs(matched, purchases, [max(windows)]).drop("window_days")
+    order = F.struct(
+        "purchase_created_at",
+        "purchase_id",
+        "m_purchase_amount",
+        "lead_created_at",
+        *_AD_TAGS,
+        "day_gap",
+    )
+    per_lead = pairs.groupBy("client_id", "lead_id").agg(
+        *_min_per_window(order, "day_gap", windows)
     )
+    best = _unpivot_windows(per_lead, ["client_id", "lead_id"], windows, "b")
     return best.select(
         "b.purchase_id",
         "client_id",
