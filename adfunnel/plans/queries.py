@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.operators import attribution as attr
-from adfunnel.operators import accounts, cleaning, dedup, matching, profiling, report
+from adfunnel.operators import accounts, cleaning, dedup, diagnostics, matching, profiling, report
 from adfunnel.schemas import (
     AD_KEY,
     ATTRIBUTION_COLUMNS,
@@ -523,3 +523,25 @@ def spreadsheet_publish(spark: SparkSession, d: str) -> DataFrame:
     from adfunnel.sources.export import sheet_rows
 
     return sheet_rows(_campaign_report(spark, d), REPORT_KEY, REPORT_LABELS)
+
+
+# --- diagnostics -------------------------------------------------------------
+
+
+def unmatched_leads_by_reason(spark: SparkSession, d: str) -> DataFrame:
+    """Clean leads without an ad per lead month and first tag with no ad counterpart."""
+    ads, leads = read_tables(spark, d, "ads", "leads")
+    return diagnostics.unmatched_leads_by_reason(ads, cleaning.clean_leads(leads, DEFAULT_SOURCES))
+
+
+def client_placeholder_report(spark: SparkSession, d: str) -> DataFrame:
+    """The campaign report with placeholder clients' leads and sales shown apart."""
+    ads, leads, purchases = _amp(spark, d)
+    return diagnostics.client_placeholder_report(ads, leads, purchases)
+
+
+def sales_by_purchase_month(spark: SparkSession, d: str) -> DataFrame:
+    """Attributed sales per campaign by ad month beside purchase month."""
+    ads, leads, purchases = _amp(spark, d)
+    attributed = attr.attribute_purchases(_matched(ads, leads), purchases)
+    return diagnostics.sales_by_purchase_month(attributed)

@@ -766,6 +766,107 @@ UNION ALL SELECT 'report', count(*) FROM report
 """
 )
 
+# --- diagnostics -------------------------------------------------------------
+
+UNMATCHED_LEADS_BY_REASON_SQL = with_pipeline(
+    """
+SELECT strftime(u.lead_created_at, '%Y-%m') AS lead_year_month,
+       CASE
+         WHEN NOT EXISTS (SELECT 1 FROM ads a WHERE a.created_at = u.lead_created_at
+                            AND a.d_utm_source = u.d_lead_utm_source) THEN 'day'
+         WHEN NOT EXISTS (SELECT 1 FROM ads a WHERE a.created_at = u.lead_created_at
+                            AND a.d_utm_source = u.d_lead_utm_source
+                            AND a.d_utm_medium = u.d_lead_utm_medium) THEN 'medium'
+         WHEN NOT EXISTS (SELECT 1 FROM ads a WHERE a.created_at = u.lead_created_at
+                            AND a.d_utm_source = u.d_lead_utm_source
+                            AND a.d_utm_medium = u.d_lead_utm_medium
+                            AND a.d_utm_campaign = u.d_lead_utm_campaign) THEN 'campaign'
+         ELSE 'content'
+       END AS reason,
+       CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT u.lead_id) AS BIGINT) AS n_leads,
+       CAST(count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM ads a WHERE a.created_at = u.lead_created_at - 1
+           AND a.d_utm_source = u.d_lead_utm_source AND a.d_utm_medium = u.d_lead_utm_medium
+           AND a.d_utm_campaign = u.d_lead_utm_campaign
+           AND a.d_utm_content = u.d_lead_utm_content)) AS BIGINT) AS n_day_before
+FROM (
+  SELECT * FROM clean l
+  WHERE NOT EXISTS (
+    SELECT 1 FROM ads a
+    WHERE a.created_at = l.lead_created_at AND a.d_utm_source = l.d_lead_utm_source
+      AND a.d_utm_medium = l.d_lead_utm_medium AND a.d_utm_campaign = l.d_lead_utm_campaign
+      AND a.d_utm_content = l.d_lead_utm_content)
+) u
+GROUP BY ALL
+"""
+)
+
+# Placeholder clients: at least 5% of all (client, lead) pairs of the leads table.
+PLACEHOLDER_MIN_SHARE = 0.05
+
+CLIENT_PLACEHOLDER_REPORT_SQL = with_pipeline(
+    f"""
+, per_client AS (
+  SELECT client_id, count(DISTINCT lead_id) AS n FROM leads
+  WHERE client_id IS NOT NULL AND lead_id IS NOT NULL GROUP BY client_id
+), placeholder AS (
+  SELECT client_id FROM per_client
+  WHERE CAST(n AS DOUBLE) >= {PLACEHOLDER_MIN_SHARE} * (SELECT CAST(sum(n) AS DOUBLE) FROM per_client)
+), lead_parts AS (
+  SELECT ad_year_month, d_utm_source, d_utm_medium, d_utm_campaign,
+         count(DISTINCT lead_id) AS n_leads,
+         count(DISTINCT CASE WHEN client_id IN (SELECT client_id FROM placeholder) THEN lead_id END)
+           AS n_leads_placeholder,
+         count(DISTINCT CASE WHEN client_id NOT IN (SELECT client_id FROM placeholder) THEN lead_id END)
+           AS n_leads_other
+  FROM matched GROUP BY ALL
+), sale_parts AS (
+  SELECT ad_year_month, d_utm_source, d_utm_medium, d_utm_campaign,
+         count(DISTINCT purchase_id) AS n_sales,
+         count(DISTINCT CASE WHEN client_id IN (SELECT client_id FROM placeholder)
+                             THEN purchase_id END) AS n_sales_placeholder,
+         CAST(coalesce(sum(m_purchase_amount), 0) AS DECIMAL(28,2)) AS revenue,
+         CAST(coalesce(sum(CASE WHEN client_id IN (SELECT client_id FROM placeholder)
+                                THEN m_purchase_amount END), 0) AS DECIMAL(28,2)) AS revenue_placeholder
+  FROM attributed GROUP BY ALL
+)
+SELECT s.ad_year_month, s.d_utm_source, s.d_utm_medium, s.d_utm_campaign, s.clicks, s.ad_cost,
+       l.n_leads, l.n_leads_placeholder, x.n_sales, x.n_sales_placeholder, x.revenue,
+       x.revenue_placeholder,
+       {_ratio("s.ad_cost", "l.n_leads")} AS cpl,
+       {_ratio("s.ad_cost", "l.n_leads_other")} AS cpl_without_placeholder,
+       {_ratio("x.revenue", "s.ad_cost", True)} AS roas,
+       {_ratio("(x.revenue - x.revenue_placeholder)", "s.ad_cost", True)} AS roas_without_placeholder
+FROM spend s
+LEFT JOIN lead_parts l USING (ad_year_month, d_utm_source, d_utm_medium, d_utm_campaign)
+LEFT JOIN sale_parts x USING (ad_year_month, d_utm_source, d_utm_medium, d_utm_campaign)
+WHERE s.ad_cost <> 0
+"""
+)
+
+SALES_BY_PURCHASE_MONTH_SQL = with_pipeline(
+    """
+SELECT year_month, d_utm_source, d_utm_medium, d_utm_campaign,
+       CAST(count(DISTINCT purchase_id) FILTER (WHERE by_ad) AS BIGINT) AS n_sales_ad_month,
+       CAST(coalesce(sum(m_purchase_amount) FILTER (WHERE by_ad), 0) AS DECIMAL(28,2))
+         AS revenue_ad_month,
+       CAST(count(DISTINCT purchase_id) FILTER (WHERE NOT by_ad) AS BIGINT) AS n_sales_purchase_month,
+       CAST(coalesce(sum(m_purchase_amount) FILTER (WHERE NOT by_ad), 0) AS DECIMAL(28,2))
+         AS revenue_purchase_month
+FROM (
+  SELECT ad_year_month AS year_month, true AS by_ad, d_utm_source, d_utm_medium, d_utm_campaign,
+         purchase_id, m_purchase_amount FROM attributed
+  UNION ALL
+  SELECT strftime(purchase_created_at, '%Y-%m'), false, d_utm_source, d_utm_medium, d_utm_campaign,
+         purchase_id, m_purchase_amount FROM attributed
+) t
+WHERE year_month IS NOT NULL
+GROUP BY ALL
+"""
+)
+
+
 # Query name -> reference SQL, for every job whose result SQL can state exactly.
 REFERENCE_SQL = {
     "empty_leads": EMPTY_LEADS_SQL,
@@ -828,4 +929,7 @@ REFERENCE_SQL = {
     "top_clients_by_leads": TOP_CLIENTS_BY_LEADS_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
     "stage_row_counts": STAGE_ROW_COUNTS_SQL,
+    "unmatched_leads_by_reason": UNMATCHED_LEADS_BY_REASON_SQL,
+    "client_placeholder_report": CLIENT_PLACEHOLDER_REPORT_SQL,
+    "sales_by_purchase_month": SALES_BY_PURCHASE_MONTH_SQL,
 }
