@@ -10,6 +10,7 @@ is never read. Nothing is overwritten or deleted.
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
 
@@ -64,6 +65,28 @@ class BatchLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def appended_partitioned(self, table: str, schema: T.StructType) -> DataFrame:
+        """Union of every committed output of a table written with ``partitionBy``.
+
+        Each output is read on its own: a batch with no rows leaves a bare
+        file instead of partition folders, and Spark will not read such
+        differently laid out roots in one scan.
+        """
+        paths = self._paths(table)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        parts = [self.spark.read.schema(schema).parquet(p) for p in paths]
+        return functools.reduce(DataFrame.unionByName, parts)
+
+    def appended_parts(
+        self, table: str, schema: T.StructType, part_col: str, values: list[str]
+    ) -> DataFrame:
+        """Committed outputs of a table written with ``partitionBy(part_col)``, only the
+        partitions in ``values``; the filter prunes folders before any file is opened."""
+        if not values:
+            return self.spark.createDataFrame([], schema)
+        return self.appended_partitioned(table, schema).filter(F.col(part_col).isin(values))
+
     def latest(self, table: str, schema: T.StructType) -> DataFrame:
         """The output of ``table`` from the newest committed batch (a full snapshot)."""
         paths = self._paths(table, latest_only=True)

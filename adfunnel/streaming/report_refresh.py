@@ -6,13 +6,18 @@ state instead of recomputing from raw history:
 * ``spend``: the batch's clicks and cost per report key (sums are additive);
 * ``ad_keys`` and ``leads``: ad keys and clean, dated leads seen so far;
 * ``matched``: the de-duplicated matched lead rows, grown by the batch's new
-  leads against all ad keys and all leads against the batch's new ad keys;
+  leads against the ad keys and by the batch's new ad keys against the leads;
 * ``purchases``: attributable purchase rows seen so far;
 * ``attribution``: the current attributed sale of every client. A client's
   attribution depends only on its own matched leads and purchases, so only
   clients with new matched leads or new purchases are re-attributed, from
   their full history; a new lead can void an older sale of its client.
 
+A lead matches only ad keys of its own day, so ad keys, leads and matched
+rows are stored partitioned by month, and a batch reads only the months its
+own rows fall in: a batch of late rows for last month does not scan the
+history. Re-attribution still reads the full history of the touched clients.
+
 The report is then assembled from the states (spend, distinct leads per key,
 sales per key), compared with the previous report, and the changed rows,
 new keys and vanished keys (cost now 0) are recorded as a change set next to
@@ -30,6 +35,7 @@ from pyspark.sql import types as T
 
 from adfunnel.operators import attribution as attr
 from adfunnel.operators import report as rpt
+from adfunnel.functions.expressions import year_month
 from adfunnel.operators.cleaning import clean_leads
 from adfunnel.operators.matching import MATCHED_LEAD_COLUMNS, ad_keys, matched_leads
 from adfunnel.schemas import (
@@ -90,6 +96,12 @@ REPORT_SCHEMA = T.StructType(
 )
 CHANGE_SCHEMA = T.StructType([T.StructField("change", _S), *REPORT_SCHEMA.fields])
 
+# Month partition column of the ad key, lead and matched states.
+PART = "state_month"
+KEYS_PART_SCHEMA = T.StructType([*AD_KEYS_SCHEMA.fields, T.StructField(PART, _S)])
+LEADS_PART_SCHEMA = T.StructType([*LEAD_STATE_SCHEMA.fields, T.StructField(PART, _S)])
+MATCHED_PART_SCHEMA = T.StructType([*MATCHED_SCHEMA.fields, T.StructField(PART, _S)])
+
 
 def tag_streams(ads: DataFrame, leads: DataFrame, purchases: DataFrame) -> DataFrame:
     """One stream of the three inputs, told apart by ``kind``."""
@@ -132,20 +144,30 @@ def _step(
     if log.is_committed(batch_id):
         return
     batch = batch.persist()
-    seen_keys = log.appended("ad_keys", AD_KEYS_SCHEMA)
-    seen_leads = log.appended("leads", LEAD_STATE_SCHEMA)
-    seen_matched = log.appended("matched", MATCHED_SCHEMA)
-    seen_purchases = log.appended("purchases", PURCHASE_STATE_SCHEMA)
-
     ads = batch.filter(F.col("kind") == "ads")
     spend = rpt.spend_by_key(ads, REPORT_KEY)
-    new_keys = ad_keys(ads).join(seen_keys, AD_KEY, "left_anti")
     new_leads = (
         clean_leads(batch.filter(F.col("kind") == "leads"), sources)
         .filter(F.col("lead_created_at").isNotNull())
         .select(*LEAD_STATE_SCHEMA.fieldNames())
         .distinct()
     )
+    # The months this batch's ads and leads fall in: at most the months of
+    # the data's span, however many rows the batch carries.
+    months = [
+        r[0]
+        for r in ads.select(year_month("created_at").alias("m"))
+        .unionByName(new_leads.select(year_month("lead_created_at").alias("m")))
+        .distinct()
+        .collect()
+        if r[0] is not None
+    ]
+    seen_keys = log.appended_parts("ad_keys", KEYS_PART_SCHEMA, PART, months).drop(PART)
+    seen_leads = log.appended_parts("leads", LEADS_PART_SCHEMA, PART, months).drop(PART)
+    seen_matched = log.appended_parts("matched", MATCHED_PART_SCHEMA, PART, months).drop(PART)
+    seen_purchases = log.appended("purchases", PURCHASE_STATE_SCHEMA)
+
+    new_keys = ad_keys(ads).join(seen_keys, AD_KEY, "left_anti")
     new_matched = (
         matched_leads(seen_keys.unionByName(new_keys), new_leads)
         .unionByName(matched_leads(new_keys, seen_leads))
@@ -159,20 +181,32 @@ def _step(
     )
 
     outputs = {}
-    for table, df in (
-        ("spend", spend),
-        ("ad_keys", new_keys),
-        ("leads", new_leads),
-        ("matched", new_matched),
-        ("purchases", new_purchases),
+    for table, df, month_of in (
+        ("spend", spend, None),
+        ("ad_keys", new_keys, "created_at"),
+        ("leads", new_leads, "lead_created_at"),
+        ("matched", new_matched, "lead_created_at"),
+        ("purchases", new_purchases, None),
     ):
         path = log.new_path(table, batch_id)
-        df.write.parquet(path)
+        if month_of is None:
+            df.write.parquet(path)
+        else:
+            df.withColumn(PART, year_month(month_of)).write.partitionBy(PART).parquet(path)
         outputs[table] = path
     spark = batch.sparkSession
-    fresh = {t: spark.read.parquet(p) for t, p in outputs.items()}
+    schemas = {
+        "spend": SPEND_SCHEMA,
+        "ad_keys": KEYS_PART_SCHEMA,
+        "leads": LEADS_PART_SCHEMA,
+        "matched": MATCHED_PART_SCHEMA,
+        "purchases": PURCHASE_STATE_SCHEMA,
+    }
+    # Explicit schemas: a partitioned write of no rows leaves no file to infer from.
+    fresh = {t: spark.read.schema(schemas[t]).parquet(p) for t, p in outputs.items()}
+    fresh["matched"] = fresh["matched"].drop(PART)
 
-    matched_all = seen_matched.unionByName(fresh["matched"])
+    matched_all = log.appended_partitioned("matched", MATCHED_PART_SCHEMA).drop(PART).unionByName(fresh["matched"])
     purchases_all = seen_purchases.unionByName(fresh["purchases"])
     affected = (
         fresh["matched"].select("client_id").unionByName(fresh["purchases"].select("client_id")).distinct()
