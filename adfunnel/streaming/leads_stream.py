@@ -5,7 +5,9 @@ leads, so no watermark may drop state: every clean lead and every ad key
 seen so far is kept (compactly, only the columns the match needs). Each
 micro-batch matches its new leads against all ad keys seen, and all leads
 seen against its new ad keys, and adds the new (report key, lead id) pairs
-to a de-duplicated set; the count per key is read off that set. The state
+to a de-duplicated set; the count per key is read off that set. A lead
+matches only ad keys of its own day, so the state is partitioned by month and
+a batch reads only the months its own rows fall in. The state
 lives in committed batch outputs (see ``batch_log``), so a restart resumes
 from the last committed batch without counting anything twice.
 """
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adfunnel.functions.expressions import year_month
 from adfunnel.operators.cleaning import clean_leads
 from adfunnel.operators.matching import ad_keys, matched_leads
 from adfunnel.schemas import AD_KEY, DEFAULT_SOURCES, LEAD_MATCH_KEY, REPORT_KEY
@@ -54,6 +57,12 @@ PAIR_SCHEMA = T.StructType(
 )
 
 
+# Month partition column of the ad key and lead states (the pairs use their ad month).
+PART = "state_month"
+KEYS_PART_SCHEMA = T.StructType([*AD_KEYS_SCHEMA.fields, T.StructField(PART, T.StringType())])
+LEADS_PART_SCHEMA = T.StructType([*LEAD_STATE_SCHEMA.fields, T.StructField(PART, T.StringType())])
+
+
 def tag_streams(ads: DataFrame, leads: DataFrame) -> DataFrame:
     """One stream of both inputs, told apart by ``kind``."""
     return ads.withColumn("kind", F.lit("ads")).unionByName(
@@ -64,11 +73,8 @@ def tag_streams(ads: DataFrame, leads: DataFrame) -> DataFrame:
 def _step(log: BatchLog, batch: DataFrame, batch_id: int, sources: Sequence[str]) -> None:
     if log.is_committed(batch_id):
         return
-    seen_keys = log.appended("ad_keys", AD_KEYS_SCHEMA)
-    seen_leads = log.appended("leads", LEAD_STATE_SCHEMA)
-    seen_pairs = log.appended("pairs", PAIR_SCHEMA)
-
-    new_keys = ad_keys(batch.filter(F.col("kind") == "ads")).join(seen_keys, AD_KEY, "left_anti")
+    batch = batch.persist()
+    ads = batch.filter(F.col("kind") == "ads")
     # A lead with no day can never match an ad, so it is not kept as state.
     new_leads = (
         clean_leads(batch.filter(F.col("kind") == "leads"), sources)
@@ -76,6 +82,20 @@ def _step(log: BatchLog, batch: DataFrame, batch_id: int, sources: Sequence[str]
         .select(*LEAD_STATE_SCHEMA.fieldNames())
         .distinct()
     )
+    # The months this batch's rows fall in: a small set bounded by the data's span.
+    months = [
+        r[0]
+        for r in ads.select(year_month("created_at").alias("m"))
+        .unionByName(new_leads.select(year_month("lead_created_at").alias("m")))
+        .distinct()
+        .collect()
+        if r[0] is not None
+    ]
+    seen_keys = log.appended_parts("ad_keys", KEYS_PART_SCHEMA, PART, months).drop(PART)
+    seen_leads = log.appended_parts("leads", LEADS_PART_SCHEMA, PART, months).drop(PART)
+    seen_pairs = log.appended_parts("pairs", PAIR_SCHEMA, "ad_year_month", months)
+
+    new_keys = ad_keys(ads).join(seen_keys, AD_KEY, "left_anti")
     all_keys = seen_keys.unionByName(new_keys)
     pairs = matched_leads(all_keys, new_leads).unionByName(matched_leads(new_keys, seen_leads))
     new_pairs = (
@@ -84,11 +104,16 @@ def _step(log: BatchLog, batch: DataFrame, batch_id: int, sources: Sequence[str]
         .join(seen_pairs, PAIR_SCHEMA.fieldNames(), "left_anti")
     )
     outputs = {}
-    for table, df in (("ad_keys", new_keys), ("leads", new_leads), ("pairs", new_pairs)):
+    for table, df, part_col in (
+        ("ad_keys", new_keys.withColumn(PART, year_month("created_at")), PART),
+        ("leads", new_leads.withColumn(PART, year_month("lead_created_at")), PART),
+        ("pairs", new_pairs, "ad_year_month"),
+    ):
         path = log.new_path(table, batch_id)
-        df.write.parquet(path)
+        df.write.partitionBy(part_col).parquet(path)
         outputs[table] = path
     log.commit(batch_id, outputs)
+    batch.unpersist()
 
 
 def start(
@@ -116,5 +141,5 @@ def start(
 
 def leads_by_campaign(spark: SparkSession, state_root: str) -> DataFrame:
     """Current distinct matched leads per report key."""
-    pairs = BatchLog(spark, state_root).appended("pairs", PAIR_SCHEMA)
+    pairs = BatchLog(spark, state_root).appended_partitioned("pairs", PAIR_SCHEMA)
     return pairs.groupBy(*REPORT_KEY).agg(F.count_distinct("lead_id").alias("n_leads"))
