@@ -48,6 +48,14 @@ class BatchLog:
             self.log_path
         )
 
+    def committed(self, table: str) -> dict[int, str]:
+        """Batch id -> committed output path of ``table`` (one row per batch: metadata)."""
+        log = self._log()
+        if log is None:
+            return {}
+        rows = log.filter(F.col("table") == table).select("batch_id", "path").collect()
+        return {int(r["batch_id"]): r["path"] for r in rows}
+
     def _paths(self, table: str, latest_only: bool = False) -> list[str]:
         log = self._log()
         if log is None:

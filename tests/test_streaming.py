@@ -89,6 +89,55 @@ def test_upsert_keeps_latest(spark, tmp_path):
     assert merged == {"L1": "C9", "L2": None}
 
 
+def test_month_partitioned_upsert_rewrites_only_touched_months(spark, tmp_path):
+    from adfunnel.streaming.batch_log import BatchLog
+
+    log = BatchLog(spark, str(tmp_path))
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+
+    def lead(lead_id, day, client, loaded):
+        # Made-up lead records for the merge.
+        return (day, lead_id, "yandex", None, None, None, None, client, loaded)
+
+    first = [
+        lead("L1", dt.date(2023, 1, 5), "a", t0),
+        lead("L2", dt.date(2023, 2, 5), "b", t0),
+        lead("L3", None, "c", t0),
+    ]
+    upsert.merge_batch(log, spark.createDataFrame(first, LEADS_SCHEMA), 0, "lead_id", LEADS_SCHEMA, "lead_created_at")
+    # L1 comes again with another day (it moves to March), L4 is new in March,
+    # and the undated L3 is updated.
+    second = [
+        lead("L1", dt.date(2023, 3, 1), "a2", t1),
+        lead("L4", dt.date(2023, 3, 2), "d", t1),
+        lead("L3", None, "c2", t1),
+    ]
+    batch = spark.createDataFrame(second, LEADS_SCHEMA)
+    upsert.merge_batch(log, batch, 1, "lead_id", LEADS_SCHEMA, "lead_created_at")
+    upsert.merge_batch(log, batch, 1, "lead_id", LEADS_SCHEMA, "lead_created_at")  # a replay
+    upsert.merge_batch(
+        log, spark.createDataFrame([lead("L2", dt.date(2023, 2, 5), "b", t0)], LEADS_SCHEMA),
+        2, "lead_id", LEADS_SCHEMA, "lead_created_at",
+    )  # an older copy of L2 changes nothing
+    got = sorted(
+        (r.lead_id, r.client_id, r.lead_created_at)
+        for r in upsert.current_table(spark, str(tmp_path), LEADS_SCHEMA).collect()
+    )
+    assert got == [
+        ("L1", "a2", dt.date(2023, 3, 1)),
+        ("L2", "b", dt.date(2023, 2, 5)),
+        ("L3", "c2", None),
+        ("L4", "d", dt.date(2023, 3, 2)),
+    ]
+    months = {
+        (r.batch_id, r.part_month)
+        for r in log.appended(upsert.MANIFEST, upsert._MANIFEST_SCHEMA).collect()
+    }
+    # Batch 1 rewrote January (the old L1), March and the undated rows, not February.
+    assert {m for b, m in months if b == 1} == {"2023-01", "2023-03", None}
+    assert {m for b, m in months if b == 2} == {"2023-02"}
+
+
 def test_report_refresh_lets_a_late_lead_void_a_sale(spark, gold, tmp_path):
     ads, leads, purchases = gold
     root = str(tmp_path)
