@@ -10,8 +10,9 @@ state instead of recomputing from raw history:
 * ``purchases``: attributable purchase rows seen so far;
 * ``attribution``: the current attributed sale of every client. A client's
   attribution depends only on its own matched leads and purchases, so only
-  clients with new matched leads or new purchases are re-attributed, from
-  their full history; a new lead can void an older sale of its client.
+  clients with new matched leads or new purchases, and clients sharing a
+  purchase id with them, are re-attributed from their full history; a new
+  lead can void an older sale of its client.
 
 A lead matches only ad keys of its own day, so ad keys, leads and matched
 rows are stored partitioned by month, and a batch reads only the months its
@@ -123,6 +124,13 @@ def report_from_state(spend: DataFrame, matched: DataFrame, attributed: DataFram
     return rpt.with_ratios(f).select(*REPORT_COLUMNS)
 
 
+def _sharing_purchase_ids(purchases: DataFrame, clients: DataFrame) -> DataFrame:
+    """``clients`` and every client holding a purchase id that one of them holds."""
+    ids = purchases.join(clients, "client_id", "left_semi").select("purchase_id").distinct()
+    holders = purchases.join(ids, "purchase_id", "left_semi").select("client_id")
+    return clients.unionByName(holders).distinct()
+
+
 def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows to upsert (new or changed) and keys to delete, as a change set."""
     cols = REPORT_SCHEMA.fieldNames()
@@ -208,15 +216,20 @@ def _step(
 
     matched_all = log.appended_partitioned("matched", MATCHED_PART_SCHEMA).drop(PART).unionByName(fresh["matched"])
     purchases_all = seen_purchases.unionByName(fresh["purchases"])
-    affected = (
+    touched = (
         fresh["matched"].select("client_id").unionByName(fresh["purchases"].select("client_id")).distinct()
     )
+    # Both rules compare the leads of every client that holds a purchase id, so
+    # a client sharing a purchase id with a touched client is re-attributed as
+    # well, over the clients sharing ids with it in turn.
+    affected = _sharing_purchase_ids(purchases_all, touched)
+    context = _sharing_purchase_ids(purchases_all, affected)
     re_attributed = attr.attribute_purchases(
-        matched_all.join(affected, "client_id", "left_semi"),
-        purchases_all.join(affected, "client_id", "left_semi"),
+        matched_all.join(context, "client_id", "left_semi"),
+        purchases_all.join(context, "client_id", "left_semi"),
         window_days,
         mode,
-    )
+    ).join(affected, "client_id", "left_semi")
     kept = log.latest("attribution", ATTRIBUTION_SCHEMA).join(affected, "client_id", "left_anti")
     attribution = kept.unionByName(re_attributed.select(*ATTRIBUTION_SCHEMA.fieldNames()))
     path = log.new_path("attribution", batch_id)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ import golden
 from adfunnel.operators.cleaning import clean_leads
 from adfunnel.operators.matching import matched_leads
 from adfunnel.operators.report import campaign_report, leads_by_campaign
-from adfunnel.schemas import ADS_SCHEMA, LEADS_SCHEMA, PURCHASES_SCHEMA
+from adfunnel.schemas import ADS_SCHEMA, LEADS_SCHEMA, PURCHASES_SCHEMA, REPORT_COLUMNS
 from adfunnel.streaming import leads_stream, report_refresh, upsert
 from adfunnel.streaming.batch_log import BatchLog
 
@@ -90,8 +91,6 @@ def test_upsert_keeps_latest(spark, tmp_path):
 
 
 def test_month_partitioned_upsert_rewrites_only_touched_months(spark, tmp_path):
-    from adfunnel.streaming.batch_log import BatchLog
-
     log = BatchLog(spark, str(tmp_path))
     t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
 
@@ -163,3 +162,51 @@ def test_report_refresh_lets_a_late_lead_void_a_sale(spark, gold, tmp_path):
         (F.col("change") == "upsert") & (F.col("ad_year_month") == "2022-01") & (F.col("d_utm_campaign") == "101")
     )
     assert jan.count() == 2
+
+
+@pytest.mark.parametrize("mode", ["min_gap", "nearest_prior"])
+def test_refresh_reattributes_clients_sharing_a_purchase_id(spark, tmp_path, mode):
+    # Made-up rows: receipt P1 is recorded under two clients, X and W. In the
+    # second batch W gets a lead closer to it, so P1 moves from X to W.
+    day = dt.date(2023, 5, 10)
+    t0, t1 = dt.datetime(2023, 6, 1), dt.datetime(2023, 6, 2)
+
+    def ad(d, loaded):
+        return (d, "yandex", "cpc", "500", "9", None, 3, Decimal("30.00"), loaded)
+
+    def lead(lead_id, d, client, loaded):
+        return (d, lead_id, "yandex", "cpc", "500", "9", None, client, loaded)
+
+    ads0 = [ad(day - dt.timedelta(days=3), t0), ad(day, t0)]
+    leads0 = [lead("LX", day, "X", t0), lead("LW", day - dt.timedelta(days=3), "W", t0)]
+    purchases0 = [
+        (day + dt.timedelta(days=2), "P1", "X", Decimal("100.00"), t0),
+        (day + dt.timedelta(days=2), "P1", "W", Decimal("100.00"), t0),
+    ]
+    ads1 = [ad(day + dt.timedelta(days=1), t1)]
+    leads1 = [lead("LW2", day + dt.timedelta(days=1), "W", t1)]
+
+    def frames(a, l, p):
+        return (
+            spark.createDataFrame(a, ADS_SCHEMA),
+            spark.createDataFrame(l, LEADS_SCHEMA),
+            spark.createDataFrame(p, PURCHASES_SCHEMA),
+        )
+
+    log = BatchLog(spark, str(tmp_path))
+    for bid, (a, l, p) in enumerate([(ads0, leads0, purchases0), (ads1, leads1, [])]):
+        batch = report_refresh.tag_streams(*frames(a, l, p))
+        report_refresh._step(log, batch, bid, ["yandex"], 15, mode)
+
+    got = sorted(
+        tuple(r) for r in report_refresh.current_report(spark, str(tmp_path)).select(*REPORT_COLUMNS).collect()
+    )
+    want = sorted(
+        tuple(r)
+        for r in campaign_report(*frames(ads0 + ads1, leads0 + leads1, purchases0), mode=mode)
+        .select(*REPORT_COLUMNS)
+        .collect()
+    )
+    assert got == want
+    revenue = REPORT_COLUMNS.index("revenue")
+    assert [r[revenue] for r in got] == [Decimal("100.00")]
