@@ -9,6 +9,7 @@ import re
 import pytest
 
 from adfunnel.operators.report import campaign_report
+from adfunnel.plans import queries
 from adfunnel.session import read_tables
 
 
@@ -44,3 +45,10 @@ def test_report_plan(spark, sf0001, mode):
     for block in leads_scans:
         assert "IsNotNull(client_id)" in block and "EqualTo(d_lead_utm_source,yandex)" in block
         assert "d_lead_utm_term" not in block, "the term column should be pruned from the scan"
+
+
+@pytest.mark.parametrize("name", ["unmatched_leads_by_reason", "client_placeholder_report", "sales_by_purchase_month"])
+def test_diagnostic_plans_stay_in_the_jvm(spark, sf0001, name):
+    plan = _plan(getattr(queries, name)(spark, sf0001))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow"):
+        assert bad not in plan, bad

@@ -15,6 +15,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from adfunnel.operators import attribution as attr
+from adfunnel.operators import diagnostics
 from adfunnel.operators.cleaning import clean_leads
 from adfunnel.operators.matching import matched_leads
 from adfunnel.operators.report import campaign_report
@@ -109,3 +110,23 @@ def test_result_ignores_partitioning(spark, sf0001):
         ads.repartition(7), leads.repartition(13, "lead_id"), purchases.repartition(3)
     )
     assert not diff_multisets(rows_of_spark(shuffled), base)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ad_rows, lead_rows, purchase_rows)
+def test_diagnostics_equal_definition(spark, ads, leads, purchases):
+    a, l_, p = _frames(spark, ads, leads, purchases)
+    con = _duck(a, l_, p)
+    matched = matched_leads(a, clean_leads(l_))
+    jobs = {
+        "unmatched_leads_by_reason": diagnostics.unmatched_leads_by_reason(a, clean_leads(l_)),
+        "client_placeholder_report": diagnostics.client_placeholder_report(a, l_, p),
+        "sales_by_purchase_month": diagnostics.sales_by_purchase_month(
+            attr.attribute_purchases(matched, p)
+        ),
+    }
+    for name, df in jobs.items():
+        cols, want = rows_of_duckdb(con, REFERENCE_SQL[name])
+        assert df.columns == cols
+        problem = diff_multisets(rows_of_spark(df), want)
+        assert not problem, f"{name}: {problem}"
