@@ -17,7 +17,7 @@ from adfunnel.operators.diagnostics import (
 )
 from adfunnel.operators.matching import matched_leads
 from adfunnel.operators.report import campaign_report
-from adfunnel.schemas import ADS_SCHEMA, LEADS_SCHEMA, PURCHASES_SCHEMA
+from adfunnel.schemas import ADS_SCHEMA, LEADS_SCHEMA
 from adfunnel.session import read_tables
 
 D = dt.date
