@@ -20,6 +20,7 @@ from adfunnel.operators.report import campaign_report
 from adfunnel.schemas import ADS_SCHEMA, LEADS_SCHEMA
 from adfunnel.session import read_tables
 
+# Every ad, lead and purchase row built in this module is made up for the tests.
 D = dt.date
 LOADED = dt.datetime(2024, 1, 1)
 
