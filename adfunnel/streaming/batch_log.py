@@ -6,6 +6,11 @@ the same batch id. Each batch here writes its outputs to fresh
 commit record per output to ``<root>/_commits``. A batch id that already has
 commit records is skipped on replay; an attempt that died before committing
 is never read. Nothing is overwritten or deleted.
+
+Append-only tables grow by one output per batch; :meth:`BatchLog.compact`
+writes their union as one compacted output, committed under the batch it
+follows, and reads then take the newest compacted output plus the batches
+after it, so a long-running stream does not scan one folder per batch.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = "batch_id long, table string, path string"
+_COMPACTED = "__compacted"
 
 
 class BatchLog:
@@ -63,8 +69,33 @@ class BatchLog:
         rows = log.filter(F.col("table") == table)
         if latest_only:
             rows = rows.orderBy(F.col("batch_id").desc()).limit(1)
+            return [r["path"] for r in rows.select("path").collect()]
+        newest = (
+            log.filter(F.col("table") == table + _COMPACTED)
+            .orderBy(F.col("batch_id").desc())
+            .limit(1)
+            .collect()
+        )
+        base = []
+        if newest:
+            base = [newest[0]["path"]]
+            rows = rows.filter(F.col("batch_id") > newest[0]["batch_id"])
         # One row per committed batch: metadata, not data.
-        return [r["path"] for r in rows.select("path").collect()]
+        return base + [r["path"] for r in rows.select("path").collect()]
+
+    def compact(
+        self, table: str, schema: T.StructType, batch_id: int, partition_col: str | None = None
+    ) -> None:
+        """Write everything committed for ``table`` so far as one output and commit it
+        under ``batch_id`` (which must be committed already)."""
+        if partition_col is None:
+            df = self.appended(table, schema)
+        else:
+            df = self.appended_partitioned(table, schema)
+        path = self.new_path(table + _COMPACTED, batch_id)
+        writer = df.write if partition_col is None else df.write.partitionBy(partition_col)
+        writer.parquet(path)
+        self.commit(batch_id, {table + _COMPACTED: path})
 
     def appended(self, table: str, schema: T.StructType) -> DataFrame:
         """Union of every committed batch output of ``table``."""

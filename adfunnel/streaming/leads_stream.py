@@ -70,7 +70,9 @@ def tag_streams(ads: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
-def _step(log: BatchLog, batch: DataFrame, batch_id: int, sources: Sequence[str]) -> None:
+def _step(
+    log: BatchLog, batch: DataFrame, batch_id: int, sources: Sequence[str], compact_every: int = 0
+) -> None:
     if log.is_committed(batch_id):
         return
     batch = batch.persist()
@@ -114,6 +116,10 @@ def _step(log: BatchLog, batch: DataFrame, batch_id: int, sources: Sequence[str]
         outputs[table] = path
     log.commit(batch_id, outputs)
     batch.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        log.compact("ad_keys", KEYS_PART_SCHEMA, batch_id, PART)
+        log.compact("leads", LEADS_PART_SCHEMA, batch_id, PART)
+        log.compact("pairs", PAIR_SCHEMA, batch_id, "ad_year_month")
 
 
 def start(
@@ -124,15 +130,17 @@ def start(
     checkpoint: str,
     sources: Sequence[str] = DEFAULT_SOURCES,
     trigger_available_now: bool = True,
+    compact_every: int = 50,
 ):
-    """Start the streaming count; returns the query (call ``awaitTermination`` or ``stop``)."""
+    """Start the streaming count; returns the query (call ``awaitTermination`` or ``stop``).
+    Every ``compact_every`` batches the state is compacted (0 turns compaction off)."""
     log = BatchLog(spark, state_root)
     stream = tag_streams(
         ads_stream.select(*AD_KEY),
         leads_stream.select(*LEAD_MATCH_KEY, "lead_id", "client_id"),
     )
     w = stream.writeStream.foreachBatch(
-        lambda df, bid: _step(log, df, bid, sources)
+        lambda df, bid: _step(log, df, bid, sources, compact_every)
     ).option("checkpointLocation", checkpoint)
     if trigger_available_now:
         w = w.trigger(availableNow=True)

@@ -148,6 +148,7 @@ def _step(
     sources: Sequence[str],
     window_days: int,
     mode: str,
+    compact_every: int = 0,
 ) -> None:
     if log.is_committed(batch_id):
         return
@@ -250,6 +251,16 @@ def _step(
     outputs["changes"] = path
     log.commit(batch_id, outputs)
     batch.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        for table, schema, part in (
+            ("spend", SPEND_SCHEMA, None),
+            ("ad_keys", KEYS_PART_SCHEMA, PART),
+            ("leads", LEADS_PART_SCHEMA, PART),
+            ("matched", MATCHED_PART_SCHEMA, PART),
+            ("purchases", PURCHASE_STATE_SCHEMA, None),
+            ("changes", CHANGE_SCHEMA, None),
+        ):
+            log.compact(table, schema, batch_id, part)
 
 
 def start(
@@ -263,12 +274,14 @@ def start(
     window_days: int = DEFAULT_WINDOW_DAYS,
     mode: str = attr.MIN_GAP,
     trigger_available_now: bool = True,
+    compact_every: int = 50,
 ):
-    """Start the refresh; returns the streaming query."""
+    """Start the refresh; returns the streaming query. Every ``compact_every`` batches
+    the append-only state is compacted (0 turns compaction off)."""
     log = BatchLog(spark, state_root)
     stream = tag_streams(ads_stream, leads_stream, purchases_stream)
     w = stream.writeStream.foreachBatch(
-        lambda df, bid: _step(log, df, bid, sources, window_days, mode)
+        lambda df, bid: _step(log, df, bid, sources, window_days, mode, compact_every)
     ).option("checkpointLocation", checkpoint)
     if trigger_available_now:
         w = w.trigger(availableNow=True)

@@ -52,6 +52,7 @@ def test_leads_stream_survives_restart(spark, gold, tmp_path):
             _stream(spark, os.path.join(root, "leads"), LEADS_SCHEMA),
             os.path.join(root, "state"),
             os.path.join(root, "checkpoint"),
+            compact_every=1,
         )
         q.awaitTermination()
         if run == 0:
@@ -59,6 +60,9 @@ def test_leads_stream_survives_restart(spark, gold, tmp_path):
     got = _rows(leads_stream.leads_by_campaign(spark, os.path.join(root, "state")))
     want = _rows(leads_by_campaign(matched_leads(ads, clean_leads(leads))))
     assert got == want
+    # Compacted after every batch: each state read starts from one compacted output.
+    log = BatchLog(spark, os.path.join(root, "state"))
+    assert all("__compacted" in p for p in log._paths("pairs"))
 
 
 def test_replayed_batch_is_skipped(spark, gold, tmp_path):
@@ -164,8 +168,8 @@ def test_report_refresh_lets_a_late_lead_void_a_sale(spark, gold, tmp_path):
     assert jan.count() == 2
 
 
-@pytest.mark.parametrize("mode", ["min_gap", "nearest_prior"])
-def test_refresh_reattributes_clients_sharing_a_purchase_id(spark, tmp_path, mode):
+@pytest.mark.parametrize(("mode", "compact_every"), [("min_gap", 0), ("nearest_prior", 1)])
+def test_refresh_reattributes_clients_sharing_a_purchase_id(spark, tmp_path, mode, compact_every):
     # Made-up rows: receipt P1 is recorded under two clients, X and W. In the
     # second batch W gets a lead closer to it, so P1 moves from X to W.
     day = dt.date(2023, 5, 10)
@@ -196,7 +200,7 @@ def test_refresh_reattributes_clients_sharing_a_purchase_id(spark, tmp_path, mod
     log = BatchLog(spark, str(tmp_path))
     for bid, (a, l, p) in enumerate([(ads0, leads0, purchases0), (ads1, leads1, [])]):
         batch = report_refresh.tag_streams(*frames(a, l, p))
-        report_refresh._step(log, batch, bid, ["yandex"], 15, mode)
+        report_refresh._step(log, batch, bid, ["yandex"], 15, mode, compact_every)
 
     got = sorted(
         tuple(r) for r in report_refresh.current_report(spark, str(tmp_path)).select(*REPORT_COLUMNS).collect()
