@@ -17,10 +17,13 @@ from hypothesis import strategies as st
 from adfunnel.operators import attribution as attr
 from adfunnel.operators import diagnostics
 from adfunnel.operators.cleaning import clean_leads
+from adfunnel.operators.dedup import latest_record
 from adfunnel.operators.matching import matched_leads
 from adfunnel.operators.report import campaign_report
 from adfunnel.plans.reference_sql import REFERENCE_SQL
 from adfunnel.schemas import ADS_SCHEMA, LEADS_SCHEMA, PURCHASES_SCHEMA
+from adfunnel.streaming import upsert
+from adfunnel.streaming.batch_log import BatchLog
 from compare import diff_multisets, rows_of_duckdb, rows_of_spark
 
 DAY0 = dt.date(2023, 1, 25)
@@ -130,3 +133,38 @@ def test_diagnostics_equal_definition(spark, ads, leads, purchases):
         assert df.columns == cols
         problem = diff_multisets(rows_of_spark(df), want)
         assert not problem, f"{name}: {problem}"
+
+
+upsert_batches = st.lists(
+    st.lists(
+        st.tuples(
+            st.integers(0, 6).map(lambda i: f"L{i}"),
+            st.one_of(st.none(), st.integers(0, 90).map(lambda d: DAY0 + dt.timedelta(days=d))),
+            st.sampled_from(["A", "B", None]),
+            st.integers(0, 3),
+        ),
+        max_size=6,
+    ),
+    min_size=1,
+    max_size=3,
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(upsert_batches)
+def test_month_partitioned_upsert_equals_latest_record(spark, tmp_path_factory, batches):
+    root = str(tmp_path_factory.mktemp("upsert"))
+    log = BatchLog(spark, root)
+    everything = []
+    for bid, rows in enumerate(batches):
+        # Generated lead versions: ids recur across batches with other days and clients.
+        recs = [
+            (day, lid, "yandex", None, None, None, None, client, LOADED + dt.timedelta(hours=bid * 10 + h))
+            for lid, day, client, h in rows
+        ]
+        everything += recs
+        batch = spark.createDataFrame(recs, LEADS_SCHEMA)
+        upsert.merge_batch(log, batch, bid, "lead_id", LEADS_SCHEMA, "lead_created_at")
+    got = rows_of_spark(upsert.current_table(spark, root, LEADS_SCHEMA))
+    want = rows_of_spark(latest_record(spark.createDataFrame(everything, LEADS_SCHEMA), "lead_id"))
+    assert not diff_multisets(got, want)
