@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import simhash
+from adfunnel.llm import licenses, mixing, simhash
 from adfunnel.llm.tables import read_corpus
 
 
@@ -14,3 +14,13 @@ def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read_corpus(spark, tables_dir, "documents"), shingle_words=4, max_distance=4)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return found.select("doc_id", digits, "component_id")
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document says about licences: places, labels and parsed licence expressions."""
+    return licenses.scan_licenses(read_corpus(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document go into the mix of sources by target weights."""
+    return mixing.words_taken(mixing.plan_mix(read_corpus(spark, tables_dir, "documents")))
