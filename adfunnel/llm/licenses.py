@@ -17,6 +17,8 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from adfunnel.llm.words import folded_words
+
 #: Phrases whose places are counted, with their labels.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -47,10 +49,6 @@ TAG = "spdx license identifier"
 #: Beginnings of identifiers that count as permissive.
 PERMISSIVE = ("mit", "apache", "bsd", "isc", "bsl", "cc0", "cc-by-1", "cc-by-2", "cc-by-3", "cc-by-4", "unlicense", "zlib", "0bsd")
 
-#: Bytes that end a word become spaces and A-Z become a-z; bytes of longer characters stay.
-_FOLD = bytes(
-    b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 0x20 for b in range(256)
-)
 _TAGGED = re.compile(rb"spdx[^a-z0-9\x80-\xff]+license[^a-z0-9\x80-\xff]+identifier\s*:?[ \t]*([^\r\n]*)", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
 _BINDS = {"or": 1, "and": 2, "with": 3}
@@ -127,7 +125,7 @@ def _automaton() -> ahocorasick.Automaton:
 
 def scan(text: bytes | None) -> tuple:
     """The result columns after ``doc_id`` for one UTF-8 text."""
-    words = (text or b"").translate(_FOLD).split()
+    words = folded_words(text)
     # one character per byte, so that the automaton needs no decoding
     line = f" {b' '.join(words).decode('latin-1')} "
     found = [(end - len(phrase) - 1, phrase) for end, phrase in _automaton().iter(line)]

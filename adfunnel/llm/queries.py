@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import licenses, mixing, simhash
+from adfunnel.llm import decontamination, licenses, mixing, simhash
 from adfunnel.llm.tables import read_corpus
 
 
@@ -24,3 +24,9 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document go into the mix of sources by target weights."""
     return mixing.words_taken(mixing.plan_mix(read_corpus(spark, tables_dir, "documents")))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which benchmark items, up to a fifth of their words edited, occur in which documents."""
+    docs, benchmark = read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "benchmark")
+    return decontamination.find_leaks(docs, benchmark).drop("row_key")
