@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import decontamination, licenses, mixing, simhash
+from adfunnel.llm import decontamination, html_extract, language_id, licenses, mixing, simhash
 from adfunnel.llm.tables import read_corpus
 
 
@@ -30,3 +30,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which benchmark items, up to a fifth of their words edited, occur in which documents."""
     docs, benchmark = read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "benchmark")
     return decontamination.find_leaks(docs, benchmark).drop("row_key")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learnt from four fifths of the documents; the rest are held out."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    learnt_from = docs.where(docs["doc_id"].isNotNull() & ~language_id.held_out(docs["doc_id"])).select("doc_id", "text", "lang")
+    found = language_id.identify(docs, language_id.train(learnt_from))
+    return found.select("doc_id", language_id.held_out(found["doc_id"]).alias("held_out"), "lang_pred", "score")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return html_extract.main_text(read_corpus(spark, tables_dir, "pages"))
