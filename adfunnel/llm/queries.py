@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import decontamination, html_extract, language_id, licenses, mixing, simhash
+from adfunnel.llm import decontamination, embedding_dedup, html_extract, language_id, licenses, mixing, simhash
 from adfunnel.llm.tables import read_corpus
 
 
@@ -43,3 +43,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every web page."""
     return html_extract.main_text(read_corpus(spark, tables_dir, "pages"))
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near-duplicates every embedding has, and the group it belongs to."""
+    return embedding_dedup.near_duplicates(read_corpus(spark, tables_dir, "embeddings"))
