@@ -3,86 +3,139 @@
 A line is the set of its words, and two lines match if their sets have a Jaccard similarity of at
 least ``SIMILARITY``. Words are ordered by rarity over the whole corpus. Matching lines must then share
 a word among the few rarest ones of each (the prefix), have similar lengths, and leave enough words
-behind the shared one (the position); a 64-bit parity sketch bounds how many words they can differ in.
-What passes is compared word by word.
+behind the shared one (the position); the parities of their words' hashes bound how many words they
+can differ in. What passes is compared word by word.
 
-A line goes if an earlier one matches it, so one match is enough. Lines are first compared with the
-earliest line of each of their rare words, which clears large groups of near copies in linear work;
-only what is left is compared with all earlier lines.
+A line goes if an earlier one matches it, so one match is enough. Lines with a common word in their
+prefix are first compared with the earliest line that has it, which clears large groups of near copies
+in linear work; only lines without such a match are compared with all earlier lines.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.tables import row_key
+from adfunnel.llm.tables import ROW_KEY, row_key
+from adfunnel.session import scratch_path
 
 SIMILARITY = 0.8
-#: Words are counted in this many cells, so the counts fit in any task however many words there are.
-CELLS = 1 << 18
+#: Words are counted in this many cells, so the counts fit in a task however many words there are.
+CELLS = 1 << 19
+#: Binary logarithm of the count from which a word is common.
+COMMON = 6
 _BLANK = " \t\x0b\x0c\r"
-
-
-def _words(text: Column) -> Column:
-    return F.split(text, " ")
+_NO_ID = (1 << 63) - 1
 
 
 def rarity(docs: DataFrame, text: str) -> DataFrame:
     """One row with an array: for each cell, the binary logarithm of how often its words occur."""
-    words = docs.select(F.explode(_words(F.replace(docs[text], F.lit("\n"), F.lit(" ")))).alias("word"))
+    words = docs.select(F.explode(F.split(docs[text], "[ \n]")).alias("word"))
     counted = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(CELLS)).alias("cell")).agg(F.count("*").alias("n"))
     every = docs.sparkSession.range(CELLS).select(F.col("id").alias("cell"), F.lit(0).cast("bigint").alias("n"))
-    full = counted.unionByName(every).groupBy("cell").agg(F.floor(F.log2(F.sum("n") + 1)).cast("int").alias("rank"))
+    full = counted.unionByName(every).groupBy("cell").agg(F.floor(F.log2(F.sum("n") + 1)).cast("tinyint").alias("rank"))
     ordered = F.sort_array(F.collect_list(F.struct("cell", "rank")))
     return full.agg(F.transform(ordered, lambda x: x["rank"]).alias("ranks"))
 
 
-def line_sets(docs: DataFrame, ranks: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``(doc_id, row_key, at, words)`` of every line that isn't blank.
-
-    ``words`` are distinct numbers in order of rarity: a word's rank, then its hash.
-    """
-    rows = docs.select(docs[doc_id].cast("bigint").alias("doc_id"), row_key(docs).alias("row_key"), docs[text].alias("text"))
-    lines = rows.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(_BLANK))).where("line <> ''")
-    ranked = trimmed.withColumn("ranks", ranks.scalar())
-    hashes = F.transform(_words(F.col("line")), lambda w: F.xxhash64(w))
-    keys = F.transform(
-        hashes,
-        lambda h: F.shiftleft(F.get("ranks", F.pmod(h, F.lit(CELLS)).cast("int")).cast("bigint"), 57).bitwiseOR(F.shiftrightunsigned(h, 7)),
+def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``(doc, row_key, at, line)`` of every line that isn't blank, trimmed; rows without an id come last."""
+    rows = docs.select(
+        F.coalesce(docs[doc_id].cast("bigint"), F.lit(_NO_ID)).alias("doc"), row_key(docs).alias("row_key"), docs[text].alias("text")
     )
-    return ranked.select("doc_id", "row_key", "at", F.sort_array(F.array_distinct(keys)).alias("words"))
-
+    lines = rows.select("doc", "row_key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    return lines.withColumn("line", F.btrim("line", F.lit(_BLANK))).where("line <> ''")
 
-def _prefix_size(size: Column, similarity: float) -> Column:
-    return (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")
 
+def distinct_lines(lines: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Every text of a line once: ``(key, doc, at, words, size, rare, sketch)``.
 
-def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(b, a)`` of a line and an earlier one that share a prefix word and may match."""
-    x, y = F.col("b_size"), F.col("a_size")
+    ``doc`` and ``at`` say where it stands first. ``words`` are the hashes of its distinct words, the
+    rarest first, and ``rare`` counts those that aren't common. ``sketch`` has the parities.
+    """
+    first = lines.groupBy(F.xxhash64("line").alias("key")).agg(F.min(F.struct("doc", "at", "line")).alias("first"))
+    hashed = first.select("key", "first.doc", "first.at", F.transform(F.split("first.line", " "), lambda w: F.xxhash64(w)).alias("hashes"))
+    low = F.lit(0xFFFFFFFF)
+    ranked = F.transform(
+        "hashes",
+        lambda h: F.shiftleft(F.get("ranks", F.pmod(h, F.lit(CELLS)).cast("int")).cast("bigint"), 32).bitwiseOR(
+            F.shiftrightunsigned(h, 20).bitwiseAND(low)
+        ),
+    )
+    ordered = hashed.withColumn("ranks", ranks.scalar()).select("key", "doc", "at", F.array_sort(F.array_distinct(ranked)).alias("ranked"))
+    bit = F.lit(1).cast("bigint")
+    parity = F.aggregate("words", F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", bit, w)))
+    return ordered.select(
+        "key", "doc", "at",
+        F.transform("ranked", lambda w: (w.bitwiseAND(low) - (1 << 31)).cast("int")).alias("words"),
+        F.size(F.filter("ranked", lambda w: w < COMMON << 32)).alias("rare"),
+    ).select("*", F.size("words").alias("size"), parity.alias("sketch"))
+
+
+def _prefixes(sets: DataFrame, similarity: float) -> DataFrame:
+    """A row per line and word of its prefix."""
+    long = (F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1).cast("int")
+    words = F.posexplode(F.slice("words", F.lit(1), long)).alias("place", "word")
+    return sets.select("key", "doc", "at", "size", "sketch", "rare", words)
+
+
+def _matched(later: DataFrame, earlier: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``(key)`` of the lines that an earlier one matches, of two tables of prefix words."""
+    x, y = F.col("b.size"), F.col("a.size")
     overlap = F.ceil((x + y) * (similarity / (1 + similarity)) - 1e-9)
-    long_enough = (x >= y * similarity - 1e-9) & (y >= x * similarity - 1e-9)
-    room = 1 + F.least(x - F.col("b_place"), y - F.col("a_place")) - 1 >= overlap
-    few_differ = F.bit_count(F.col("b_sketch").bitwiseXOR(F.col("a_sketch"))) <= x + y - 2 * overlap
-    in_order = F.col("a_first") < F.col("b_first")
-    renamed = [
-        part.select("word", *[F.col(c).alias(f"{side}_{c}") for c in ("line", "size", "place", "sketch", "first")])
-        for part, side in ((later, "b"), (earlier, "a"))
-    ]
-    met = renamed[0].join(renamed[1].withColumnRenamed("word", "shared"), (F.col("word") == F.col("shared")) & long_enough & room & few_differ & in_order)
-    return met.select(F.col("b_line").alias("b"), F.col("a_line").alias("a")).distinct()
+    may_match = (
+        (F.struct("a.doc", "a.at") < F.struct("b.doc", "b.at"))
+        & (x >= y * similarity - 1e-9)
+        & (y >= x * similarity - 1e-9)
+        & (F.least(x - F.col("b.place"), y - F.col("a.place")) >= overlap)
+        & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= x + y - 2 * overlap)
+    )
+    met = later.alias("b").join(earlier.alias("a"), (F.col("b.word") == F.col("a.word")) & may_match)
+    pairs = met.select(F.col("b.key").alias("key"), F.col("a.key").alias("other")).distinct()
+    shared = F.size(F.array_intersect("words", "other_words"))
+    alike = shared >= similarity * (F.size("words") + F.size("other_words") - shared) - 1e-9
+    others = sets.select(F.col("key").alias("other"), F.col("words").alias("other_words"))
+    return pairs.join(others, "other").join(sets.select("key", "words"), "key").where(alike).select("key").distinct()
+
+
+def _earliest(prefixes: DataFrame) -> DataFrame:
+    columns = [c for c in prefixes.columns if c != "word"]
+    order = ["doc", "at", *[c for c in columns if c not in ("doc", "at")]]
+    return prefixes.groupBy("word").agg(F.min(F.struct(*order)).alias("first")).select("word", *[f"first.{c}" for c in columns])
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """``(row_key, at)`` of every line that an earlier one matches; ``at`` counts lines from 0.
+    """``(doc_id, row_key, at)`` of every line that an earlier one matches; ``at`` counts lines from 0.
 
-    Lines are ordered by document id, null last, then by the content of the row and their place in it.
-    Fully equal rows count as one document. Blank lines match nothing.
+    Lines are ordered by document id, null last, then by their place in the text. Of rows that share an
+    id, or have none, lines in the same place are neither earlier nor later and don't remove each other.
+    Blank lines match nothing; null and empty texts have no lines.
+    """
+    spark = docs.sparkSession
+    lines = _lines(docs, doc_id, text)
+    path = scratch_path(spark, "lines")
+    distinct_lines(lines, rarity(docs, text)).write.parquet(path)
+    sets = spark.read.parquet(path)
+    common = _prefixes(sets, similarity).where("place >= rare")
+    cleared = _matched(common, _earliest(common), sets, similarity).checkpoint()
+    left = sets.join(cleared, "key", "left_anti")
+    matched = cleared.unionByName(_matched(_prefixes(left, similarity), _prefixes(sets, similarity), sets, similarity))
+    firsts = sets.select("key", F.col("doc").alias("first_doc"), F.col("at").alias("first_at"))
+    known = firsts.join(matched.withColumn("matched", F.lit(True)), "key", "left")
+    placed = lines.select("doc", "row_key", "at", F.xxhash64("line").alias("key")).join(known, "key")
+    later = F.struct("first_doc", "first_at") < F.struct("doc", "at")
+    return placed.where(F.col("matched") | later).select(F.nullif("doc", F.lit(_NO_ID)).alias("doc_id"), "row_key", "at")
+
+
+def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """The same rows and columns, without the lines that an earlier line matches.
+
+    A text whose lines all go is empty; texts without repeated lines stay as they are.
     """
-    sets = line_sets(docs, rarity(docs, text), doc_id, text)
-    parity = F.aggregate("words", F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(F.expr("1L") * F.shiftleft(F.lit(1).cast("bigint"), 0)))
-    raise NotImplementedError(parity, sets, math)
+    found = repeated_lines(docs, doc_id, text, similarity)
+    gone = found.groupBy(F.col("row_key").alias(ROW_KEY)).agg(F.collect_set("at").alias("__gone"))
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains("__gone", at)), "\n")
+    joined = docs.withColumn(ROW_KEY, row_key(docs)).join(gone, ROW_KEY, "left")
+    cleaned = F.when(F.col("__gone").isNull(), F.col(text)).otherwise(kept)
+    return joined.withColumn(text, cleaned).select(*[f"`{c}`" for c in docs.columns])
+
