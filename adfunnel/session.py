@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,24 @@ def build_session(
     return builder.getOrCreate()
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Give a session made elsewhere the settings that the jobs rely on.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``; only a local session, whose
+    executors share the driver's disk, gets a temporary one.
+    """
+    for key in ("spark.sql.adaptive.enabled", "spark.sql.session.timeZone"):
+        spark.conf.set(key, RECOMMENDED_CONF[key])
+    sc = spark.sparkContext
+    if sc.master.split("[")[0] == "local" and not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="adfunnel-"))
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema."""
+    prepare_session(spark)
     path = os.path.join(tables_dir, f"{name}.parquet")
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read
