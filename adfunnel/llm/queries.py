@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import decontamination, embedding_dedup, html_extract, language_id, licenses, mixing, simhash
+from adfunnel.llm import (
+    decontamination,
+    embedding_dedup,
+    fluency,
+    html_extract,
+    language_id,
+    licenses,
+    line_dedup,
+    mixing,
+    simhash,
+    surrogates,
+)
 from adfunnel.llm.tables import read_corpus
 
 
@@ -48,3 +59,25 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many near-duplicates every embedding has, and the group it belongs to."""
     return embedding_dedup.near_duplicates(read_corpus(spark, tables_dir, "embeddings"))
+
+
+def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text with surrogates for personal data, and how many there are.
+
+    The key is the session's ``spark.adfunnel.surrogate.key``; without it every application has its own.
+    """
+    key = spark.conf.get("spark.adfunnel.surrogate.key", None) or spark.sparkContext.applicationId
+    found = surrogates.replace_personal_data(read_corpus(spark, tables_dir, "documents"), key)
+    return found.select("doc_id", "text", "n_replaced")
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which lines of which documents repeat an earlier line, or nearly do."""
+    found = line_dedup.repeated_lines(read_corpus(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.col("at").alias("line"))
+
+
+def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the words of every document fit those around them, learnt from all documents."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    return fluency.score(docs, fluency.train(docs))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfunnel.session import prepare_session
+
 ROW_KEY = "__row_key"
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    prepare_session(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
