@@ -13,7 +13,7 @@ in linear work; only lines without such a match are compared with all earlier li
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.llm.tables import ROW_KEY, row_key
@@ -30,9 +30,17 @@ _NO_ID = (1 << 63) - 1
 
 def rarity(docs: DataFrame, text: str) -> DataFrame:
     """One row with an array: for each cell, the binary logarithm of how often its words occur."""
-    words = docs.select(F.explode(F.split(docs[text], "[ \n]")).alias("word"))
-    counted = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(CELLS)).alias("cell")).agg(F.count("*").alias("n"))
-    every = docs.sparkSession.range(CELLS).select(F.col("id").alias("cell"), F.lit(0).cast("bigint").alias("n"))
+    words = docs.select(F.explode(F.split(F.replace(docs[text], F.lit("\n"), F.lit(" ")), " ")).alias("word"))
+    counted = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).agg(F.count("*").alias("n"))
+    return _by_cell(counted)
+
+
+def _cell(number: Column) -> Column:
+    return F.pmod(number, F.lit(CELLS)).cast("int")
+
+
+def _by_cell(counted: DataFrame) -> DataFrame:
+    every = counted.sparkSession.range(CELLS).select(F.col("id").cast("int").alias("cell"), F.lit(0).cast("bigint").alias("n"))
     full = counted.unionByName(every).groupBy("cell").agg(F.floor(F.log2(F.sum("n") + 1)).cast("tinyint").alias("rank"))
     ordered = F.sort_array(F.collect_list(F.struct("cell", "rank")))
     return full.agg(F.transform(ordered, lambda x: x["rank"]).alias("ranks"))
@@ -40,68 +48,82 @@ def rarity(docs: DataFrame, text: str) -> DataFrame:
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``(doc, row_key, at, line)`` of every line that isn't blank, trimmed; rows without an id come last."""
-    rows = docs.select(
-        F.coalesce(docs[doc_id].cast("bigint"), F.lit(_NO_ID)).alias("doc"), row_key(docs).alias("row_key"), docs[text].alias("text")
-    )
+    rows = docs.select(_order(docs[doc_id]).alias("doc"), row_key(docs).alias("row_key"), docs[text].alias("text"))
     lines = rows.select("doc", "row_key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     return lines.withColumn("line", F.btrim("line", F.lit(_BLANK))).where("line <> ''")
 
 
-def distinct_lines(lines: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Every text of a line once: ``(key, doc, at, words, size, rare, sketch)``.
+def _order(doc_id: Column) -> Column:
+    return F.coalesce(doc_id.cast("bigint"), F.lit(_NO_ID))
+
 
-    ``doc`` and ``at`` say where it stands first. ``words`` are the hashes of its distinct words, the
-    rarest first, and ``rare`` counts those that aren't common. ``sketch`` has the parities.
+def distinct_lines(lines: DataFrame, ranks: DataFrame, similarity: float) -> DataFrame:
+    """Every text of a line once: ``(key, doc, at, size, rare, sketch, prefix)``.
+
+    ``doc`` and ``at`` say where it stands first. ``size`` counts its distinct words, ``prefix`` has the
+    hashes of the rarest, in order, and ``rare`` counts those of them that aren't common. ``sketch``
+    has the parities of all words' hashes.
     """
-    first = lines.groupBy(F.xxhash64("line").alias("key")).agg(F.min(F.struct("doc", "at", "line")).alias("first"))
-    hashed = first.select("key", "first.doc", "first.at", F.transform(F.split("first.line", " "), lambda w: F.xxhash64(w)).alias("hashes"))
     low = F.lit(0xFFFFFFFF)
+    hashed = lines.select("doc", "at", F.xxhash64("line").alias("key"), F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("hashes"))
     ranked = F.transform(
-        "hashes",
-        lambda h: F.shiftleft(F.get("ranks", F.pmod(h, F.lit(CELLS)).cast("int")).cast("bigint"), 32).bitwiseOR(
-            F.shiftrightunsigned(h, 20).bitwiseAND(low)
-        ),
+        F.array_distinct("hashes"),
+        lambda h: F.shiftleft(F.get("ranks", _cell(h)).cast("bigint"), 32).bitwiseOR(F.shiftrightunsigned(h, 20).bitwiseAND(low)),
+    )
+    parity = F.aggregate("words", F.lit(0), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1), (w % 31).cast("int"))))
+    size = F.size("words")
+    described = (
+        hashed.withColumn("ranks", ranks.scalar())
+        .select("key", "doc", "at", F.sort_array(ranked).alias("words"))
+        .select("key", "doc", "at", size.alias("size"), parity.alias("sketch"), F.slice("words", F.lit(1), _prefix_size(size, similarity)).alias("prefix"))
     )
-    ordered = hashed.withColumn("ranks", ranks.scalar()).select("key", "doc", "at", F.array_sort(F.array_distinct(ranked)).alias("ranked"))
-    bit = F.lit(1).cast("bigint")
-    parity = F.aggregate("words", F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", bit, w)))
-    return ordered.select(
-        "key", "doc", "at",
-        F.transform("ranked", lambda w: (w.bitwiseAND(low) - (1 << 31)).cast("int")).alias("words"),
-        F.size(F.filter("ranked", lambda w: w < COMMON << 32)).alias("rare"),
-    ).select("*", F.size("words").alias("size"), parity.alias("sketch"))
+    first = described.groupBy("key").agg(F.min(F.struct("doc", "at", "size", "sketch", "prefix")).alias("first"))
+    return first.select(
+        "key", "first.doc", "first.at", "first.size", "first.sketch",
+        F.size(F.filter("first.prefix", lambda w: w < COMMON << 32)).alias("rare"),
+        F.transform("first.prefix", lambda w: (w.bitwiseAND(low) - (1 << 31)).cast("int")).alias("prefix"),
+    )
+
 
+def _prefix_size(size: Column, similarity: float) -> Column:
+    return (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")
 
-def _prefixes(sets: DataFrame, similarity: float) -> DataFrame:
+
+def _places(sets: DataFrame, *more: str) -> DataFrame:
     """A row per line and word of its prefix."""
-    long = (F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1).cast("int")
-    words = F.posexplode(F.slice("words", F.lit(1), long)).alias("place", "word")
-    return sets.select("key", "doc", "at", "size", "sketch", "rare", words)
+    return sets.select(F.posexplode("prefix").alias("place", "word"), "doc", "at", "size", "sketch", *more)
 
 
-def _matched(later: DataFrame, earlier: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``(key)`` of the lines that an earlier one matches, of two tables of prefix words."""
+def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
+    """``(doc, at, other_doc, other_at)`` of lines and earlier ones that share a word of the prefix and may match."""
     x, y = F.col("b.size"), F.col("a.size")
     overlap = F.ceil((x + y) * (similarity / (1 + similarity)) - 1e-9)
     may_match = (
-        (F.struct("a.doc", "a.at") < F.struct("b.doc", "b.at"))
+        ((F.col("a.doc") < F.col("b.doc")) | ((F.col("a.doc") == F.col("b.doc")) & (F.col("a.at") < F.col("b.at"))))
         & (x >= y * similarity - 1e-9)
         & (y >= x * similarity - 1e-9)
         & (F.least(x - F.col("b.place"), y - F.col("a.place")) >= overlap)
         & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= x + y - 2 * overlap)
     )
     met = later.alias("b").join(earlier.alias("a"), (F.col("b.word") == F.col("a.word")) & may_match)
-    pairs = met.select(F.col("b.key").alias("key"), F.col("a.key").alias("other")).distinct()
-    shared = F.size(F.array_intersect("words", "other_words"))
-    alike = shared >= similarity * (F.size("words") + F.size("other_words") - shared) - 1e-9
-    others = sets.select(F.col("key").alias("other"), F.col("words").alias("other_words"))
-    return pairs.join(others, "other").join(sets.select("key", "words"), "key").where(alike).select("key").distinct()
+    return met.select(F.col("b.doc").alias("doc"), F.col("b.at").alias("at"), F.col("a.doc").alias("other_doc"), F.col("a.at").alias("other_at"))
 
 
-def _earliest(prefixes: DataFrame) -> DataFrame:
-    columns = [c for c in prefixes.columns if c != "word"]
-    order = ["doc", "at", *[c for c in columns if c not in ("doc", "at")]]
-    return prefixes.groupBy("word").agg(F.min(F.struct(*order)).alias("first")).select("word", *[f"first.{c}" for c in columns])
+def _verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, similarity: float) -> DataFrame:
+    """``(key)`` of the lines that are alike word by word.
+
+    Only documents in the cells of those that are needed are shuffled for it.
+    """
+    pairs = pairs.distinct().checkpoint()
+    needed = pairs.select(F.explode(F.array("doc", "other_doc")).alias("doc")).groupBy(_cell(F.xxhash64("doc")).alias("cell"))
+    marked = _by_cell(needed.agg(F.count("*").alias("n")))
+    near = docs.where(F.get(marked.scalar(), _cell(F.xxhash64(_order(docs[doc_id])))) > 0)
+    words = _lines(near, doc_id, text).select("doc", "at", "line")
+    others = words.select(F.col("doc").alias("other_doc"), F.col("at").alias("other_at"), F.split("line", " ").alias("other_words"))
+    own = words.select("doc", "at", F.xxhash64("line").alias("key"), F.split("line", " ").alias("words"))
+    shared = F.size(F.array_intersect("words", "other_words"))
+    alike = shared >= similarity * F.size(F.array_union("words", "other_words")) - 1e-9
+    return pairs.join(others, ["other_doc", "other_at"]).join(own, ["doc", "at"]).where(alike).select("key").distinct()
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -114,14 +136,17 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     lines = _lines(docs, doc_id, text)
     path = scratch_path(spark, "lines")
-    distinct_lines(lines, rarity(docs, text)).write.parquet(path)
+    distinct_lines(lines, rarity(docs, text), similarity).write.parquet(path)
     sets = spark.read.parquet(path)
-    common = _prefixes(sets, similarity).where("place >= rare")
-    cleared = _matched(common, _earliest(common), sets, similarity).checkpoint()
-    left = sets.join(cleared, "key", "left_anti")
-    matched = cleared.unionByName(_matched(_prefixes(left, similarity), _prefixes(sets, similarity), sets, similarity))
-    firsts = sets.select("key", F.col("doc").alias("first_doc"), F.col("at").alias("first_at"))
-    known = firsts.join(matched.withColumn("matched", F.lit(True)), "key", "left")
+    common = _places(sets, "rare").where("place >= rare").drop("rare")
+    order = ["doc", "at", "size", "sketch", "place"]
+    earliest = common.groupBy("word").agg(F.min(F.struct(*order)).alias("first")).select("word", "first.*")
+    cleared = _verified(_candidates(common, earliest, similarity), docs, doc_id, text, similarity).checkpoint()
+    # lines with a match are only needed as earlier ones
+    left, done = _places(sets.join(cleared, "key", "left_anti")), _places(sets.join(cleared, "key", "left_semi"))
+    pairs = _candidates(left, left, similarity).unionByName(_candidates(left, done, similarity))
+    matched = cleared.unionByName(_verified(pairs, docs, doc_id, text, similarity)).withColumn("matched", F.lit(True))
+    known = sets.select("key", F.col("doc").alias("first_doc"), F.col("at").alias("first_at")).join(matched, "key", "left")
     placed = lines.select("doc", "row_key", "at", F.xxhash64("line").alias("key")).join(known, "key")
     later = F.struct("first_doc", "first_at") < F.struct("doc", "at")
     return placed.where(F.col("matched") | later).select(F.nullif("doc", F.lit(_NO_ID)).alias("doc_id"), "row_key", "at")
