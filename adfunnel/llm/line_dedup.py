@@ -112,18 +112,19 @@ def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> Data
 def _verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, similarity: float) -> DataFrame:
     """``(key)`` of the lines that are alike word by word.
 
-    Only documents in the cells of those that are needed are shuffled for it.
+    Only lines in the cells of those that are needed are shuffled for it.
     """
     pairs = pairs.distinct().checkpoint()
-    needed = pairs.select(F.explode(F.array("doc", "other_doc")).alias("doc")).groupBy(_cell(F.xxhash64("doc")).alias("cell"))
-    marked = _by_cell(needed.agg(F.count("*").alias("n")))
-    near = docs.where(F.get(marked.scalar(), _cell(F.xxhash64(_order(docs[doc_id])))) > 0)
-    words = _lines(near, doc_id, text).select("doc", "at", "line")
-    others = words.select(F.col("doc").alias("other_doc"), F.col("at").alias("other_at"), F.split("line", " ").alias("other_words"))
-    own = words.select("doc", "at", F.xxhash64("line").alias("key"), F.split("line", " ").alias("words"))
-    shared = F.size(F.array_intersect("words", "other_words"))
-    alike = shared >= similarity * F.size(F.array_union("words", "other_words")) - 1e-9
-    return pairs.join(others, ["other_doc", "other_at"]).join(own, ["doc", "at"]).where(alike).select("key").distinct()
+    ends = F.explode(F.array(F.xxhash64("doc", "at"), F.xxhash64("other_doc", "other_at"))).alias("end")
+    marked = _by_cell(pairs.select(ends).groupBy(_cell(F.col("end")).alias("cell")).agg(F.count("*").alias("n")))
+    lines = _lines(docs, doc_id, text).where(F.get(marked.scalar(), _cell(F.xxhash64("doc", "at"))) > 0)
+    own = lines.select("doc", "at", "line")
+    others = lines.select(F.col("doc").alias("other_doc"), F.col("at").alias("other_at"), F.col("line").alias("other"))
+    words, other_words = F.split("line", " "), F.split("other", " ")
+    shared = F.size(F.array_intersect(words, other_words))
+    alike = shared >= similarity * F.size(F.array_union(words, other_words)) - 1e-9
+    both = pairs.join(others, ["other_doc", "other_at"]).join(own, ["doc", "at"])
+    return both.where(alike).select(F.xxhash64("line").alias("key")).distinct()
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
