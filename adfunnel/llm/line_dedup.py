@@ -70,7 +70,8 @@ def distinct_lines(lines: DataFrame, ranks: DataFrame, similarity: float) -> Dat
         F.array_distinct("hashes"),
         lambda h: F.shiftleft(F.get("ranks", _cell(h)).cast("bigint"), 32).bitwiseOR(F.shiftrightunsigned(h, 20).bitwiseAND(low)),
     )
-    parity = F.aggregate("words", F.lit(0), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1), (w % 31).cast("int"))))
+    one = F.lit(1).cast("bigint")
+    parity = F.aggregate("words", F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int"))))
     size = F.size("words")
     described = (
         hashed.withColumn("ranks", ranks.scalar())
