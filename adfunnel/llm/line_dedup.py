@@ -76,14 +76,15 @@ def distinct_lines(lines: DataFrame, ranks: DataFrame, similarity: float) -> Dat
     described = (
         hashed.withColumn("ranks", ranks.scalar())
         .select("key", "doc", "at", F.sort_array(ranked).alias("words"))
-        .select("key", "doc", "at", size.alias("size"), parity.alias("sketch"), F.slice("words", F.lit(1), _prefix_size(size, similarity)).alias("prefix"))
-    )
-    first = described.groupBy("key").agg(F.min(F.struct("doc", "at", "size", "sketch", "prefix")).alias("first"))
-    return first.select(
-        "key", "first.doc", "first.at", "first.size", "first.sketch",
-        F.size(F.filter("first.prefix", lambda w: w < COMMON << 32)).alias("rare"),
-        F.transform("first.prefix", lambda w: (w.bitwiseAND(low) - (1 << 31)).cast("int")).alias("prefix"),
+        .select("key", "doc", "at", size.alias("size"), parity.alias("sketch"), F.slice("words", F.lit(1), _prefix_size(size, similarity)).alias("rarest"))
+        .select(
+            "*",
+            F.size(F.filter("rarest", lambda w: w < COMMON << 32)).alias("rare"),
+            F.transform("rarest", lambda w: (w.bitwiseAND(low) - (1 << 31)).cast("int")).alias("prefix"),
+        )
     )
+    first = described.groupBy("key").agg(F.min(F.struct("doc", "at", "size", "rare", "sketch", "prefix")).alias("first"))
+    return first.select("key", "first.*")
 
 
 def _prefix_size(size: Column, similarity: float) -> Column:
@@ -145,7 +146,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     earliest = common.groupBy("word").agg(F.min(F.struct(*order)).alias("first")).select("word", "first.*")
     cleared = _verified(_candidates(common, earliest, similarity), docs, doc_id, text, similarity).checkpoint()
     # lines with a match are only needed as earlier ones
-    left, done = _places(sets.join(cleared, "key", "left_anti")), _places(sets.join(cleared, "key", "left_semi"))
+    in_cell = F.get(_by_cell(cleared.groupBy(_cell(F.col("key")).alias("cell")).agg(F.count("*").alias("n"))).scalar(), _cell(F.col("key"))) > 0
+    maybe = sets.where(in_cell)
+    left = _places(sets.where(~in_cell).unionByName(maybe.join(cleared, "key", "left_anti")))
+    done = _places(maybe.join(cleared, "key", "left_semi"))
     pairs = _candidates(left, left, similarity).unionByName(_candidates(left, done, similarity))
     matched = cleared.unionByName(_verified(pairs, docs, doc_id, text, similarity)).withColumn("matched", F.lit(True))
     known = sets.select("key", F.col("doc").alias("first_doc"), F.col("at").alias("first_at")).join(matched, "key", "left")
