@@ -28,7 +28,9 @@ def normalize_id(c: Column | str) -> Column:
     scientific ``'5.6531453E7'`` a plain cast gives.
     """
     col = _col(c)
-    return F.regexp_replace(col.cast("string"), r"^(\d+)\.0$", "$1")
+    fractional = F.typeof(col).rlike("^(float|double|decimal)")
+    text = F.regexp_replace(col.cast("string"), r"^(\d+)\.0$", "$1")
+    return F.when(fractional, col.try_cast("bigint").cast("string")).otherwise(text)
 
 
 def normalize_numeric_id(c: Column | str) -> Column:
@@ -48,8 +50,13 @@ def day_gap_timestamps(later: Column | str, earlier: Column | str) -> Column:
 
 
 def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """Exact quotient, null when either side is null or the divisor is 0."""
-    return F.try_divide(_col(numerator), _col(denominator))
+    """Quotient as a double, null when either side is null or the divisor is 0.
+
+    Money is divided as whole cents, which doubles hold exactly; a decimal quotient would already be
+    rounded, and rounding it again can tip over a tie.
+    """
+    cents = [(_col(c) * 100).cast("double") for c in (numerator, denominator)]
+    return F.try_divide(*cents)
 
 
 def round_half_even(x: Column | str, places: int = 2) -> Column:
@@ -66,12 +73,12 @@ def round_half_even(x: Column | str, places: int = 2) -> Column:
 
 def cost_per_lead(cost: Column | str, n_leads: Column | str) -> Column:
     """Ad cost over distinct leads, two decimals; null without leads."""
-    return round_half_even(safe_ratio(cost, n_leads).cast("double"))
+    return round_half_even(safe_ratio(cost, n_leads))
 
 
 def return_on_ad_spend(revenue: Column | str, cost: Column | str) -> Column:
     """Revenue over ad cost as a ratio, two decimals; null without revenue or cost."""
-    return round_half_even(safe_ratio(revenue, cost).cast("double"))
+    return round_half_even(safe_ratio(revenue, cost))
 
 
 def is_nonzero(c: Column | str) -> Column:

@@ -464,28 +464,30 @@ def stage_row_counts(spark: SparkSession, d: str) -> DataFrame:
 # --- uploaded archives -------------------------------------------------------
 
 
-def _parsed_archives(spark: SparkSession, d: str) -> DataFrame:
-    return archives.parse_archives(read_table(spark, d, "archives"))
+def _parsed_archives(spark: SparkSession, d: str, *kinds: str) -> DataFrame:
+    """A few archives per task: one file of the table can hold many."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return archives.parse_archives(read_table(spark, d, "archives"), tasks, kinds)
 
 
 def zip_ads_ingest(spark: SparkSession, d: str) -> DataFrame:
-    return archives.ads_rows(_parsed_archives(spark, d))
+    return archives.ads_rows(_parsed_archives(spark, d, "ads"))
 
 
 def zip_leads_ingest(spark: SparkSession, d: str) -> DataFrame:
-    return archives.leads_rows(_parsed_archives(spark, d))
+    return archives.leads_rows(_parsed_archives(spark, d, "leads"))
 
 
 def zip_purchases_ingest(spark: SparkSession, d: str) -> DataFrame:
-    return archives.purchases_rows(_parsed_archives(spark, d))
+    return archives.purchases_rows(_parsed_archives(spark, d, "purchases"))
 
 
 def archive_rejects(spark: SparkSession, d: str) -> DataFrame:
-    return archives.reject_rows(_parsed_archives(spark, d))
+    return archives.reject_rows(_parsed_archives(spark, d, "reject"))
 
 
 def archive_members(spark: SparkSession, d: str) -> DataFrame:
-    return archives.member_rows(_parsed_archives(spark, d))
+    return archives.member_rows(_parsed_archives(spark, d, "member"))
 
 
 def archive_campaign_report(spark: SparkSession, d: str) -> DataFrame:
@@ -495,7 +497,7 @@ def archive_campaign_report(spark: SparkSession, d: str) -> DataFrame:
     CSV streams are parsed once and a lost executor does not re-run the
     Python parser for every downstream stage.
     """
-    parsed = _parsed_archives(spark, d).checkpoint(eager=True)
+    parsed = _parsed_archives(spark, d, "ads", "leads", "purchases").checkpoint(eager=True)
     out = accounts.per_account_report(
         archives.ads_rows(parsed), archives.leads_rows(parsed), archives.purchases_rows(parsed)
     )

@@ -37,20 +37,9 @@ def _round2(expr: str) -> str:
     return f"(round_even(({expr}) * 100, 0) / 100)"
 
 
-def _exact_quotient(num: str, den: str, den_is_money: bool) -> str:
-    """``num / den`` to nine decimals, rounded half away from zero, as a double.
-
-    DuckDB divides decimals as doubles; this divides exact integers instead,
-    so the quotient matches Spark's exact decimal division.
-    """
-    n = f"(CAST({num} * 100 AS HUGEINT) * {'1000000000' if den_is_money else '10000000'})"
-    d = f"CAST({den} * 100 AS HUGEINT)" if den_is_money else f"CAST({den} AS HUGEINT)"
-    q = f"(sign({n}) * sign({d}) * ((abs({n}) * 2 + abs({d})) // (2 * abs({d}))))"
-    return f"(CASE WHEN {d} <> 0 THEN CAST({q} AS DOUBLE) / 1000000000.0 END)"
-
-
-def _ratio(num: str, den: str, den_is_money: bool = False) -> str:
-    return _round2(_exact_quotient(num, den, den_is_money))
+def _ratio(num: str, den: str) -> str:
+    """Quotient of whole cents, rounded; null for a divisor of 0."""
+    return _round2(f"CAST({num} * 100 AS DOUBLE) / NULLIF(CAST({den} * 100 AS DOUBLE), 0)")
 
 
 # The attribution pipeline as chained CTEs; {w} is the window in days.
@@ -178,7 +167,7 @@ def with_pipeline(select: str, window_days: int = WINDOW_DAYS) -> str:
         w=int(window_days),
         sources=SOURCES,
         cpl=_ratio("ad_cost", "n_leads"),
-        roas=_ratio("revenue", "ad_cost", True),
+        roas=_ratio("revenue", "ad_cost"),
     )
     return "WITH " + ctes.strip() + "\n" + select.strip() + "\n"
 
@@ -371,7 +360,7 @@ COST_PER_LEAD_SQL = with_pipeline(
 )
 
 RETURN_ON_AD_SPEND_SQL = with_pipeline(
-    f"SELECT {_KEY}, ad_cost, revenue, {_ratio('revenue', 'ad_cost', True)} AS roas FROM funnel"
+    f"SELECT {_KEY}, ad_cost, revenue, {_ratio('revenue', 'ad_cost')} AS roas FROM funnel"
 )
 
 CAMPAIGN_REPORT_SQL = with_pipeline(
@@ -385,7 +374,7 @@ CAMPAIGN_REPORT_NEAREST_PRIOR_SQL = with_pipeline(
 CAMPAIGN_CONTENT_REPORT_SQL = with_pipeline(
     f"""
 SELECT s.*, l.n_leads, x.n_sales, x.revenue,
-       {_ratio('s.ad_cost', 'l.n_leads')} AS cpl, {_ratio('x.revenue', 's.ad_cost', True)} AS roas
+       {_ratio('s.ad_cost', 'l.n_leads')} AS cpl, {_ratio('x.revenue', 's.ad_cost')} AS roas
 FROM (
   SELECT strftime(created_at, '%Y-%m') AS ad_year_month, d_utm_source, d_utm_medium,
          d_utm_campaign, d_utm_content, CAST(sum(m_clicks) AS BIGINT) AS clicks,
@@ -434,7 +423,7 @@ LEFT JOIN (
 MONTHLY_TOTALS_SQL = with_pipeline(
     f"""
 SELECT ad_year_month, clicks, ad_cost, n_leads, n_sales, revenue,
-       {_ratio('ad_cost', 'n_leads')} AS cpl, {_ratio('revenue', 'ad_cost', True)} AS roas
+       {_ratio('ad_cost', 'n_leads')} AS cpl, {_ratio('revenue', 'ad_cost')} AS roas
 FROM (
   SELECT ad_year_month, CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks,
          CAST(coalesce(sum(ad_cost), 0) AS DECIMAL(28,2)) AS ad_cost,
@@ -662,10 +651,10 @@ DESCRIBE_TABLE_SQL = "\nUNION ALL".join(
     for t, c, d in (
         ("ads", "m_clicks", False),
         ("ads", "m_cost", False),
-        ("ads", "created_at", True),
-        ("leads", "lead_created_at", True),
+        ("ads", "created_at"),
+        ("leads", "lead_created_at"),
         ("purchases", "m_purchase_amount", False),
-        ("purchases", "purchase_created_at", True),
+        ("purchases", "purchase_created_at"),
     )
 ) + "\n"
 
@@ -836,8 +825,8 @@ SELECT s.ad_year_month, s.d_utm_source, s.d_utm_medium, s.d_utm_campaign, s.clic
        x.revenue_placeholder,
        {_ratio("s.ad_cost", "l.n_leads")} AS cpl,
        {_ratio("s.ad_cost", "l.n_leads_other")} AS cpl_without_placeholder,
-       {_ratio("x.revenue", "s.ad_cost", True)} AS roas,
-       {_ratio("(x.revenue - x.revenue_placeholder)", "s.ad_cost", True)} AS roas_without_placeholder
+       {_ratio("x.revenue", "s.ad_cost")} AS roas,
+       {_ratio("(x.revenue - x.revenue_placeholder)", "s.ad_cost")} AS roas_without_placeholder
 FROM spend s
 LEFT JOIN lead_parts l USING (ad_year_month, d_utm_source, d_utm_medium, d_utm_campaign)
 LEFT JOIN sale_parts x USING (ad_year_month, d_utm_source, d_utm_medium, d_utm_campaign)

@@ -4,8 +4,9 @@ A zip cannot be split, so each archive is opened by one Python task; the
 parallelism comes from the number of archives. One ``mapInArrow`` pass over
 the ``archives`` table emits, per archive, the typed rows of the three
 members, one reject row per malformed line (or per unreadable archive) and
-one row per member file. Output is yielded in bounded chunks, so a task
-holds one archive's bytes plus one chunk of rows at a time.
+one row per member file. Members are decompressed and parsed line by line, so a
+task holds one archive's compressed bytes plus one chunk of rows at a time. A
+damaged member is reported and the others are kept.
 
 Parsing rules: members are found by base name (after the last ``/``); text
 is UTF-8 with an optional byte-order mark; lines end in LF or CRLF; empty
@@ -19,15 +20,14 @@ Id values of digits followed by ``.0`` lose the ``.0``.
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
 import decimal
 import io
 import re
-import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -67,9 +67,12 @@ MEMBER_SPECS = {
 
 KIND_OF_MEMBER = {"ads.csv": "ads", "leads.csv": "leads", "purchases.csv": "purchases"}
 
+ALL_KINDS = frozenset((*KIND_OF_MEMBER.values(), "reject", "member"))
+
 UNREADABLE = "unreadable_archive"
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
+DAMAGED_MEMBER = "unreadable_member"
 
 PARSED_SCHEMA = T.StructType(
     [
@@ -107,6 +110,7 @@ _INT = re.compile(r"[+-]?\d+")
 _MONEY = re.compile(r"[+-]?\d{1,16}(\.\d{1,2})?")
 _ID_DOT_ZERO = re.compile(r"(\d+)\.0")
 _INT64 = 2**63
+_FIELD = re.compile(r'"([^"]*(?:""[^"]*)*)"(?=,|\Z)|((?:[^",][^,]*)?)(?=,|\Z)')
 _CHUNK_ROWS = 10_000
 
 
@@ -142,24 +146,29 @@ def _convert(kind: str, value: str):
 
 
 def _split_fields(text: str) -> list[str] | None:
-    try:
-        return next(csv.reader([text], delimiter=",", quotechar='"', strict=True))
-    except (csv.Error, StopIteration):
-        return None
-
-
-def _member_rows(archive_id: int, name: str, data: bytes, spec) -> Iterator[dict]:
+    """The fields of one line, of any length; None if its quotes don't match up."""
+    if '"' not in text:
+        return text.split(",")
+    fields, at = [], 0
+    while m := _FIELD.match(text, at):
+        fields.append(m[2] if m[1] is None else m[1].replace('""', '"'))
+        if m.end() == len(text):
+            return fields
+        at = m.end() + 1
+    return None
+
+
+def _member_rows(archive_id: int, name: str, lines: Iterable[bytes], spec) -> Iterator[dict]:
     """Typed rows and rejects of one CSV member."""
     base = name.rsplit("/", 1)[-1]
     kind = KIND_OF_MEMBER[base]
-    if data.startswith(b"\xef\xbb\xbf"):
-        data = data[3:]
     header_seen = False
     order = [c for c, _ in spec]
     kinds = dict(spec)
-    for i, raw in enumerate(data.split(b"\n"), start=1):
-        if raw.endswith(b"\r"):
-            raw = raw[:-1]
+    for i, line in enumerate(lines, start=1):
+        raw = line.removesuffix(b"\n").removesuffix(b"\r")
+        if i == 1:
+            raw = raw.removeprefix(b"\xef\xbb\xbf")
         if not raw:
             continue
         try:
@@ -197,16 +206,6 @@ def _member_rows(archive_id: int, name: str, data: bytes, spec) -> Iterator[dict
         yield row
 
 
-def _open_members(content: bytes):
-    """Member infos and the bytes of the CSV members; raises on a damaged archive."""
-    zf = zipfile.ZipFile(io.BytesIO(content))
-    infos = [i for i in zf.infolist() if not i.is_dir()]
-    data = {
-        i.filename: zf.read(i) for i in infos if i.filename.rsplit("/", 1)[-1] in MEMBER_SPECS
-    }
-    return infos, data
-
-
 _DAMAGED = (
     zipfile.BadZipFile,
     zipfile.LargeZipFile,
@@ -219,25 +218,40 @@ _DAMAGED = (
 )
 
 
-def parse_archive(archive_id: int, content: bytes) -> list[dict]:
-    """All output rows of one archive: members, typed rows and rejects.
+def parse_archive(archive_id: int, content: bytes, kinds: Collection[str] = ALL_KINDS) -> Iterator[dict]:
+    """The output rows of one archive of the wanted ``kinds``.
 
-    An archive that does not open as a zip, or whose CSV members cannot be
-    decompressed, yields one ``unreadable_archive`` reject and nothing else.
+    An archive that does not open as a zip yields one ``unreadable_archive``
+    reject. A member that cannot be decompressed in full yields one
+    ``unreadable_member`` reject and no other rows.
     """
     try:
-        infos, data = _open_members(content)
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        infos = [i for i in archive.infolist() if not i.is_dir()]
     except _DAMAGED:
-        return [{"kind": "reject", "archive_id": archive_id, "reason": UNREADABLE}]
-    out = [
-        {"kind": "member", "archive_id": archive_id, "member": i.filename, "size_bytes": i.file_size}
-        for i in infos
-    ]
+        yield {"kind": "reject", "archive_id": archive_id, "reason": UNREADABLE}
+        return
     for info in infos:
-        if info.filename in data:
-            spec = MEMBER_SPECS[info.filename.rsplit("/", 1)[-1]]
-            out.extend(_member_rows(archive_id, info.filename, data[info.filename], spec))
-    return out
+        yield {"kind": "member", "archive_id": archive_id, "member": info.filename, "size_bytes": info.file_size}
+        base = info.filename.rsplit("/", 1)[-1]
+        if base not in MEMBER_SPECS or not {KIND_OF_MEMBER[base], "reject"} & set(kinds):
+            continue
+        if not _is_sound(archive, info):
+            yield {"kind": "reject", "archive_id": archive_id, "member": info.filename, "reason": DAMAGED_MEMBER}
+            continue
+        with archive.open(info) as lines:
+            yield from _member_rows(archive_id, info.filename, lines, MEMBER_SPECS[base])
+
+
+def _is_sound(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
+    """Whether a member decompresses to its end; checked before its first row is passed on."""
+    try:
+        with archive.open(info) as data:
+            while data.read(1 << 20):
+                pass
+    except _DAMAGED:
+        return False
+    return True
 
 
 def _arrow_type(dtype: T.DataType) -> pa.DataType:
@@ -261,38 +275,33 @@ def _to_batch(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending: list[dict] = []
-    for batch in batches:
-        ids = batch.column("archive_id").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for archive_id, content in zip(ids, contents, strict=True):
-            pending.extend(parse_archive(int(archive_id), content))
-            while len(pending) >= _CHUNK_ROWS:
-                yield _to_batch(pending[:_CHUNK_ROWS])
-                pending = pending[_CHUNK_ROWS:]
-    if pending:
-        yield _to_batch(pending)
+def _parser(kinds: Collection[str]):
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            row
+            for batch in batches
+            for archive_id, content in zip(*batch.columns, strict=True)
+            for row in parse_archive(archive_id.as_py(), content.as_py(), kinds)
+            if row["kind"] in kinds
+        )
+        while chunk := list(islice(rows, _CHUNK_ROWS)):
+            yield _to_batch(chunk)
+
+    return parsed
 
 
-def parse_archives(archives: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def parse_archives(archives: DataFrame, num_partitions: int | None = None, kinds: Collection[str] = ALL_KINDS) -> DataFrame:
     """Parse every archive once into the combined output (see :data:`PARSED_SCHEMA`).
 
     ``kind`` tells the row apart: ``ads``, ``leads``, ``purchases``,
-    ``reject`` or ``member``. ``num_partitions`` spreads few, large archives
-    over more tasks before parsing.
+    ``reject`` or ``member``; only the wanted ``kinds`` are returned, and only
+    members that can hold them are parsed. ``num_partitions`` spreads the
+    archives of a file over that many tasks.
     """
-    try:
-        from pyspark import cloudpickle
-
-        # Ship the parser by value so executors need not have this package installed.
-        cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    except (ImportError, ValueError):
-        pass
     src = archives.select("archive_id", "content")
     if num_partitions:
         src = src.repartition(num_partitions, "archive_id")
-    return src.mapInArrow(_parse_batches, schema=PARSED_SCHEMA)
+    return src.mapInArrow(_parser(kinds), schema=PARSED_SCHEMA)
 
 
 ADS_COLUMNS = ["archive_id", "line_no", "created_at", "d_utm_source", "d_utm_medium",

@@ -1,7 +1,7 @@
 """Report export: a labelled CSV folder, or the rows of a spreadsheet sheet.
 
-A spreadsheet wants a header row followed by data rows, every cell as text
-and a blank for a missing value. :func:`sheet_rows` builds exactly that as a
+A spreadsheet wants a header row followed by data rows, numbers as numbers, ids
+as text and a blank for a missing value. :func:`sheet_rows` builds exactly that as a
 DataFrame (the header flagged ``is_header``). :func:`publish_to_sheet` sends it to
 any client object with the gspread interface (``open(name).sheet1``),
 streaming rows from the executors in chunks, so the driver never holds the
@@ -34,7 +34,7 @@ def export_csv(df: DataFrame, path: str, labels: Mapping[str, str] | None = None
 def sheet_rows(
     df: DataFrame, order: Sequence[str], labels: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Header and rows as text cells, blanks for nulls.
+    """Header and rows as text cells, blanks for nulls; ``is_number`` says which cells are numbers.
 
     ``is_header`` marks the header row and ``sort_key`` orders the data rows;
     :func:`publish_to_sheet` sends them in that order with a distributed sort,
@@ -47,14 +47,16 @@ def sheet_rows(
         F.lit(False).alias("is_header"),
         F.struct(*order).alias("sort_key"),
         F.array(*[blank_nulls(F.col(c)) for c in cols]).alias("cells"),
+        F.array(*[F.col(f.name).isNotNull() & F.lit(isinstance(f.dataType, T.NumericType)) for f in df.schema]).alias("is_number"),
     )
     header = df.sparkSession.createDataFrame(
-        [(True, None, [labels.get(c, c) for c in cols])],
+        [(True, None, [labels.get(c, c) for c in cols], [False] * len(cols))],
         T.StructType(
             [
                 T.StructField("is_header", T.BooleanType()),
                 T.StructField("sort_key", key_type),
                 T.StructField("cells", T.ArrayType(T.StringType())),
+                T.StructField("is_number", T.ArrayType(T.BooleanType())),
             ]
         ),
     )
@@ -65,17 +67,23 @@ def publish_to_sheet(rows: DataFrame, client, spreadsheet: str, chunk_rows: int
     """Replace the first sheet of ``spreadsheet`` with ``rows`` (from :func:`sheet_rows`).
 
     Returns the number of rows sent. Rows stream to the driver one partition
-    at a time and go out in chunks of ``chunk_rows``.
+    at a time and go out in chunks of ``chunk_rows``. The old sheet is cleared
+    only once the first chunk is there, so a failing job leaves it as it is.
     """
+    ordered = rows.orderBy(F.col("is_header").desc(), F.col("sort_key").asc_nulls_first())
+    it = ([_cell(*c) for c in zip(r["cells"], r["is_number"], strict=True)] for r in ordered.toLocalIterator())
+    chunk = list(islice(it, chunk_rows))
     sheet = client.open(spreadsheet).sheet1
     sheet.clear()
-    ordered = rows.orderBy(F.col("is_header").desc(), F.col("sort_key").asc_nulls_first())
-    it = (r["cells"] for r in ordered.toLocalIterator())
     sent = 0
-    while True:
-        chunk = [list(c) for c in islice(it, chunk_rows)]
-        if not chunk:
-            break
+    while chunk:
         sheet.update(chunk, f"A{sent + 1}")
         sent += len(chunk)
+        chunk = list(islice(it, chunk_rows))
     return sent
+
+
+def _cell(text: str, is_number: bool) -> str | int | float:
+    if not is_number:
+        return text
+    return int(text) if text.lstrip("-").isdigit() else float(text)

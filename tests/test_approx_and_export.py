@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from adfunnel.plans import queries as Q
@@ -80,6 +81,11 @@ def test_sheet_payload(spark, sf0001, tmp_path):
     assert client.sheet1.cells[1] == header
     keys = [tuple(client.sheet1.cells[i][:4]) for i in range(2, sent + 1)]
     assert keys == sorted(keys)
+    assert all(isinstance(client.sheet1.cells[i][3], str) and isinstance(client.sheet1.cells[i][5], float) for i in range(2, sent + 1))
+
+    with pytest.raises(Exception, match="no report today"):
+        publish_to_sheet(rows.where(F.raise_error(F.lit("no report today")).isNull()), client, "Campaigns")
+    assert len(client.sheet1.cells) == sent
 
     path = str(tmp_path / "export")
     export_csv(report, path, REPORT_LABELS)

@@ -134,3 +134,29 @@ def test_per_account_report_equals_one_archive_at_a_time(parsed):
     row = [t for t in together if t[0] == 1][0]
     assert row[1:5] == ("2023-01", "yandex", "cpc", "101")
     assert row[7:10] == (1, 1, Decimal("2500.00"))
+
+
+def test_long_fields_and_lone_carriage_returns_are_kept(spark):
+    term = "спа " * 50_000
+    leads = LEADS_CSV + f'2023-01-05,9,yandex,cpc,101,1,{term},42\n2023-01-05,10,yandex,cpc,101,1,"a\rb ""c""",43\n2023-01-05,11,yandex,cpc,101,1,a\rb,44\n'
+    rows = {r["lead_id"]: r for r in arc.parse_archive(1, _zip({"leads.csv": leads})) if r["kind"] == "leads"}
+    assert rows["9"]["d_lead_utm_term"] == term
+    assert rows["10"]["d_lead_utm_term"] == 'a\rb "c"'
+    assert rows["11"]["d_lead_utm_term"] == "a\rb"
+
+
+def test_one_damaged_member_costs_no_other():
+    content = bytearray(_zip({"ads.csv": ADS_CSV * 50, "purchases.csv": PURCHASES_CSV}))
+    at = content.index(b"ads.csv") + 60
+    content[at : at + 20] = b"\xff" * 20
+    rows = list(arc.parse_archive(1, bytes(content)))
+    assert [r["member"] for r in rows if r["kind"] == "member"] == ["ads.csv", "purchases.csv"]
+    assert [(r["member"], r["reason"]) for r in rows if r["kind"] == "reject"] == [("ads.csv", "unreadable_member"), ("purchases.csv", "field_count")]
+    assert [r["purchase_id"] for r in rows if r["kind"] == "purchases"] == ["900"]
+    assert [r["kind"] for r in arc.parse_archive(1, bytes(content), ["member"])] == ["member", "member"]
+
+
+def test_quotes():
+    assert arc._split_fields('a,"b,c",,"d""e",') == ["a", "b,c", "", 'd"e', ""]
+    assert arc._split_fields('a,b"c') == ["a", 'b"c']
+    assert arc._split_fields('a,"b') is arc._split_fields('"a"b,c') is None

@@ -13,6 +13,7 @@ from adfunnel.functions.expressions import (
     day_gap_timestamps,
     normalize_id,
     normalize_numeric_id,
+    return_on_ad_spend,
     round_half_even,
 )
 from adfunnel.operators import attribution as attr
@@ -147,3 +148,10 @@ def test_null_amount_is_a_sale_with_zero_revenue(gold):
     ads, leads, purchases = gold
     feb = campaign_report(ads, leads, purchases).filter(F.col("ad_year_month") == "2022-02").first()
     assert (feb.n_sales, feb.revenue) == (1, Decimal("0.00"))
+
+
+def test_ratio_of_large_amounts_does_not_tip_over_a_tie(spark):
+    pairs = [("30000.01", "2000000.67", 0.01), ("0.25", "2.00", 0.12), ("5.45", "10.00", 0.55), ("2.03", "2.00", 1.01), ("5.35", "2.00", 2.68)]
+    rows = spark.createDataFrame(pairs, "revenue string, cost string, want double")
+    got = rows.select(return_on_ad_spend(F.col("revenue").cast("decimal(28,2)"), F.col("cost").cast("decimal(28,2)")).alias("got"), "want")
+    assert all(r["got"] == r["want"] for r in got.collect())
