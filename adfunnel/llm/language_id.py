@@ -86,19 +86,19 @@ class LanguageModel:
         return self.languages[winner], float(1 / (1 + np.exp(-3 * min(sure, closest[winner]))))
 
 
-def fit_model(rows: list[tuple[str, np.ndarray]]) -> LanguageModel:
-    languages = sorted({lang for lang, _ in rows})
+def fit_model(codes: list[str], x: np.ndarray) -> LanguageModel:
+    """Fit on one row of features and a constant 1 for each language code."""
+    languages = sorted(set(codes))
     families = [_FAMILY_OF.get(lang.lower().split("-")[0], lang) for lang in languages]
     pairs = [(a, b) for a, b in combinations(range(len(languages)), 2) if families[a] == families[b]]
-    if not rows:
+    if not codes:
         return LanguageModel([], [], [], np.zeros((0, 2 * CELLS + 1), np.float32))
-    x, y = np.stack([f for _, f in rows]), np.array([languages.index(lang) for lang, _ in rows])
-    family = np.array(families)[y]
+    y = np.array([languages.index(lang) for lang in codes])
+    family, everywhere = np.array(families)[y], np.arange(len(y))
     names = sorted(set(families))
-    weights = [linear_svm.fit(x, family == name) if len(names) > 1 else np.zeros(x.shape[1] + 1) for name in names]
+    weights = [linear_svm.fit(x, family == name, everywhere) if len(names) > 1 else np.zeros(x.shape[1]) for name in names]
     for a, b in pairs:
-        both = (y == a) | (y == b)
-        weights.append(linear_svm.fit(x[both], y[both] == a))
+        weights.append(linear_svm.fit(x, y == a, np.flatnonzero((y == a) | (y == b))))
     return LanguageModel(languages, families, pairs, np.stack(weights).astype(np.float32))
 
 
@@ -119,9 +119,12 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", per_language:
     counts = known.groupBy("lang").count().withColumn("share", F.least(F.lit(1.0), per_language / F.col("count")))
     # a language has one row here
     chosen = known.join(F.broadcast(counts), "lang").where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
-    rows = chosen.select("lang", "text").mapInArrow(described, "lang string, features binary").collect()
-    ordered = sorted((r["lang"], bytes(r["features"])) for r in rows)  # whatever task came first
-    return fit_model([(code, np.frombuffer(f, np.float32)) for code, f in ordered])
+    table = chosen.select("lang", "text").mapInArrow(described, "lang string, features binary").toArrow()
+    table = table.sort_by([("lang", "ascending"), ("features", "ascending")])  # whatever task came first
+    x = np.ones((table.num_rows, 2 * CELLS + 1), np.float32)
+    for row, found in enumerate(table.column("features")):
+        x[row, :-1] = np.frombuffer(found.as_buffer(), np.float32)
+    return fit_model(table.column("lang").to_pylist(), x)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", doc_id: Column | None = None) -> DataFrame:

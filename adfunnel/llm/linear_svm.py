@@ -5,20 +5,20 @@ from __future__ import annotations
 import numpy as np
 
 
-def fit(x: np.ndarray, y: np.ndarray, cost: float = 4.0, passes: int = 12, seed: int = 1) -> np.ndarray:
-    """Weights, the last one for a constant 1, that separate the rows with ``y`` above 0 from the rest.
+def fit(rows: np.ndarray, y: np.ndarray, among: np.ndarray, cost: float = 4.0, passes: int = 12, seed: int = 1) -> np.ndarray:
+    """Weights that separate the rows with ``y`` above 0 from the rest, of the rows numbered in ``among``.
 
-    Minimises the squared hinge loss; classes of unequal size weigh the same.
+    The last column of ``rows`` is a constant. Minimises the squared hinge loss; classes of unequal
+    size weigh the same. The rows are read in place, never copied.
     """
-    rows = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     sign = np.where(y > 0, 1.0, -1.0)
-    share = np.where(y > 0, (y > 0).mean(), (y <= 0).mean())
-    ridge = share / cost
+    positive = (y[among] > 0).mean()
+    ridge = np.where(y > 0, positive, 1 - positive) / cost
     norms = np.einsum("ij,ij->i", rows, rows) + ridge
     weights, duals = np.zeros(rows.shape[1]), np.zeros(len(rows))
     rng = np.random.default_rng(seed)
     for _ in range(passes):
-        for i in rng.permutation(len(rows)):
+        for i in rng.permutation(among):
             slope = sign[i] * (rows[i] @ weights) - 1 + ridge[i] * duals[i]
             moved = max(duals[i] - slope / norms[i], 0.0)
             if moved != duals[i]:

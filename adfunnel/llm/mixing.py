@@ -173,7 +173,8 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", see
     drawn = rows["__source"].eqNullSafe(mix.draws["source"]) & (rows["__block"] == mix.draws["block"])
     added = ("mix_copy", "mix_shard", "mix_order")
     order = F.xxhash64(row_key(docs), mix.draws["copy"], F.lit(seed + 1))
-    mixed = rows.join(mix.draws, drawn).select(
+    # at most BLOCKS rows per source and copy
+    mixed = rows.join(F.broadcast(mix.draws), drawn).select(
         *[rows[f"`{c}`"] for c in docs.columns if c not in added],
         mix.draws["copy"].alias("mix_copy"),
         mix.draws["shard"].alias("mix_shard"),

@@ -49,7 +49,7 @@ def test_models_of_no_and_one_language(spark):
     model = language_id.train(empty)
     assert language_id.identify(empty, model).count() == 0
     assert model.predict("some words") == ("und", 0.0)
-    one = language_id.fit_model([("xx", language_id.features("abc abd"))])
+    one = language_id.fit_model(["xx"], np.append(language_id.features("abc abd"), 1)[None])
     assert one.predict("anything")[0] == "xx"
 
 
@@ -57,5 +57,5 @@ def test_the_machine_separates_what_can_be_separated():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(400, 5))
     y = x @ np.array([1, -2, 0.5, 0, 0]) + 0.3 > 0
-    weights = linear_svm.fit(x, y)
+    weights = linear_svm.fit(np.hstack([x, np.ones((len(x), 1))]), y, np.arange(len(x)))
     assert ((x @ weights[:-1] + weights[-1] > 0) == y).mean() > 0.98
