@@ -24,17 +24,18 @@ _TITLED = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(TITLES.split())})\.? "
 _NAME = r"\p{Lu}\p{Ll}+"
 #: Kinds with their patterns; where several could start at the same character, the first one counts.
 PATTERNS = {
-    "mail": r"[\p{L}\p{N}_%+'-][\p{L}\p{N}._%+'-]{0,63}@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
-    "secret": r"""(?<=(?i:token|password|passwd|secret|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9+/_.=-]{8,}|(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,})""",
+    "mail": r"[\p{L}\p{N}_%+'-][\p{L}\p{N}._%+'-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
+    "secret": r"""(?=[A-Za-z0-9+/_.=-]{8})(?<=[\s=:"'])(?<=(?i:token|password|passwd|secret|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9+/_.=-]{8,}|(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,})""",
     "address": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}.,-])(?:\d{4}[ -]){3}\d{4}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}.,-])\d{13,19}(?![\p{L}\p{N}])",
     "person": r"(?<![\p{L}\p{N}.-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     "phone": r"(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\(?\d{1,5}\)?){2,6}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}.-])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?![\p{L}\p{N}-])",
-    "given": rf"(?<![\p{{L}}\p{{N}}])(?:{_GIVEN})(?= {_NAME})",
-    "surname": rf"(?:(?<={_TITLED})|(?<={_TITLED}\p{{Lu}}\p{{Ll}}{{1,20}} )|(?<=(?<![\p{{L}}\p{{N}}])(?:{_GIVEN}) )){_NAME}",
+    "given": rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}])(?:{_GIVEN})(?= {_NAME})",
+    "surname": rf"(?=\p{{Lu}}\p{{Ll}})(?<= )(?:(?<={_TITLED})|(?<={_TITLED}\p{{Lu}}\p{{Ll}}{{1,20}} )|(?<=(?<![\p{{L}}\p{{N}}])(?:{_GIVEN}) )){_NAME}",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Nothing starts in the middle of a word, which spares most characters the patterns.
+ANY = r"(?<!\p{L})(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
 _NUMBERS = ("account", "card", "person", "phone")
 _LATIN = "ba do ke li mo nu ra se ti va wen zo fer gan hol mir".split()
 _CYRILLIC = "ба до ке ли мо ну ра се ти ва вен зо фер ган хол мир".split()
