@@ -1,15 +1,12 @@
-"""Benchmark decontamination by CGK embeddings and bit sampling.
+"""Benchmark decontamination by exact pieces and edit distance.
 
 A benchmark item counts as leaked where a document has a passage within an edit distance of a fifth
-of the item's words. To find such passages without comparing every item with every position, words
-are embedded by a random walk: it stands on a word, writes it down, and moves on or stays as a coin
-tossed for that step and word says. Two texts a few edits apart fall back into step, so their written
-sequences agree in most places, and edit distance becomes Hamming distance.
-
-Windows start at every word of a document. In each repetition the walk's output is read at a few
-random steps; a window whose words there equal an item's is a candidate. Windows whose first words
-can't meet any item are dropped early. The number of repetitions follows from edited copies of the
-items themselves, so that the wanted share of them is found. Candidates are then checked exactly.
+of the item's words. To find such passages without comparing every item with every position, each item
+is cut into one piece more than the edits it may have. Wherever the edits fall, they leave a piece
+untouched, so every leaked passage holds one of the item's pieces word for word.
+
+The pieces of all items form a tree of words that is followed from every word of a document. Around
+each piece found, the item is compared exactly, so all leaked passages are found, and no others.
 """
 
 from __future__ import annotations
@@ -28,9 +25,6 @@ from adfunnel.llm.words import folded_words
 
 MOST_EDITS = 0.2
 MIN_WORDS = 5
-TARGET_RECALL = 0.95
-SAMPLED_STEPS = 3
-MOST_REPETITIONS = 64
 ITEMS_PER_PASS = 20_000
 _WORDS_AT_ONCE = 1 << 20
 
@@ -54,45 +48,38 @@ class Items:
         return int(most_edits * len(self.words[item]))
 
 
-@dataclass(frozen=True)
-class Repetition:
-    """One random walk: coins by step and word, the steps that are read, and the items by what they have there."""
-
-    coins: np.ndarray
-    steps: tuple[int, ...]
-    prefixes: list[np.ndarray]  # for 1, 2, ... steps read: sorted keys that some item has
-    items: dict[int, list[int]]
-
-    def keys(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts that agree with some item in every step read, and their keys."""
-        at, key, read = starts, np.zeros(len(starts), np.int64), 0
-        for step in range(self.steps[-1] + 1):
-            here = words.take(at)
-            if step == self.steps[read]:
-                key = key * self.coins.shape[1] + here
-                if self.prefixes:
-                    known = self.prefixes[read]
-                    found = np.minimum(np.searchsorted(known, key), len(known) - 1)
-                    alive = known[found] == key
-                    starts, at, key, here = starts[alive], at[alive], key[alive], here[alive]
-                read += 1
-            at = at + self.coins[step].take(here)
-        return starts, key
-
-
-def repetition(items: Items, depth: int, rng: np.random.Generator) -> Repetition:
-    vocabulary = len(items.numbers) + 1
-    # a walk often stays where it is, so steps close together would read the same word twice
-    steps = tuple((np.cumsum(rng.integers(3, max(4, 2 * depth // SAMPLED_STEPS), SAMPLED_STEPS)) - 3).tolist())
-    coins = rng.integers(0, 2, (2 * depth, vocabulary))
-    words, starts = _laid_out(items.words, 2 * depth)
-    _, keys = Repetition(coins, steps, [], {}).keys(words, starts)
-    found: dict[int, list[int]] = {}
-    for item, key in enumerate(keys.tolist()):
-        found.setdefault(key, []).append(item)
-    whole = np.unique(keys)
-    prefixes = [np.unique(whole // vocabulary ** (SAMPLED_STEPS - 1 - k)) for k in range(SAMPLED_STEPS)]
-    return Repetition(coins, steps, prefixes, found)
+class Pieces:
+    """A tree of the words of all items' pieces, held as sorted steps from node to node; 0 is the root."""
+
+    def __init__(self, items: Items, most_edits: float):
+        self.vocabulary = len(items.numbers) + 1
+        steps: dict[int, int] = {}
+        self.ending: dict[int, list[tuple[int, int]]] = {}
+        for item, words in enumerate(items.words):
+            bounds = np.linspace(0, len(words), items.edits_allowed(item, most_edits) + 2).astype(int).tolist()
+            for first, end in zip(bounds, bounds[1:], strict=False):
+                node = 0
+                for word in words[first:end].tolist():
+                    node = steps.setdefault(node * self.vocabulary + word, len(steps) + 1)
+                self.ending.setdefault(node, []).append((item, first))
+        self.steps = np.array(sorted(steps), np.int64)
+        self.reached = np.array([steps[k] for k in self.steps.tolist()], np.int64)
+        self.opens = np.isin(np.arange(self.vocabulary), self.steps[self.steps < self.vocabulary])
+        self.ends = np.isin(np.arange(len(steps) + 1), list(self.ending))
+
+    def places(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """``(start, item)`` for every piece in the words; the item's first word would stand at the start."""
+        first = np.flatnonzero(self.opens.take(words))
+        node, depth = np.zeros(len(first), np.int64), 0
+        while len(first):
+            key = node * self.vocabulary + words.take(first + depth)
+            step = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            known = self.steps[step] == key
+            first, node, depth = first[known], self.reached[step[known]], depth + 1
+            whole = self.ends[node]
+            for at, end in zip(first[whole].tolist(), node[whole].tolist(), strict=True):
+                for item, offset in self.ending[end]:
+                    yield at - offset, item
 
 
 def _laid_out(texts: list[np.ndarray], gap: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,35 +92,6 @@ def _laid_out(texts: list[np.ndarray], gap: int) -> tuple[np.ndarray, np.ndarray
     return out, starts
 
 
-def _edited(words: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarray:
-    out = words.tolist()
-    for _ in range(edits):
-        at, kind = int(rng.integers(len(out))), int(rng.integers(3))
-        out[at : at + (kind != 1)] = [] if kind == 0 else [0]
-    return np.array(out or [0], np.int32)
-
-
-def plan_repetitions(items: Items, most_edits: float, recall: float, seed: int = 5) -> list[Repetition]:
-    """As many repetitions as find the wanted share of copies with as many edits as are allowed."""
-    rng = np.random.default_rng(seed)
-    depth = min(16, min(map(len, items.words)))
-    picked = rng.permutation(len(items.words))[:2000]
-    copies = [_edited(items.words[i], items.edits_allowed(i, most_edits), rng) for i in picked for _ in range(max(1, 400 // len(picked)))]
-    of = np.repeat(picked, max(1, 400 // len(picked)))
-    words, starts = _laid_out([np.zeros(2, np.int32), *copies], 2 * depth)
-    starts = starts[1:]
-    missed, out = np.ones(len(copies), bool), []
-    while len(out) < MOST_REPETITIONS and missed.mean() > 1 - recall:
-        out.append(repetition(items, depth, rng))
-        # a passage is also found from a start a word or two beside its first word
-        for shift in range(-2, 3):
-            hit, keys = out[-1].keys(words, starts + shift)
-            which = np.searchsorted(starts + shift, hit)
-            for copy, key in zip(which.tolist(), keys.tolist(), strict=True):
-                missed[copy] &= of[copy] not in out[-1].items[key]
-    return out
-
-
 def fewest_edits(item: list[int], text: list[int]) -> int:
     """The smallest edit distance between the item and any stretch of the text, in words.
 
@@ -160,40 +118,23 @@ def fewest_edits(item: list[int], text: list[int]) -> int:
 class Search:
     """Finds the items' passages in many documents at once."""
 
-    def __init__(self, items: Items, repetitions: list[Repetition], most_edits: float):
-        self.items, self.repetitions, self.most_edits = items, repetitions, most_edits
+    def __init__(self, items: Items, most_edits: float):
+        self.items, self.pieces, self.most_edits = items, Pieces(items, most_edits), most_edits
         self.sets = [frozenset(w.tolist()) for w in items.words]
-        lengths = sorted(map(len, items.words))
-        self.gap = max(lengths[-1], repetitions[0].coins.shape[0])
-        # lengths a quarter apart, each with the item words that a passage must have at least
-        self.screens, length = [], lengths[0]
-        while length <= lengths[-1]:
-            self.screens.append((length, math.ceil(length - most_edits * 1.25 * length) - 1))
-            length = math.ceil(1.25 * length)
+        self.gap = max(map(len, items.words))
 
     def numbered(self, text: bytes | None) -> np.ndarray:
         number, words = self.items.numbers.get, folded_words(text)
         return np.fromiter((number(w, 0) for w in words), np.int32, len(words))
 
-    def starts(self, words: np.ndarray) -> np.ndarray:
-        """Starts with enough item words behind them for an item of some length."""
-        known = np.concatenate([[0], np.cumsum(words > 0, dtype=np.int32)])
-        enough, first_known = np.zeros(len(words), bool), words > 0
-        for length, least in self.screens:
-            enough[: len(words) - length + 1] |= known[length:] - known[:-length] >= least
-        return np.flatnonzero(enough & first_known)
-
     def passages(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
         """``(text, item, edits, first word)`` of every item found in every text, once each."""
         words, begins = _laid_out(texts, self.gap)
-        starts, candidates = self.starts(words), set()
-        for walk in self.repetitions:
-            hits, keys = walk.keys(words, starts)
-            candidates.update((at, item) for at, key in zip(hits.tolist(), keys.tolist(), strict=True) for item in walk.items[key])
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for at, item in sorted(candidates):
-            text = int(np.searchsorted(begins, at, side="right")) - 1
+        for at, item in sorted(set(self.pieces.places(words))):
             allowed, length = self.items.edits_allowed(item, self.most_edits), len(self.items.words[item])
+            # the piece lies within the item's length from here, and the gap keeps that in its own text
+            text = int(np.searchsorted(begins, at + length, side="left")) - 1
             if best.get((text, item), (length,))[0] == 0:
                 continue
             first = max(int(begins[text]), at - allowed)
@@ -202,7 +143,7 @@ class Search:
                 continue
             edits = fewest_edits(self.items.words[item].tolist(), stretch)
             if edits <= allowed:
-                found = (edits, at - int(begins[text]))
+                found = (edits, max(0, at - int(begins[text])))
                 best[text, item] = min(best.get((text, item), found), found)
         for (text, item), (edits, at) in best.items():
             yield text, item, edits, at
@@ -217,7 +158,6 @@ def find_leaks(
     item_text: str = "text",
     most_edits: float = MOST_EDITS,
     min_words: int = MIN_WORDS,
-    recall: float = TARGET_RECALL,
 ) -> DataFrame:
     """``(doc_id, row_key, item_id, edits, item_words, first_word)`` for every item found in a document.
 
@@ -236,7 +176,7 @@ def find_leaks(
         part = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(passes)) == k) if passes > 1 else items
         known = Items.of(sorted(map(tuple, part.collect()), key=repr), min_words)
         if known.words:
-            search = Search(known, plan_repetitions(known, most_edits, recall), most_edits)
+            search = Search(known, most_edits)
             found = found.unionByName(rows.mapInArrow(_searcher(search), schema))
     return found
 

@@ -56,11 +56,25 @@ def test_planted_passages_are_found_and_clean_documents_left_alone(spark, plante
         for i, item in enumerate(items)
         if plain_edits(item, text.lower().replace(",", "").replace("!", "").split()) <= len(item) // 5
     }
-    assert set(pairs) <= plain
-    assert len(set(pairs) & plain) >= 0.95 * len(plain)
+    assert set(pairs) == plain
     assert all(pairs[k] <= edits for k, edits in expected.items() if k in pairs)
 
 
+@pytest.mark.parametrize("shortest", [5, 40])
+def test_edits_gathered_at_one_end_are_found(spark, shortest):
+    rng = random.Random(3)
+    items = [words(rng, n) for n in (shortest, 35, 47, 60)]
+    docs = []
+    for item in items:
+        edits = len(item) // 5
+        new = [f"new{i}" for i in range(edits)]
+        for text in (item[edits:], new + item[edits:], item[:-edits], item[:-edits] + new):
+            docs.append((len(docs), " ".join(["before", *text, "behind"]), None, None))
+    benchmark = spark.createDataFrame([(i, " ".join(w), None) for i, w in enumerate(items)], BENCHMARK)
+    found = leaks.find_leaks(spark.createDataFrame(docs, DOCS), benchmark).collect()
+    assert {(i, i // 4) for i in range(len(docs))} <= {(r["doc_id"], r["item_id"]) for r in found}
+
+
 def test_odd_rows_and_several_passes(spark, planted, monkeypatch):
     items, _, _ = planted
     monkeypatch.setattr(leaks, "ITEMS_PER_PASS", 2)
