@@ -9,6 +9,8 @@ corpus, and those that clash with each other or with a real value are drawn agai
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from adfunnel.llm.tables import ROW_KEY, row_key
 FEMALE = "Alice Anna Anne Barbara Carmen Claire Elena Elizabeth Emily Emma Eva Irina Jane Julia Laura Lucy Maria Marie Mary Monika Olga Patricia Sarah Sofia Susan Ursula Анна Елена Ирина Мария Ольга Татьяна"
 MALE = "Alexander Andreas Antonio Carlos Charles David Hans Henri Ivan James Jean John José Juan Karl Luis Manuel Michael Paul Peter Pierre Robert Sergei Stefan Thomas Wolfgang Александр Алексей Дмитрий Иван Сергей Николай"
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sra господин госпожа"
-ATTEMPTS = 40
+#: Draws in the form of the original; later ones are longer, so that there are always enough.
+SAME_FORM = 10
 
 _GIVEN = "|".join(f"{FEMALE} {MALE}".split())
 _TITLED = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(TITLES.split())})\.? "
@@ -30,7 +33,7 @@ PATTERNS = {
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}.,-])(?:\d{4}[ -]){3}\d{4}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}.,-])\d{13,19}(?![\p{L}\p{N}])",
     "person": r"(?<![\p{L}\p{N}.-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
-    "phone": r"(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\(?\d{1,5}\)?){2,6}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}.-])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?![\p{L}\p{N}-])",
+    "phone": r"(?<![\p{L}\p{N}])\+\d(?:\)?[ .-]?\(?\d){6,32}+\)?(?![\p{L}\p{N}])|(?<![\p{L}\p{N}.-])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?![\p{L}\p{N}-])",
     "given": rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}])(?:{_GIVEN})(?= {_NAME})",
     "surname": rf"(?=\p{{Lu}}\p{{Ll}})(?<= )(?:(?<={_TITLED})|(?<={_TITLED}\p{{Lu}}\p{{Ll}}{{1,20}} )|(?<=(?<![\p{{L}}\p{{N}}])(?:{_GIVEN}) )){_NAME}",
 }
@@ -71,14 +74,17 @@ def mentions(docs: DataFrame, text: str = "text") -> DataFrame:
 def _drawn(key: str, attempt: int) -> Column:
     """The surrogate of ``kind`` and ``entity`` in an attempt; numbers come as plain digits and letters."""
     entity, kind = F.col("entity"), F.col("kind")
+    longer = max(0, attempt + 1 - SAME_FORM)
     noise = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, entity, F.lit(str(attempt))), 256)
     digits = F.translate(noise, "abcdef", "172839")
     # the country, the card's brand and every letter stay
     number = F.array_join(
         F.transform(F.split(entity, ""), lambda c, i: F.when((i > 0) & c.rlike(r"\d"), F.substring(digits, i % 64 + 1, F.lit(1))).otherwise(c)), ""
     )
-    octets = [(F.conv(F.substring(noise, 2 * i + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string") for i in range(4)]
-    secret = F.substring(F.repeat(noise, F.ceil(F.length(entity) / 64).cast("int")), F.lit(1), F.length(entity))
+    number = F.concat(number, F.right(digits, F.lit(2 * longer)))
+    octets = [(F.conv(F.substring(noise, 2 * i + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string") for i in range(min(4 + longer, 32))]
+    size = F.length(entity) + 2 * longer
+    secret = F.substring(F.repeat(noise, F.ceil(size / 64).cast("int")), F.lit(1), size)
 
     def syllables(parts: list[str]) -> Column:
         pick = lambda i: F.get(F.array(*map(F.lit, parts)), F.conv(F.substring(noise, i, F.lit(1)), 16, 10).cast("int"))
@@ -100,12 +106,13 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``(kind, entity, surrogate)`` for distinct ``entities (kind, entity)``; no two of a kind share one.
 
     Nor is a surrogate equal to a real value of its kind. Of values that draw the same, the smallest
-    keeps it and the others draw again; fails if ``ATTEMPTS`` draws aren't enough.
+    keeps it and the others draw again. Where few values have the form of the original, such as a number
+    of a few digits, what is left after ``SAME_FORM`` draws gets longer surrogates.
     """
     entities = entities.checkpoint()
     real = entities.select("kind", F.col("entity").alias("surrogate"))
     left, taken = entities, None
-    for attempt in range(ATTEMPTS):
+    for attempt in count():
         used = real if taken is None else real.unionByName(taken.select("kind", "surrogate"))
         drawn = left.withColumn("surrogate", _drawn(key, attempt)).join(used, ["kind", "surrogate"], "left_anti")
         won = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity")).select("kind", "entity", "surrogate")
@@ -113,11 +120,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         left = left.join(taken, ["kind", "entity"], "left_anti").checkpoint()
         if left.isEmpty():
             return taken
-    raise ValueError("too few different surrogates for so many values of one kind")
 
 
 def _written(value: Column, surrogate: Column) -> Column:
-    """Digits and letters of a number's surrogate in the places where the original has them."""
+    """Digits and letters of a number's surrogate in the places where the original has them, and what is left at the end."""
     empty = F.struct(F.lit("").alias("out"), F.lit(1).alias("next"))
 
     def add(done: Column, char: Column) -> Column:
@@ -125,7 +131,7 @@ def _written(value: Column, surrogate: Column) -> Column:
         drawn = F.when(own, F.substring(surrogate, done["next"], F.lit(1))).otherwise(char)
         return F.struct(F.concat(done["out"], drawn).alias("out"), (done["next"] + own.cast("int")).alias("next"))
 
-    return F.aggregate(F.split(value, ""), empty, add, lambda done: done["out"])
+    return F.aggregate(F.split(value, ""), empty, add, lambda done: F.concat(done["out"], F.substring(surrogate, done["next"], F.length(surrogate))))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

@@ -52,6 +52,21 @@ def test_different_values_stay_different(spark):
     assert given.join(given.select(F.col("entity").alias("surrogate"), "kind"), ["kind", "surrogate"]).isEmpty()
 
 
+def test_more_values_than_their_form_allows(spark):
+    # made-up account numbers that differ in two digits only
+    rows = [(i, f"Account AB{i:02d} CDEF GHIJ KLMN.") for i in range(100)]
+    out = replaced(spark, rows)
+    assert all(re.fullmatch(r"Account AB\d\d CDEF GHIJ KLMN\d+\.", text) and n == 1 for text, n in out.values())
+    assert len({text for text, _ in out.values()}) == 100
+
+
+def test_signed_figures_are_no_phone_numbers(spark):
+    rows = [(i, f"The index moved by +{1 + i / 100:.2f} or +{150 + i} points.") for i in range(100)]
+    assert replaced(spark, rows) == {i: (text, 0) for i, text in rows}
+    short, spaced = replaced(spark, [(1, "Call +290 2158 now."), (2, "Call +33 1 23 45 67 89 (now).")]).values()
+    assert re.fullmatch(r"Call \+2\d\d \d{4} now\.", short[0]) and re.fullmatch(r"Call \+3\d \d( \d\d){4} \(now\)\.", spaced[0])
+
+
 def test_repeated_rows_other_columns_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a 43.21.141.162", "x")] * 2, "doc_id bigint, text string, value string")
     out = replace_personal_data(docs, "k")
