@@ -3,7 +3,8 @@
 Mail and network addresses, phone, card and account numbers, secrets and names are found by patterns.
 Each gets a replacement of its own kind, derived from a keyed hash: a phone number keeps its punctuation,
 a given name its gender and script. The same value gets the same surrogate in every document, however
-it is punctuated, so mentions still refer to each other. Surrogates of different values are compared over the whole
+it is punctuated, so mentions still refer to each other. Where a document names a person in full, its other
+capitalised words are compared with the names, as later mentions often have only one. Surrogates of different values are compared over the whole
 corpus, and those that clash with each other or with a real value are drawn again.
 """
 
@@ -25,10 +26,12 @@ SAME_FORM = 10
 _GIVEN = "|".join(f"{FEMALE} {MALE}".split())
 _TITLED = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(TITLES.split())})\.? "
 _NAME = r"\p{Lu}\p{Ll}+"
+_KEY = r"""(?i:token|password|passwd|secret|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
 #: Kinds with their patterns; where several could start at the same character, the first one counts.
 PATTERNS = {
     "mail": r"[\p{L}\p{N}_%+'-][\p{L}\p{N}._%+'-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
-    "secret": r"""(?=[A-Za-z0-9+/_.=-]{8})(?<=[\s=:"'])(?<=(?i:token|password|passwd|secret|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9+/_.=-]{8,}|(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,})""",
+    "secret": rf"""(?=[A-Za-z0-9+/_.=-]{{8}})(?<=[\s=:"'])(?<={_KEY})[A-Za-z0-9+/_.=-]{{8,}}|"""
+    r"""(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,})""",
     "address": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}.,-])(?:\d{4}[ -]){3}\d{4}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}.,-])\d{13,19}(?![\p{L}\p{N}])",
@@ -39,6 +42,8 @@ PATTERNS = {
 }
 #: Nothing starts in the middle of a word, which spares most characters the patterns.
 ANY = r"(?<!\p{L})(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
+_CAPITALISED = rf"(?<![\p{{L}}\p{{N}}]){_NAME}(?![\p{{L}}\p{{N}}])"
+_NAMES = ("female", "male", "surname")
 _NUMBERS = ("account", "card", "person", "phone")
 _LATIN = "ba do ke li mo nu ra se ti va wen zo fer gan hol mir".split()
 _CYRILLIC = "ба до ке ли мо ну ра се ти ва вен зо фер ган хол мир".split()
@@ -48,7 +53,8 @@ def _kind(value: Column, before: Column) -> Column:
     """The kind of a match, from its own form; names are what is left."""
     given = F.when(value.isin(FEMALE.split()), "female").when(value.isin(MALE.split()), "male")
     forms = {"mail": "@", "address": r"^\d{1,3}(\.\d{1,3}){3}$", "person": r"^\d{3}-\d{2}-\d{4}$", "phone": r"^\+|^\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}$"}
-    kind = F.when(before.rlike(r"""[=:]\s{0,3}["']?$"""), F.when(value.rlike(f"^(?:{PATTERNS['mail']})$"), "mail").otherwise("secret"))
+    secret = before.rlike(f"{_KEY}$") & value.rlike("^[A-Za-z0-9+/_.=-]{8,}$")
+    kind = F.when(value.rlike(f"^(?:{PATTERNS['mail']})$"), "mail").when(secret, "secret")
     for name, form in forms.items():
         kind = kind.when(value.rlike(form), name)
     kind = kind.when(value.rlike(r"^[\d -]+$"), "card").when(value.rlike(r"^[A-Z]{2}\d{2}[ A-Z0-9]+$") & ~value.startswith("AKIA"), "account")
@@ -62,7 +68,7 @@ def mentions(docs: DataFrame, text: str = "text") -> DataFrame:
         F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)).alias("values"),
         docs[text].alias("text"),
     ).where(F.size("values") > 0)
-    before = F.transform(F.split("text", ANY), lambda piece: F.right(piece, F.lit(6)))
+    before = F.transform(F.split("text", ANY), lambda piece: F.right(piece, F.lit(24)))
     each = found.select("row_key", F.posexplode(F.arrays_zip("values", before.alias("before"))).alias("at", "m")).where("m.values is not null")
     value, kind = F.col("m.values"), _kind(F.col("m.values"), F.col("m.before"))
     known = each.select("row_key", "at", value.alias("value"), kind.alias("kind"))
@@ -134,6 +140,18 @@ def _written(value: Column, surrogate: Column) -> Column:
     return F.aggregate(F.split(value, ""), empty, add, lambda done: F.concat(done["out"], F.substring(surrogate, done["next"], F.length(surrogate))))
 
 
+def _renamed(piece: Column, names: Column) -> Column:
+    """The piece with each capitalised word that is one of the names replaced."""
+    words = F.transform(F.regexp_extract_all(piece, F.lit(f"({_CAPITALISED})"), F.lit(1)), lambda word: F.coalesce(names[word], word))
+    between = F.split(piece, _CAPITALISED)
+    return F.array_join(F.zip_with(between, words, lambda text, word: F.concat(text, F.coalesce(word, F.lit("")))), "")
+
+
+def _count_names(piece: Column, names: Column) -> Column:
+    words = F.regexp_extract_all(piece, F.lit(f"({_CAPITALISED})"), F.lit(1))
+    return F.size(F.filter(words, lambda word: names[word].isNotNull()))
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """The same rows and columns with surrogates in ``text``, and ``n_replaced``, how many there are.
 
@@ -144,11 +162,14 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     found = mentions(docs, text).checkpoint()
     surrogates = assign_surrogates(found.select("kind", "entity").distinct(), key)
     written = F.when(F.col("kind").isin(*_NUMBERS), _written(F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate"))
-    each = found.join(surrogates, ["kind", "entity"]).select(F.col("row_key").alias(ROW_KEY), F.struct("at", written.alias("new")).alias("one"))
-    by_row = each.groupBy(ROW_KEY).agg(F.array_sort(F.collect_set("one")).alias("__new"))
+    each = found.join(surrogates, ["kind", "entity"]).select(F.col("row_key").alias(ROW_KEY), F.struct("at", written.alias("new")).alias("one"), F.when(F.col("kind").isin(*_NAMES), F.struct("value", "surrogate")).alias("name"))
+    by_row = each.groupBy(ROW_KEY).agg(F.array_sort(F.collect_set("one")).alias("__new"), F.map_from_entries(F.collect_set("name")).alias("__names"))
     pieces = F.split(F.col(f"`{text}`"), ANY)
-    rebuilt = F.array_join(F.zip_with(pieces, "__new", lambda piece, one: F.concat(piece, F.coalesce(one["new"], F.lit("")))), "")
+    names, named = F.col("__names"), F.size("__names") > 0
+    others = F.when(named, F.transform(pieces, lambda piece: _renamed(piece, names))).otherwise(pieces)
+    n_others = F.when(named, F.aggregate(pieces, F.lit(0), lambda n, piece: n + _count_names(piece, names))).otherwise(0)
+    rebuilt = F.array_join(F.zip_with(others, "__new", lambda piece, one: F.concat(piece, F.coalesce(one["new"], F.lit("")))), "")
     joined = docs.withColumn(ROW_KEY, row_key(docs)).join(by_row, ROW_KEY, "left")
     replaced = F.when(F.col("__new").isNull(), F.col(f"`{text}`")).otherwise(rebuilt)
     kept = [replaced.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != "n_replaced"]
-    return joined.select(*kept, F.coalesce(F.size("__new"), F.lit(0)).alias("n_replaced"))
+    return joined.select(*kept, F.when(F.col("__new").isNull(), 0).otherwise(F.size("__new") + n_others).alias("n_replaced"))

@@ -44,6 +44,13 @@ def test_mentions_of_one_value_stay_together(spark):
     assert out == replaced(spark, ROWS) != replaced(spark, ROWS, "another key")
 
 
+def test_a_person_named_again_by_one_name_keeps_the_surrogate(spark):
+    out = replaced(spark, [(1, "Smith's friend: Alice Smith. Alice said no; Smith, too. Smithson and alice stay."), (2, "Alice stays here.")])
+    again, given, name, once, twice = re.fullmatch(r"(\w+)'s friend: (\w+) (\w+)\. (\w+) said no; (\w+), too\. Smithson and alice stay\.", out[1][0]).groups()
+    assert given == once != "Alice" and given.endswith("na") and again == name == twice != "Smith"
+    assert out[1][1] == 5 and out[2] == ("Alice stays here.", 0)
+
+
 def test_different_values_stay_different(spark):
     names = spark.range(3000).select(F.lit("surname").alias("kind"), F.concat(F.lit("N"), "id").alias("entity"))
     few = spark.range(60).select(F.lit("person").alias("kind"), (F.col("id") + 1000).cast("string").alias("entity"))
