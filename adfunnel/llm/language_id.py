@@ -152,7 +152,13 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
 
 
 def drop_unidentified(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """The documents whose text is in some language, all columns as they are."""
-    found = identify(docs, train(docs, text, lang), text, row_key(docs))
+    """The documents whose text is in some language, all columns as they are.
+
+    If no row names its language, none can be learnt; then every text with a letter stays.
+    """
+    model = train(docs, text, lang)
+    if not model.languages:
+        return docs.where(docs[text].rlike(r"\p{L}"))
+    found = identify(docs, model, text, row_key(docs))
     rejected = found.where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("__rejected")).distinct()
     return docs.join(rejected, row_key(docs) == rejected["__rejected"], "left_anti")

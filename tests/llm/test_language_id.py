@@ -44,6 +44,13 @@ def test_odd_texts_and_rejected_documents(spark):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(good + long, key=repr)
 
 
+def test_without_labels_every_text_with_a_letter_stays(spark):
+    good = [(i, text, None, None, "x") for i, text, *_ in rows_of(4, 20)] + [(50, "12 языков", None, None, None)] * 2
+    odd = [(None, None, None, None, None), (90, "", None, None, None), (91, "12 -- 3_4 \n", None, None, None)]
+    kept = language_id.drop_unidentified(spark.createDataFrame(good + odd, SCHEMA))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(good, key=repr)
+
+
 def test_models_of_no_and_one_language(spark):
     empty = spark.createDataFrame([], SCHEMA)
     model = language_id.train(empty)
