@@ -30,11 +30,15 @@ _NO_ID = (1 << 63) - 1
 
 def rarity(docs: DataFrame, text: str) -> DataFrame:
     """One row with an array: for each cell, the binary logarithm of how often its words occur."""
-    words = docs.select(F.explode(F.split(F.replace(docs[text], F.lit("\n"), F.lit(" ")), " ")).alias("word"))
+    words = docs.select(F.explode(_words(docs[text])).alias("word"))
     counted = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).agg(F.count("*").alias("n"))
     return _by_cell(counted)
 
 
+def _words(text: str | Column) -> Column:
+    return F.split(text, r"\s+")
+
+
 def _cell(number: Column) -> Column:
     return F.pmod(number, F.lit(CELLS)).cast("int")
 
@@ -65,7 +69,7 @@ def distinct_lines(lines: DataFrame, ranks: DataFrame, similarity: float) -> Dat
     has the parities of all words' hashes.
     """
     low = F.lit(0xFFFFFFFF)
-    hashed = lines.select("doc", "at", F.xxhash64("line").alias("key"), F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("hashes"))
+    hashed = lines.select("doc", "at", F.xxhash64("line").alias("key"), F.transform(_words("line"), lambda w: F.xxhash64(w)).alias("hashes"))
     ranked = F.transform(
         F.array_distinct("hashes"),
         lambda h: F.shiftleft(F.get("ranks", _cell(h)).cast("bigint"), 32).bitwiseOR(F.shiftrightunsigned(h, 20).bitwiseAND(low)),
@@ -122,7 +126,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, similar
     lines = _lines(docs, doc_id, text).where(F.get(marked.scalar(), _cell(F.xxhash64("doc", "at"))) > 0)
     own = lines.select("doc", "at", "line")
     others = lines.select(F.col("doc").alias("other_doc"), F.col("at").alias("other_at"), F.col("line").alias("other"))
-    words, other_words = F.split("line", " "), F.split("other", " ")
+    words, other_words = _words("line"), _words("other")
     shared = F.size(F.array_intersect(words, other_words))
     alike = shared >= similarity * F.size(F.array_union(words, other_words)) - 1e-9
     both = pairs.join(others, ["other_doc", "other_at"]).join(own, ["doc", "at"])

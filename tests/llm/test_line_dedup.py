@@ -10,7 +10,7 @@ from adfunnel.llm.line_dedup import drop_repeated_lines, repeated_lines
 
 def brute_force(rows: list[tuple[int | None, str | None]]) -> set[tuple[int | None, int]]:
     lines = [
-        ((i is None, i or 0, at), i, set(line.strip().split(" ")))
+        ((i is None, i or 0, at), i, set(line.split()))
         for i, text in rows
         for at, line in enumerate((text or "").split("\n"))
         if line.strip()
@@ -43,6 +43,13 @@ def test_group_of_near_copies_larger_than_common(spark):
     assert found == brute_force(rows)
 
 
+def test_words_are_split_at_any_white_space(spark):
+    cells = [f"cell{i}" for i in range(20)]
+    rows = [(1, "\t".join(cells)), (2, "\t".join([*cells[:-1], "new"])), (3, "  ".join(["new", *cells[1:]])), (4, "one\ttwo")]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["at"]) for r in found} == brute_force(rows) == {(2, 0), (3, 0)}
+
+
 def test_keeps_rows_columns_and_other_lines(spark):
     rows = [(1, "one two\nthree", "x"), (2, "four\none two", "y"), (3, "one two", None), (3, "one two", None), (4, None, "z")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, at string")
