@@ -2,7 +2,7 @@
 
 Words are counted in a fixed number of cells. The network predicts a word's class: frequent words have
 one of their own, the others share classes by frequency. A word's probability is that of its class times
-its share of the class, so probabilities over all words add up to 1.
+its share of the class, so probabilities over all cells add up to 1.
 """
 
 from __future__ import annotations
@@ -24,8 +24,12 @@ _STEP = 1024
 _AT_ONCE = 1 << 13
 
 
+def split_words(text: bytes | None) -> list[bytes]:
+    return (text or b"").lower().split()
+
+
 def word_cells(text: bytes | None) -> np.ndarray:
-    words = (text or b"").lower().split()
+    words = split_words(text)
     return (np.fromiter(map(crc32, words), np.uint32, len(words)) & np.uint32(CELLS - 1)).astype(np.int32)
 
 
@@ -121,10 +125,10 @@ class Trainer:
         self.moved = [np.full(p.shape, 1e-4, np.float32) for p in network.parts()]
         self.seen = 0
 
-    def learn(self, cells: list[np.ndarray], masked: float, rng: np.random.Generator) -> None:
-        """Mask that share of the words of every text and predict them, in random order."""
+    def learn(self, cells: list[np.ndarray], masked: float, rng: np.random.Generator, turn: int = 0) -> None:
+        """Predict that share of the words, in random order; with equal ``rng``, the next turn takes the next share."""
         contexts, places = laid_out(cells, self.vocabulary)
-        chosen = rng.permutation(np.flatnonzero(rng.random(len(places)) < masked))
+        chosen = rng.permutation(np.flatnonzero((rng.random(len(places)) - turn * masked) % 1 < masked))
         classes = self.vocabulary.classes[np.concatenate(cells)[chosen]] if len(chosen) else chosen
         for at in range(0, len(chosen), _STEP):
             self._step(contexts, places[chosen[at : at + _STEP]], classes[at : at + _STEP])

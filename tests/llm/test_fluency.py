@@ -4,8 +4,8 @@ import random
 
 import numpy as np
 
-from adfunnel.llm.fluency import score, train
-from adfunnel.llm.window_network import CLASSES, Network, Vocabulary, laid_out, word_cells
+from adfunnel.llm.fluency import MASKED, PASSES, score, train
+from adfunnel.llm.window_network import CELLS, CLASSES, Network, Trainer, Vocabulary, laid_out, word_cells
 
 
 def sentences(rng: random.Random, count: int) -> list[str]:
@@ -37,6 +37,23 @@ def test_probabilities_add_up_to_one():
     assert scores.shape == (3, CLASSES) and np.allclose(np.exp(scores).sum(axis=1), 1, atol=1e-4)
 
 
+def test_words_in_one_cell_keep_their_own_counts(spark):
+    one, other = "1234543668832", "21276733558543"
+    assert word_cells(one.encode()) == word_cells(other.encode())
+    docs = spark.createDataFrame([(1, f"{one} " * 90), (2, f"{other} " * 9)], "doc_id bigint, text string")
+    rows = [(1, one), (2, other), (2, other)]
+    found = [r["log_likelihood"] for r in score(spark.createDataFrame(rows, "doc_id bigint, text string"), train(docs)).orderBy("doc_id").collect()]
+    assert np.isclose(found[0] - found[1], np.log(91 / 10)) and found[1] == found[2]
+
+
+def test_every_word_is_predicted_once():
+    vocabulary = Vocabulary.of(np.zeros(CELLS))
+    trainer = Trainer(Network.untrained(vocabulary), vocabulary)
+    for turn in range(PASSES):
+        trainer.learn([word_cells(b"a b c " * 500)], MASKED, np.random.default_rng(0), turn)
+    assert trainer.seen == 1500
+
+
 def test_odd_rows_and_empty_table(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, " \n ", "x"), (None, "one two", None), (4, "one", "y"), (4, "one", "y"), (5, "long " * 60_000, "z")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_words string")
