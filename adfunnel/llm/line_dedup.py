@@ -162,15 +162,24 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return placed.where(F.col("matched") | later).select(F.nullif("doc", F.lit(_NO_ID)).alias("doc_id"), "row_key", "at")
 
 
-def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """The same rows and columns, without the lines that an earlier line matches.
+def clean_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """The same rows and columns, without the lines that an earlier line matches, and ``n_removed``, how many went.
 
-    A text whose lines all go is empty; texts without repeated lines stay as they are.
+    A text whose lines all go is empty; texts without repeated lines stay as they are. An input column
+    named ``n_removed`` is overwritten.
     """
     found = repeated_lines(docs, doc_id, text, similarity)
     gone = found.groupBy(F.col("row_key").alias(ROW_KEY)).agg(F.collect_set("at").alias("__gone"))
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains("__gone", at)), "\n")
     joined = docs.withColumn(ROW_KEY, row_key(docs)).join(gone, ROW_KEY, "left")
     cleaned = F.when(F.col("__gone").isNull(), F.col(text)).otherwise(kept)
-    return joined.withColumn(text, cleaned).select(*[f"`{c}`" for c in docs.columns])
+    kept_columns = [cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != "n_removed"]
+    return joined.select(*kept_columns, F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")).alias("n_removed"))
+
+
+def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """The same rows and columns, without the lines that an earlier line matches."""
+    gone = "__n_removed"
+    named = docs.withColumnRenamed("n_removed", gone)
+    return clean_lines(named, doc_id, text, similarity).drop("n_removed").withColumnRenamed(gone, "n_removed")
 

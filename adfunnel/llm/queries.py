@@ -72,9 +72,9 @@ def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which lines of which documents repeat an earlier line, or nearly do."""
-    found = line_dedup.repeated_lines(read_corpus(spark, tables_dir, "documents"))
-    return found.select("doc_id", F.col("at").alias("line"))
+    """Every document's text without the lines that repeat an earlier one, or nearly do, and how many went."""
+    found = line_dedup.clean_lines(read_corpus(spark, tables_dir, "documents"))
+    return found.select("doc_id", "text", "n_removed")
 
 
 def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:

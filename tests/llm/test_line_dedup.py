@@ -5,6 +5,7 @@ import random
 from made_up import changed, words
 from pyspark.sql import functions as F
 
+from adfunnel.llm import queries
 from adfunnel.llm.line_dedup import drop_repeated_lines, repeated_lines
 
 
@@ -60,6 +61,13 @@ def test_keeps_rows_columns_and_other_lines(spark):
     )
 
 
+def test_the_job_returns_cleaned_texts_and_counts(spark, tmp_path):
+    rows = [(1, "one two\nthree"), (2, "four\none two\nthree"), (3, None)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_lines(spark, str(tmp_path)).orderBy("doc_id")
+    assert [tuple(r) for r in found.collect()] == [(1, "one two\nthree", 0), (2, "four", 2), (3, None, 0)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert repeated_lines(docs).count() == drop_repeated_lines(docs).agg(F.count("*")).first()[0] == 0
