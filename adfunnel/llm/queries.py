@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm import (
+    centroids,
     decontamination,
     embedding_dedup,
+    fill_middle,
     fluency,
     html_extract,
     language_id,
@@ -81,3 +83,24 @@ def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the words of every document fit those around them, learnt from all documents."""
     docs = read_corpus(spark, tables_dir, "documents")
     return fluency.score(docs, fluency.train(docs))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle form and of the text rebuilt from it."""
+    made = fill_middle.fill_in_middle(read_corpus(spark, tables_dir, "documents"))
+    output, form = F.col("output"), F.col("form")
+    cut = made.withColumn("parts", fill_middle.parts(output, form))
+    return cut.select(
+        "doc_id",
+        "n",
+        "form",
+        F.char_length(F.get("parts", F.lit(0))).cast("bigint").alias("prefix_chars"),
+        F.char_length(F.get("parts", F.lit(1))).cast("bigint").alias("middle_chars"),
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(output, form), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 dimensions, and how tight the clusters are."""
+    return centroids.cluster_embeddings(read_corpus(spark, tables_dir, "embeddings"))
