@@ -18,8 +18,10 @@ from adfunnel.llm import (
     mixing,
     simhash,
     surrogates,
+    token_shards,
 )
 from adfunnel.llm.tables import read_corpus
+from adfunnel.session import scratch_path
 
 
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,3 +106,13 @@ def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cluster of every embedding of 64 dimensions, and how tight the clusters are."""
     return centroids.cluster_embeddings(read_corpus(spark, tables_dir, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens stand in the encoded corpus, and a checksum of them, read from its shards.
+
+    The tokenizer's file is looked up in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = scratch_path(spark, "token-shards")
+    token_shards.write_shards(read_corpus(spark, tables_dir, "documents"), path, "$TOKENIZER_DIR/byte_bpe_50k.json")
+    return token_shards.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
