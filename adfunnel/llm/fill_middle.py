@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 UNIT = "(?:[A-Za-z]++|[^A-Za-z])"
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
-#: Units are counted in runs of this many, so that a long text isn't spread into millions of small strings.
-_RUN = 4096
+#: Texts with more characters are counted in runs of units, so that they aren't spread into very many small strings.
+_LONG, _RUN = 1 << 20, 4096
 
 
 def count_units(text: Column) -> Column:
     runs = F.lit(rf"\G{UNIT}{{{_RUN}}}+")
     rest = F.regexp_replace(text, runs, F.lit(""))
-    return F.regexp_count(text, runs).cast("bigint") * _RUN + F.regexp_count(rest, F.lit(UNIT))
+    in_runs = F.regexp_count(text, runs).cast("bigint") * _RUN + F.regexp_count(rest, F.lit(UNIT))
+    return F.when(F.char_length(text) > _LONG, in_runs).otherwise(F.regexp_count(text, F.lit(UNIT)).cast("bigint"))
 
 
 def _draws(doc_id: Column, seed: str) -> list[Column]:
@@ -66,13 +67,15 @@ def fill_in_middle(
     return cut.select("doc_id", "n", "form", output.alias("output"))
 
 
-def parts(output: Column, form: Column) -> Column:
-    """Prefix, middle and suffix of an output as an array; null for plain texts."""
-    cut = F.split(output, "|".join((PREFIX, SUFFIX, MIDDLE)))
-    first, second, middle = F.get(cut, F.lit(1)), F.get(cut, F.lit(2)), F.get(cut, F.lit(3))
-    return F.when(form == "psm", F.array(first, middle, second)).when(form == "spm", F.array(second, middle, first))
+def split_outputs(made: DataFrame) -> DataFrame:
+    """``made`` with the columns ``prefix``, ``middle`` and ``suffix``, read from the outputs; null for plain texts."""
+    form = F.col("form")
+    prefix, suffix = F.when(form == "psm", 1).when(form == "spm", 2), F.when(form == "psm", 2).when(form == "spm", 1)
+    cut = made.withColumn("__cut", F.split("output", "|".join((PREFIX, SUFFIX, MIDDLE))))
+    parts = {"prefix": prefix, "middle": F.when(form != "plain", 3), "suffix": suffix}
+    return cut.select(*made.columns, *[F.get("__cut", at).alias(name) for name, at in parts.items()])
 
 
-def restored(output: Column, form: Column) -> Column:
-    """The text that an output was made of."""
-    return F.coalesce(F.array_join(parts(output, form), ""), output)
+def restored() -> Column:
+    """The text that an output of ``split_outputs`` was made of."""
+    return F.coalesce(F.concat("prefix", "middle", "suffix"), "output")

@@ -89,17 +89,15 @@ def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's fill-in-the-middle form and of the text rebuilt from it."""
-    made = fill_middle.fill_in_middle(read_corpus(spark, tables_dir, "documents"))
-    output, form = F.col("output"), F.col("form")
-    cut = made.withColumn("parts", fill_middle.parts(output, form))
-    return cut.select(
+    made = fill_middle.split_outputs(fill_middle.fill_in_middle(read_corpus(spark, tables_dir, "documents")))
+    return made.select(
         "doc_id",
         "n",
         "form",
-        F.char_length(F.get("parts", F.lit(0))).cast("bigint").alias("prefix_chars"),
-        F.char_length(F.get("parts", F.lit(1))).cast("bigint").alias("middle_chars"),
-        F.sha2(output, 256).alias("output_sha256"),
-        F.sha2(fill_middle.restored(output, form), 256).alias("restored_sha256"),
+        F.char_length("prefix").cast("bigint").alias("prefix_chars"),
+        F.char_length("middle").cast("bigint").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(), 256).alias("restored_sha256"),
     )
 
 

@@ -68,7 +68,7 @@ class Encoder:
     def _learn(self, words: list[str]) -> None:
         if len(self.known) > _KNOWN_WORDS:
             self.known = {}
-        new = list(set(words) - self.known.keys())
+        new = [word for word in set(words) if word not in self.known]
         if new:
             found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4").tobytes()

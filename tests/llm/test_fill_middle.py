@@ -8,7 +8,7 @@ import pytest
 from made_up import words
 
 from adfunnel.llm import queries
-from adfunnel.llm.fill_middle import fill_in_middle, restored
+from adfunnel.llm.fill_middle import fill_in_middle, restored, split_outputs
 
 
 def expected(doc_id: int | None, text: str | None) -> tuple:
@@ -33,7 +33,7 @@ def rows() -> list[tuple[int | None, str | None]]:
     return [
         *enumerate(odd * 4),
         *((100 + i, " ".join(words(rng, rng.randint(1, 40), rng.choice(["en", "fr"])))) for i in range(150)),
-        *((300 + i, t) for i, t in enumerate([long, "x" * 300_000, "." * 300_000, "ab " * 4096, "a." * 2048])),
+        *((300 + i, t) for i, t in enumerate([long, "x" * 300_000, "." * 300_000, "ab " * 4096, "a." * 2048, "ab " * 600_000])),
         (None, "no id"),
         (None, "no id"),
     ]
@@ -48,7 +48,7 @@ def test_equals_cutting_a_list_of_units(spark, rows):
 
 def test_texts_come_back_whole(spark, rows):
     made = fill_in_middle(spark.createDataFrame(rows, "doc_id bigint, text string"))
-    back = made.select("doc_id", restored(made["output"], made["form"])).collect()
+    back = split_outputs(made).select("doc_id", restored()).collect()
     assert sorted(map(tuple, back), key=str) == sorted(((i, t or "") for i, t in rows), key=str)
 
 
