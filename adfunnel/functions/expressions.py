@@ -23,14 +23,15 @@ def normalize_id(c: Column | str) -> Column:
     """Id as text with all of its digits.
 
     Text ids stay as they are, except that a ``digits.0`` spelling (what a
-    float round trip leaves behind) loses its ``.0``. Numeric ids go through
+    float round trip leaves behind) loses its ``.0``. Whole numeric ids go through
     ``bigint`` so that ``56531453.0`` becomes ``'56531453'`` rather than the
-    scientific ``'5.6531453E7'`` a plain cast gives.
+    scientific ``'5.6531453E7'`` a plain cast gives; others keep their fraction.
     """
     col = _col(c)
     fractional = F.typeof(col).rlike("^(float|double|decimal)")
-    text = F.regexp_replace(col.cast("string"), r"^(\d+)\.0$", "$1")
-    return F.when(fractional, col.try_cast("bigint").cast("string")).otherwise(text)
+    text = F.regexp_replace(col.cast("string"), r"^(\d+)\.0\z", "$1")
+    whole = col.try_cast("bigint")
+    return F.when(fractional & (whole == col.try_cast("double")), whole.cast("string")).otherwise(text)
 
 
 def normalize_numeric_id(c: Column | str) -> Column:

@@ -129,25 +129,25 @@ def unmatched_leads_by_reason(ads: DataFrame, leads_clean: DataFrame) -> DataFra
 
 
 def placeholder_clients(leads: DataFrame, min_share: float = 0.05) -> DataFrame:
-    """Client ids that own at least ``min_share`` of all (client, lead) pairs of the leads table.
+    """``(client_id, n_leads, lead_share)`` of client ids that have at least ``min_share`` of all leads.
 
-    Such an id is a CRM default rather than a person. At most
-    ``floor(1 / min_share)`` ids can qualify, so the result is small however
-    large the table; it carries ``client_id`` and ``n_leads``.
+    Such an id is a CRM default rather than a person. Leads are counted by distinct id; those without
+    a client count in the whole. A lead that was sent with different clients counts for each of them.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must lie in (0, 1]")
     per_client = (
-        leads.filter(F.col("client_id").isNotNull() & F.col("lead_id").isNotNull())
+        leads.filter(F.col("client_id").isNotNull())
         .groupBy("client_id")
         .agg(F.count_distinct("lead_id").alias("n_leads"))
     )
-    total = per_client.select(F.sum("n_leads").cast("double")).scalar()
-    return per_client.filter(F.col("n_leads").cast("double") >= F.lit(float(min_share)) * total)
+    total = leads.select(F.count_distinct("lead_id").cast("double")).scalar()
+    share = F.try_divide(F.col("n_leads").cast("double"), total)
+    return per_client.withColumn("lead_share", share).filter(F.col("lead_share") >= F.lit(float(min_share)))
 
 
 def _flag_placeholder(df: DataFrame, placeholders: DataFrame) -> DataFrame:
-    """Add ``is_placeholder``; the placeholder set has at most 1 / min_share rows."""
+    """Add ``is_placeholder``; the placeholder set has about 1 / min_share rows at most."""
     ph = F.broadcast(placeholders.select("client_id").withColumn("is_placeholder", F.lit(True)))
     return df.join(ph, "client_id", "left").withColumn(
         "is_placeholder", F.coalesce(F.col("is_placeholder"), F.lit(False))

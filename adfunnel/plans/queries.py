@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.operators import attribution as attr
-from adfunnel.operators import accounts, cleaning, dedup, diagnostics, matching, profiling, report
+from adfunnel.operators import accounts, cleaning, dedup, diagnostics, journeys, matching, profiling, report, restatement
 from adfunnel.schemas import (
     AD_KEY,
     ATTRIBUTION_COLUMNS,
+    CSV_SCHEMAS,
     DEFAULT_SOURCES,
     DEFAULT_WINDOW_DAYS,
     PAIR_COLUMNS,
@@ -26,6 +27,7 @@ from adfunnel.schemas import (
 )
 from adfunnel.session import checkpoint_root, read_table, read_tables
 from adfunnel.sources import archives
+from adfunnel.sources.csv_io import read_export
 from adfunnel.sources.tables import publish_table
 
 
@@ -253,6 +255,18 @@ def campaign_report(spark: SparkSession, d: str) -> DataFrame:
     return publish_table(_campaign_report(spark, d), output_path(spark, "campaign_report"))
 
 
+def csv_campaign_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The campaign report from ``ads.csv``, ``leads.csv`` and ``purchases.csv``, published as a table.
+
+    Leads and purchases without an id of their own take no part.
+    """
+    ads, leads, purchases = (
+        read_export(spark, os.path.join(folder, f"{name}.csv"), CSV_SCHEMAS[name]) for name in ("ads", "leads", "purchases")
+    )
+    found = report.campaign_report(ads, leads.dropna(subset=["lead_id"]), purchases.dropna(subset=["purchase_id"]))
+    return publish_table(found, output_path(spark, "csv_campaign_report"))
+
+
 def campaign_report_nearest_prior(spark: SparkSession, d: str) -> DataFrame:
     """The report under nearest-prior attribution, published as its own table."""
     return publish_table(
@@ -547,3 +561,23 @@ def sales_by_purchase_month(spark: SparkSession, d: str) -> DataFrame:
     ads, leads, purchases = _amp(spark, d)
     attributed = attr.attribute_purchases(_matched(ads, leads), purchases)
     return diagnostics.sales_by_purchase_month(attributed)
+
+
+def placeholder_clients(spark: SparkSession, d: str) -> DataFrame:
+    """Client ids that hold an implausible share of all leads."""
+    return diagnostics.placeholder_clients(read_table(spark, d, "leads"))
+
+
+def month_close_restatement(spark: SparkSession, d: str) -> DataFrame:
+    """Each campaign month's figures when its books closed and now."""
+    return restatement.month_close_restatement(*_amp(spark, d))
+
+
+def conversion_paths(spark: SparkSession, d: str) -> DataFrame:
+    """Which sequences of traffic sources lead to purchases."""
+    return journeys.conversion_paths(*read_tables(spark, d, "leads", "purchases"))
+
+
+def campaign_payback(spark: SparkSession, d: str) -> DataFrame:
+    """What the clients of each campaign month spend over time."""
+    return journeys.campaign_payback(*_amp(spark, d))

@@ -791,17 +791,17 @@ GROUP BY ALL
 """
 )
 
-# Placeholder clients: at least 5% of all (client, lead) pairs of the leads table.
+# Placeholder clients: at least 5% of all leads, those without a client included.
 PLACEHOLDER_MIN_SHARE = 0.05
 
 CLIENT_PLACEHOLDER_REPORT_SQL = with_pipeline(
     f"""
 , per_client AS (
   SELECT client_id, count(DISTINCT lead_id) AS n FROM leads
-  WHERE client_id IS NOT NULL AND lead_id IS NOT NULL GROUP BY client_id
+  WHERE client_id IS NOT NULL GROUP BY client_id
 ), placeholder AS (
   SELECT client_id FROM per_client
-  WHERE CAST(n AS DOUBLE) >= {PLACEHOLDER_MIN_SHARE} * (SELECT CAST(sum(n) AS DOUBLE) FROM per_client)
+  WHERE n / CAST((SELECT count(DISTINCT lead_id) FROM leads) AS DOUBLE) >= {PLACEHOLDER_MIN_SHARE}
 ), lead_parts AS (
   SELECT ad_year_month, d_utm_source, d_utm_medium, d_utm_campaign,
          count(DISTINCT lead_id) AS n_leads,
@@ -857,6 +857,138 @@ GROUP BY ALL
 
 
 # Query name -> reference SQL, for every job whose result SQL can state exactly.
+# --- what happened before, after and since ------------------------------------
+
+# The latest record of every lead and purchase.
+_NOW = """
+leads_now AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY loaded_at DESC) AS rn FROM leads) WHERE rn = 1
+), purchases_now AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY loaded_at DESC) AS rn FROM purchases) WHERE rn = 1
+)
+"""
+
+PLACEHOLDER_CLIENTS_SQL = f"""
+SELECT client_id, count(DISTINCT lead_id) AS n_leads,
+       count(DISTINCT lead_id) / CAST((SELECT count(DISTINCT lead_id) FROM leads) AS DOUBLE) AS lead_share
+FROM leads WHERE client_id IS NOT NULL GROUP BY client_id
+HAVING count(DISTINCT lead_id) / CAST((SELECT count(DISTINCT lead_id) FROM leads) AS DOUBLE) >= {PLACEHOLDER_MIN_SHARE}
+"""
+
+CONVERSION_PATHS_SQL = f"""
+WITH {_NOW}, visits AS (
+  SELECT p.purchase_id, p.client_id, p.m_purchase_amount, l.d_lead_utm_source AS source, l.lead_created_at, l.lead_id
+  FROM purchases_now p LEFT JOIN leads_now l
+    ON l.client_id = p.client_id AND l.d_lead_utm_source IS NOT NULL
+   AND CAST(p.purchase_created_at - l.lead_created_at AS INTEGER) BETWEEN 0 AND {WINDOW_DAYS}
+  WHERE p.m_purchase_amount IS DISTINCT FROM 0
+), ways AS (
+  SELECT purchase_id, client_id, m_purchase_amount,
+         coalesce(list(source ORDER BY lead_created_at, lead_id) FILTER (WHERE source IS NOT NULL), []) AS path
+  FROM visits GROUP BY purchase_id, client_id, m_purchase_amount
+)
+SELECT path, count(*) AS n_purchases, count(DISTINCT client_id) AS n_clients,
+       CAST(coalesce(sum(m_purchase_amount), 0) AS DECIMAL(28,2)) AS revenue
+FROM ways GROUP BY path
+"""
+
+CAMPAIGN_PAYBACK_SQL = f"""
+WITH {_NOW}, cost AS (
+  SELECT strftime(created_at, '%Y-%m') AS ad_year_month, d_utm_source, d_utm_medium, d_utm_campaign,
+         CAST(sum(m_cost) AS DECIMAL(28,2)) AS ad_cost
+  FROM ads WHERE created_at IS NOT NULL AND d_utm_source IS NOT NULL AND d_utm_medium IS NOT NULL AND d_utm_campaign IS NOT NULL
+  GROUP BY ALL HAVING sum(m_cost) <> 0
+), touches AS (
+  SELECT l.client_id, l.lead_created_at, strftime(a.created_at, '%Y-%m') AS ad_year_month, a.d_utm_source, a.d_utm_medium, a.d_utm_campaign,
+         row_number() OVER (PARTITION BY l.client_id ORDER BY l.lead_created_at, l.lead_id) AS rn
+  FROM leads_now l JOIN ads a
+    ON a.created_at = l.lead_created_at AND a.d_utm_source = l.d_lead_utm_source AND a.d_utm_medium = l.d_lead_utm_medium
+   AND a.d_utm_campaign = l.d_lead_utm_campaign AND a.d_utm_content = l.d_lead_utm_content
+  WHERE l.d_lead_utm_source IN {SOURCES} AND l.client_id IS NOT NULL
+), clients AS (SELECT * FROM touches WHERE rn = 1
+), bought AS (
+  SELECT c.*, p.m_purchase_amount,
+         CAST((year(p.purchase_created_at) - year(c.lead_created_at)) * 12 + month(p.purchase_created_at) - month(c.lead_created_at) AS INTEGER)
+           AS months_since
+  FROM clients c JOIN purchases_now p USING (client_id)
+  WHERE p.purchase_created_at >= c.lead_created_at AND p.m_purchase_amount IS DISTINCT FROM 0
+), cells AS (
+  SELECT {_KEY}, 0 AS months_since FROM cost UNION SELECT {_KEY}, months_since FROM bought
+)
+SELECT c.ad_year_month, c.d_utm_source, c.d_utm_medium, c.d_utm_campaign, c.months_since, s.ad_cost,
+  (SELECT count(*) FROM clients x WHERE x.ad_year_month = c.ad_year_month AND x.d_utm_source = c.d_utm_source
+     AND x.d_utm_medium = c.d_utm_medium AND x.d_utm_campaign = c.d_utm_campaign) AS n_clients,
+  count(DISTINCT b.client_id) FILTER (WHERE b.months_since = c.months_since) AS n_buyers,
+  count(b.client_id) FILTER (WHERE b.months_since = c.months_since) AS n_purchases,
+  CAST(coalesce(sum(b.m_purchase_amount) FILTER (WHERE b.months_since = c.months_since), 0) AS DECIMAL(28,2)) AS revenue,
+  CAST(coalesce(sum(b.m_purchase_amount), 0) AS DECIMAL(28,2)) AS cumulative_revenue
+FROM cells c JOIN cost s USING ({_KEY})
+LEFT JOIN bought b ON b.ad_year_month = c.ad_year_month AND b.d_utm_source = c.d_utm_source AND b.d_utm_medium = c.d_utm_medium
+  AND b.d_utm_campaign = c.d_utm_campaign AND b.months_since <= c.months_since
+GROUP BY c.ad_year_month, c.d_utm_source, c.d_utm_medium, c.d_utm_campaign, c.months_since, s.ad_cost
+"""
+
+CLOSE_DAYS = 10
+
+# A full state of all tables per closing date, and one for now, each reported on its own.
+MONTH_CLOSE_RESTATEMENT_SQL = f"""
+WITH closings AS (
+  SELECT DISTINCT strftime(created_at, '%Y-%m') AS closing,
+         date_trunc('month', created_at) + INTERVAL 1 MONTH + INTERVAL {CLOSE_DAYS} DAY AS closes_at
+  FROM ads WHERE created_at IS NOT NULL
+  UNION ALL SELECT 'now', TIMESTAMP '2999-01-01'
+), spend AS (
+  SELECT closing, strftime(created_at, '%Y-%m') AS ad_year_month, d_utm_source, d_utm_medium, d_utm_campaign, sum(m_cost) AS ad_cost
+  FROM closings JOIN ads ON loaded_at < closes_at
+  WHERE created_at IS NOT NULL AND d_utm_source IS NOT NULL AND d_utm_medium IS NOT NULL AND d_utm_campaign IS NOT NULL
+  GROUP BY ALL HAVING sum(m_cost) <> 0
+), lead_state AS (
+  SELECT * FROM (SELECT closing, leads.*, row_number() OVER (PARTITION BY closing, lead_id ORDER BY loaded_at DESC) AS rn
+                 FROM closings JOIN leads ON loaded_at < closes_at) WHERE rn = 1
+), purchase_state AS (
+  SELECT * FROM (SELECT closing, purchases.*, row_number() OVER (PARTITION BY closing, purchase_id ORDER BY loaded_at DESC) AS rn
+                 FROM closings JOIN purchases ON loaded_at < closes_at) WHERE rn = 1
+), ad_state AS (
+  SELECT DISTINCT closing, created_at, d_utm_source, d_utm_medium, d_utm_campaign, d_utm_content FROM closings JOIN ads ON loaded_at < closes_at
+), matched AS (
+  SELECT l.closing, l.client_id, l.lead_id, l.lead_created_at, strftime(a.created_at, '%Y-%m') AS ad_year_month,
+         a.d_utm_source, a.d_utm_medium, a.d_utm_campaign
+  FROM lead_state l JOIN ad_state a
+    ON a.closing = l.closing AND a.created_at = l.lead_created_at AND a.d_utm_source = l.d_lead_utm_source
+   AND a.d_utm_medium = l.d_lead_utm_medium AND a.d_utm_campaign = l.d_lead_utm_campaign AND a.d_utm_content = l.d_lead_utm_content
+  WHERE l.d_lead_utm_source IN {SOURCES} AND l.client_id IS NOT NULL
+), latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY closing, client_id ORDER BY lead_created_at DESC, lead_id) AS rn FROM matched)
+  WHERE rn = 1
+), sales AS (
+  SELECT * FROM (
+    SELECT l.closing, {", ".join("l." + c for c in _KEY.split(", "))}, p.purchase_id, p.m_purchase_amount,
+           row_number() OVER (PARTITION BY l.closing, l.client_id ORDER BY p.purchase_created_at, p.purchase_id) AS nth
+    FROM latest l JOIN purchase_state p ON p.closing = l.closing AND p.client_id = l.client_id
+    WHERE CAST(p.purchase_created_at - l.lead_created_at AS INTEGER) BETWEEN 0 AND {WINDOW_DAYS})
+  WHERE nth = 1 AND m_purchase_amount IS DISTINCT FROM 0
+), lead_counts AS (
+  SELECT closing, {_KEY}, count(DISTINCT lead_id) AS n_leads FROM matched GROUP BY ALL
+), sale_counts AS (
+  SELECT closing, {_KEY}, count(DISTINCT purchase_id) AS n_sales, sum(m_purchase_amount) AS revenue FROM sales GROUP BY ALL
+), reports AS (
+  SELECT closing, {_KEY}, ad_cost, coalesce(n_leads, 0) AS n_leads, coalesce(n_sales, 0) AS n_sales, coalesce(revenue, 0) AS revenue
+  FROM spend LEFT JOIN lead_counts USING (closing, {_KEY}) LEFT JOIN sale_counts USING (closing, {_KEY})
+  WHERE closing IN ('now', ad_year_month)
+)
+SELECT {_KEY},
+  CAST(coalesce(sum(ad_cost) FILTER (WHERE closing <> 'now'), 0) AS DECIMAL(28,2)) AS closed_ad_cost,
+  CAST(coalesce(sum(n_leads) FILTER (WHERE closing <> 'now'), 0) AS BIGINT) AS closed_n_leads,
+  CAST(coalesce(sum(n_sales) FILTER (WHERE closing <> 'now'), 0) AS BIGINT) AS closed_n_sales,
+  CAST(coalesce(sum(revenue) FILTER (WHERE closing <> 'now'), 0) AS DECIMAL(28,2)) AS closed_revenue,
+  CAST(coalesce(sum(ad_cost) FILTER (WHERE closing = 'now'), 0) AS DECIMAL(28,2)) AS final_ad_cost,
+  CAST(coalesce(sum(n_leads) FILTER (WHERE closing = 'now'), 0) AS BIGINT) AS final_n_leads,
+  CAST(coalesce(sum(n_sales) FILTER (WHERE closing = 'now'), 0) AS BIGINT) AS final_n_sales,
+  CAST(coalesce(sum(revenue) FILTER (WHERE closing = 'now'), 0) AS DECIMAL(28,2)) AS final_revenue
+FROM reports GROUP BY {_KEY}
+"""
+
+
 REFERENCE_SQL = {
     "empty_leads": EMPTY_LEADS_SQL,
     "drop_empty_leads": DROP_EMPTY_LEADS_SQL,
@@ -921,4 +1053,8 @@ REFERENCE_SQL = {
     "unmatched_leads_by_reason": UNMATCHED_LEADS_BY_REASON_SQL,
     "client_placeholder_report": CLIENT_PLACEHOLDER_REPORT_SQL,
     "sales_by_purchase_month": SALES_BY_PURCHASE_MONTH_SQL,
+    "placeholder_clients": PLACEHOLDER_CLIENTS_SQL,
+    "conversion_paths": CONVERSION_PATHS_SQL,
+    "campaign_payback": CAMPAIGN_PAYBACK_SQL,
+    "month_close_restatement": MONTH_CLOSE_RESTATEMENT_SQL,
 }

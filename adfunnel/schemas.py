@@ -55,6 +55,13 @@ ARCHIVES_SCHEMA = T.StructType(
     ]
 )
 
+# What the CSV files of an account hold: no load times, and no keywords of ads.
+CSV_SCHEMAS = {
+    "ads": T.StructType([f for f in ADS_SCHEMA if f.name not in ("d_utm_term", "loaded_at")]),
+    "leads": T.StructType([f for f in LEADS_SCHEMA if f.name != "loaded_at"]),
+    "purchases": T.StructType([f for f in PURCHASES_SCHEMA if f.name != "loaded_at"]),
+}
+
 TABLE_SCHEMAS = {
     "ads": ADS_SCHEMA,
     "leads": LEADS_SCHEMA,

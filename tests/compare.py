@@ -44,6 +44,8 @@ def _norm(v, places: int = 6):
         return v
     if isinstance(v, int):
         return float(v)
+    if isinstance(v, list):
+        return tuple(v)
     try:
         if pd.isna(v):
             return None
