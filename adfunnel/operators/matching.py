@@ -126,12 +126,32 @@ def matched_leads_from(
     return matched_leads(ads, clean_leads(leads, sources))
 
 
-def lead_purchase_pairs(matched_rows: DataFrame, purchases: DataFrame) -> DataFrame:
+#: A client's pairs are spread over cells of this many lead rows and purchase rows each.
+ROWS_PER_CELL = 4096
+
+
+def _in_cells(rows: DataFrame, cells: DataFrame, own: str, other: str) -> DataFrame:
+    """``rows`` with the cell they belong to: a row has one place on its own side and all on the other."""
+    placed = rows.join(cells, "client_id", "left")
+    at = F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1)))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(other, F.lit(1)) - 1))
+    return placed.select(*rows.columns, at.alias(own), every.alias(other))
+
+
+def lead_purchase_pairs(
+    matched_rows: DataFrame, purchases: DataFrame, rows_per_cell: int = ROWS_PER_CELL
+) -> DataFrame:
     """Every matched row paired with every purchase row of the same (non-null) client.
 
     ``matched_rows`` is the output of :func:`match_leads_to_ads`. The day gap is
     the purchase day minus the lead day, negative when the purchase came first.
+    Further columns of ``purchases`` named ``min_gap`` are kept behind it.
+
+    A client with very many rows would give one task all of its pairs. Their
+    rows are dealt into a grid of cells instead, as many as its row counts
+    ask for, and every cell is joined on its own; most clients have one cell.
     """
+    extra = [c for c in purchases.columns if c == "min_gap"]
     m = matched_rows.select(
         "lead_id",
         "lead_created_at",
@@ -143,12 +163,20 @@ def lead_purchase_pairs(matched_rows: DataFrame, purchases: DataFrame) -> DataFr
         "d_utm_content",
     ).filter(F.col("client_id").isNotNull())
     p = purchases.select(
-        "client_id", "purchase_id", "purchase_created_at", "m_purchase_amount"
+        "client_id", "purchase_id", "purchase_created_at", "m_purchase_amount", *extra
     ).filter(F.col("client_id").isNotNull())
-    pairs = m.join(p, "client_id", "inner")
+    sizes = [
+        rows.groupBy("client_id").agg(F.ceil(F.count("*") / rows_per_cell).alias(side))
+        for side, rows in (("lead_cell", m), ("purchase_cell", p))
+    ]
+    cells = sizes[0].join(sizes[1], "client_id").filter("lead_cell > 1 OR purchase_cell > 1")
+    pairs = _in_cells(m, cells, "lead_cell", "purchase_cell").join(
+        _in_cells(p, cells, "purchase_cell", "lead_cell"), ["client_id", "lead_cell", "purchase_cell"]
+    )
     return pairs.select(
         *PAIR_COLUMNS[:-1],
         day_gap("purchase_created_at", "lead_created_at").alias("day_gap"),
+        *extra,
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.expressions import year_month
@@ -109,10 +109,52 @@ def long_values(columns: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     return _union_all(parts)
 
 
+#: ``percentile_approx`` misses a rank by this part of all rows at most.
+_RANK_ERROR = 1 / 10_000
+_QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
+
+def exact_quartiles(values: DataFrame) -> DataFrame:
+    """``(table_name, column_name, q25, q50, q75)`` of :func:`long_values` rows.
+
+    Quartiles interpolate linearly between order statistics at ``(n-1)p``. A
+    sketch first narrows each quartile down to a band of values that must hold
+    it. Rows below a band are only counted, where they lie; the few different
+    values inside it are ranked. So no task ever holds the values of a column.
+    """
+    key = ["table_name", "column_name"]
+    ends = [p + side * 3 * _RANK_ERROR for p in _QUARTILES.values() for side in (-1, 1)]
+    sketch = values.groupBy(*key).agg(
+        F.count("value").alias("n"), F.percentile_approx("value", ends, int(1 / _RANK_ERROR)).alias("ends")
+    )
+    bands = F.array(
+        *[
+            F.struct(F.lit(name).alias("quartile"), F.lit(p).alias("p"), F.col("ends")[2 * at].alias("low"), F.col("ends")[2 * at + 1].alias("high"))
+            for at, (name, p) in enumerate(_QUARTILES.items())
+        ]
+    )
+    # three rows per column
+    bands = sketch.select(*key, "n", F.explode(bands).alias("band")).select(*key, "n", "band.*")
+    # in a short column the band's ends could be the wanted ranks' neighbours
+    short = F.col("n") * _RANK_ERROR < 1
+    near = values.join(F.broadcast(bands), key).where(short | (F.col("value") <= F.col("high")))
+    group = [*key, "quartile", "p", "n"]
+    counted = near.groupBy(*group, F.when(short | (F.col("value") >= F.col("low")), F.col("value")).alias("value")).agg(
+        F.count("*").alias("rows")
+    )
+    rank = F.sum("rows").over(Window.partitionBy(*group).orderBy(F.col("value").asc_nulls_first()))
+    place = (F.col("n") - 1) * F.col("p")
+    lower, upper = (F.min(F.when(F.col("rank") > side(place), F.col("value"))) for side in (F.floor, F.ceil))
+    part = F.any_value(place - F.floor(place))
+    found = counted.withColumn("rank", rank).groupBy(*group).agg(
+        F.when(lower == upper, lower).otherwise(lower * (1 - part) + upper * part).alias("found")
+    )
+    return found.groupBy(*key).agg(*[F.max(F.when(F.col("quartile") == q, F.col("found"))).alias(q) for q in _QUARTILES])
+
+
 def describe_columns(columns: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per column.
 
-    Quartiles interpolate linearly between order statistics at ``(n-1)p``.
     The deviation is left out (null) for dates and for fewer than two values.
     """
     v = long_values(columns)
@@ -121,36 +163,26 @@ def describe_columns(columns: Sequence[tuple[str, DataFrame, str]]) -> DataFrame
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("q"),
         F.max("value").alias("max"),
         F.max("is_date").alias("is_date"),
     )
-    return g.select(
+    return g.join(exact_quartiles(v), ["table_name", "column_name"]).select(
         "table_name",
         "column_name",
         "n",
         "mean",
         F.when(~F.col("is_date") & (F.col("n") >= 2), F.col("std")).alias("std"),
         "min",
-        F.col("q")[0].alias("q25"),
-        F.col("q")[1].alias("q50"),
-        F.col("q")[2].alias("q75"),
+        "q25",
+        "q50",
+        "q75",
         "max",
     )
 
 
 def box_fences(values: DataFrame) -> DataFrame:
     """Exact quartiles and the 1.5 x IQR fences per (table_name, column_name)."""
-    q = values.groupBy("table_name", "column_name").agg(
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("q")
-    )
-    q = q.select(
-        "table_name",
-        "column_name",
-        F.col("q")[0].alias("q25"),
-        F.col("q")[1].alias("q50"),
-        F.col("q")[2].alias("q75"),
-    ).withColumn("iqr", F.col("q75") - F.col("q25"))
+    q = exact_quartiles(values).withColumn("iqr", F.col("q75") - F.col("q25"))
     return q.withColumn("lo_fence", F.col("q25") - 1.5 * F.col("iqr")).withColumn(
         "hi_fence", F.col("q75") + 1.5 * F.col("iqr")
     )

@@ -127,10 +127,10 @@ def min_gap_by_purchase(spark: SparkSession, d: str) -> DataFrame:
 
 
 def pairs_with_min_gap(spark: SparkSession, d: str) -> DataFrame:
+    """The gap joins the purchases before they are paired, so the pairs aren't shuffled again."""
     ads, leads, purchases = _amp(spark, d)
-    pairs = matching.lead_purchase_pairs(_matched_rows(ads, leads), purchases)
-    mg = attr.min_gap_by_purchase(_matched(ads, leads), purchases)
-    return pairs.join(mg, "purchase_id", "inner").select(*PAIR_COLUMNS, "min_gap")
+    known = purchases.join(attr.min_gap_by_purchase(_matched(ads, leads), purchases), "purchase_id")
+    return matching.lead_purchase_pairs(_matched_rows(ads, leads), known).select(*PAIR_COLUMNS, "min_gap")
 
 
 def lookback_join_min_gap(spark: SparkSession, d: str) -> DataFrame:
