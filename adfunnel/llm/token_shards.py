@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,7 +25,7 @@ from adfunnel.llm.wavelet import WaveletMatrix
 #: A shard is full from this many tokens on; a document is never divided.
 SHARD_TOKENS = 1 << 24
 #: Different words whose ids a Python worker remembers, characters it splits into words and tokens it returns at once.
-_KNOWN_WORDS, _SPAN, _BATCH = 1 << 20, 1 << 20, 1 << 20
+_KNOWN_WORDS, _SPAN, _BATCH = 1 << 20, 1 << 18, 1 << 20
 # White space with the word behind it. Byte-level tokenizers always end a token before white space and
 # between a letter or digit and punctuation other than an apostrophe.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
@@ -51,24 +51,35 @@ class Encoder:
         )
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
         if not self.by_word:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        encoded, at = [], 0
-        while at < len(text):
-            found = _BREAK.search(text, at + _SPAN)
-            end = found.start() if found else len(text)
-            words = _WORD.findall(text, at, end)
-            self._learn(words)
-            encoded += map(self.known.__getitem__, words)
-            at = end
-        return b"".join(encoded)
-
-    def _learn(self, words: list[str]) -> None:
+            for text in texts:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return
+        short, size = [], 0
+        for text in texts:
+            if len(text) > _SPAN:
+                yield from self._encode(short)
+                short, size = [], 0
+                yield b"".join(part for span in _spans(text) for part in self._encode([span]))
+                continue
+            short.append(text)
+            size += len(text)
+            if size > _SPAN:
+                yield from self._encode(short)
+                short, size = [], 0
+        yield from self._encode(short)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        words = [_WORD.findall(text) for text in texts]
+        self._learn(set().union(*words))
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+
+    def _learn(self, words: set[str]) -> None:
         if len(self.known) > _KNOWN_WORDS:
             self.known = {}
-        new = [word for word in set(words) if word not in self.known]
+        new = [word for word in words if word not in self.known]
         if new:
             found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4").tobytes()
@@ -76,6 +87,16 @@ class Encoder:
             self.known.update((word, ids[start:end]) for word, start, end in zip(new, [0, *ends], ends))
 
 
+def _spans(text: str) -> Iterator[str]:
+    """A long text in parts that are encoded on their own."""
+    at = 0
+    while at < len(text):
+        found = _BREAK.search(text, at + _SPAN)
+        end = found.start() if found else len(text)
+        yield text[at:end]
+        at = end
+
+
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> Encoder:
     return Encoder(os.path.expandvars(path))
@@ -117,9 +138,9 @@ def write_shards(
             return pa.RecordBatch.from_arrays(columns, ["part", "start", "n_tokens", "doc_ids", "lengths", "planes"])
 
         for batch in batches:
-            for one_id, one_text in zip(batch.column(0), batch.column(1)):
+            for one_id, one_text in zip(batch.column(0), encoder.encode(t.as_py() for t in batch.column(1))):
                 ids.append(one_id.as_py())
-                texts.append(encoder.encode(one_text.as_py()) + end)
+                texts.append(one_text + end)
                 size += len(texts[-1]) // 4
                 if size >= shard_tokens:
                     yield shard(batch.column(0).type)

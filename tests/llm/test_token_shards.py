@@ -47,9 +47,10 @@ def test_words_give_the_ids_of_the_whole_text(tokenizer):
     rng = random.Random(9)
     encoder = token_shards.Encoder(os.path.expandvars(PATH))
     signs = ["a", "Z", "é", "9", "²", "_", "'", "s", "ll", ".", "#", "(", " ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", "́", "😀", "中", "​"]
-    for _ in range(4000):
-        text = "".join(rng.choices(signs, k=rng.randint(0, 14)))
-        assert encoder.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 14))) for _ in range(4000)]
+    texts[50] = "".join(rng.choices(signs, k=900_000))
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text[:20])
 
 
 def test_shards_hold_every_document(spark, tmp_path, rows, tokenizer):
@@ -73,7 +74,7 @@ def test_other_tokenizers_encode_whole_texts(tokenizer):
     path = os.path.expandvars("$TOKENIZER_DIR/word_bpe_49k.json")
     text = "Some Words,  in mixed CASE"
     ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert token_shards.Encoder(path).encode(text) == np.array(ids, "<u4").tobytes()
+    assert list(token_shards.Encoder(path).encode([text])) == [np.array(ids, "<u4").tobytes()]
 
 
 def test_empty_table(spark, tmp_path):
