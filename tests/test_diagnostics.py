@@ -70,15 +70,15 @@ def test_unmatched_reasons(spark):
 
 def test_placeholder_clients_bounded_and_exact(spark):
     rows = [_lead(f"P{i}", D(2023, 1, 1), "cpc", "1", "1", "0") for i in range(6)]
-    rows += [_lead(f"A{i}", D(2023, 1, 1), "cpc", "1", "1", f"a{i}") for i in range(14)]
+    rows += [_lead(f"A{i}", D(2023, 1, 1), "cpc", "1", "1", f"a{i}") for i in range(13)]
     rows += [_lead("P0", D(2023, 1, 1), "cpc", "1", "1", "0")]  # a copy is one lead
-    rows += [_lead("N1", D(2023, 1, 1), "cpc", "1", "1", None)]  # no client: not counted
+    rows += [_lead("N1", D(2023, 1, 1), "cpc", "1", "1", None)]  # no client, but a lead
     leads = spark.createDataFrame(rows, LEADS_SCHEMA)
-    # 6 of 20 pairs is 30%: "0" qualifies at 0.3, nobody at 0.31; a 5% cut lets each
+    # 6 of 20 leads is 30%: "0" qualifies at 0.3, nobody at 0.31; a 5% cut lets each
     # single-lead client in as well.
     assert [r.client_id for r in placeholder_clients(leads, 0.3).collect()] == ["0"]
     assert placeholder_clients(leads, 0.31).count() == 0
-    assert placeholder_clients(leads, 0.05).count() == 15
+    assert placeholder_clients(leads, 0.05).count() == 14
 
 
 def test_placeholder_report_splits_the_report(spark, sf0001):
