@@ -8,13 +8,13 @@ differ in features that mean nothing elsewhere.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +42,6 @@ FAMILIES = {
     "sinitic": "yue zh",
 }
 _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
-_LETTER = re.compile(r"[^\W\d_]")
 #: Characters below 128 that are no letters count as a space.
 _PLAIN = np.array([c if chr(c).isalpha() else 32 for c in range(128)], np.uint32)
 
@@ -68,7 +67,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and how sure the closest decision on the way to it was, from 0 to 1."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         margins = self.weights[:, :-1] @ features(text) + self.weights[:, -1]
         names = sorted(set(self.families))
@@ -152,13 +151,20 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
 
 
 def drop_unidentified(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """The documents whose text is in some language, all columns as they are.
+    """The documents whose text is in some language; those that don't name it get the predicted one.
 
-    If no row names its language, none can be learnt; then every text with a letter stays.
+    All other columns stay as they are, and so do repeated rows. If no row names its language, none can be
+    learnt; then every text with a letter stays, without a language.
     """
     model = train(docs, text, lang)
     if not model.languages:
         return docs.where(docs[text].rlike(r"\p{L}"))
-    found = identify(docs, model, text, row_key(docs))
-    rejected = found.where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("__rejected")).distinct()
-    return docs.join(rejected, row_key(docs) == rejected["__rejected"], "left_anti")
+
+    def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(lang)
+            found = pa.array([model.predict(t.as_py())[0] for t in batch.column(text)], pa.string())
+            named = pc.coalesce(batch.column(at), found.cast(batch.column(at).type))
+            yield batch.set_column(at, batch.schema.field(at), named).filter(pc.not_equal(found, UNKNOWN))
+
+    return docs.mapInArrow(identified, docs.schema)

@@ -41,7 +41,13 @@ def test_odd_texts_and_rejected_documents(spark):
     assert sum(r["lang_pred"] == "und" and r["score"] == 0 for r in found) == 4
     kept = language_id.drop_unidentified(docs)
     assert kept.columns == docs.columns
-    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(good + long, key=repr)
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(good + [(i, t, "en", *rest) for i, t, _, *rest in long], key=repr)
+
+
+def test_numbers_and_signs_are_no_letters(spark):
+    model = language_id.train(spark.createDataFrame(rows_of(5, 40), SCHEMA))
+    assert [model.predict(t)[0] for t in ("½", "x² ①".replace("x", ""), "Ⅷ", "१२", "😀 _")] == ["und"] * 5
+    assert model.predict("½ a")[0] != "und"
 
 
 def test_without_labels_every_text_with_a_letter_stays(spark):
