@@ -8,13 +8,26 @@ look-back window and the coded ``min_gap`` attribution rule.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.operators import attribution as attr
-from adfunnel.operators import accounts, cleaning, dedup, diagnostics, journeys, matching, profiling, report, restatement
+from adfunnel.operators import (
+    accounts,
+    cleaning,
+    dedup,
+    diagnostics,
+    journeys,
+    lead_outcomes,
+    matching,
+    profiling,
+    report,
+    restatement,
+    tag_repair,
+)
 from adfunnel.schemas import (
     AD_KEY,
     ATTRIBUTION_COLUMNS,
@@ -581,3 +594,19 @@ def conversion_paths(spark: SparkSession, d: str) -> DataFrame:
 def campaign_payback(spark: SparkSession, d: str) -> DataFrame:
     """What the clients of each campaign month spend over time."""
     return journeys.campaign_payback(*_amp(spark, d))
+
+
+def lead_tag_repair(spark: SparkSession, d: str) -> DataFrame:
+    """Leads whose tags could be restored from the ads; the whole repaired table is published."""
+    repaired = tag_repair.repair_lead_tags(*read_tables(spark, d, "ads", "leads"))
+    return tag_repair.changed_leads(publish_table(repaired, output_path(spark, "repaired_leads")))
+
+
+def search_phrase_sales(spark: SparkSession, d: str) -> DataFrame:
+    """Which words and short phrases in search terms bring leads that buy."""
+    return lead_outcomes.search_phrase_sales(*read_tables(spark, d, "leads", "purchases"))
+
+
+def lead_purchase_scores(spark: SparkSession, d: str) -> DataFrame:
+    """The chance to buy of every lead from April 2024 on."""
+    return lead_outcomes.lead_purchase_scores(*read_tables(spark, d, "leads", "purchases"), score_from=dt.date(2024, 4, 1))

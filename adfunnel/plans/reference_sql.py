@@ -989,6 +989,65 @@ FROM reports GROUP BY {_KEY}
 """
 
 
+_SPACE = r"[\s\x0B\p{Z}\x{85}\x{1C}-\x{1F}]+"
+
+
+def _folded(tag: str) -> str:
+    return f"lower(regexp_replace({tag}, '^{_SPACE}|{_SPACE}$', '', 'g'))"
+
+
+def _known(tag: str) -> str:
+    return f"CASE WHEN NOT regexp_matches({tag}, '\\{{[A-Za-z0-9_]+\\}}') THEN nullif({_folded(tag)}, '') END"
+
+
+LEAD_TAG_REPAIR_SQL = f"""
+WITH {_NOW}, known AS (
+  SELECT *, {_known("d_lead_utm_source")} AS s, {_known("d_lead_utm_medium")} AS m,
+         {_known("d_lead_utm_campaign")} AS c, {_known("d_lead_utm_content")} AS t
+  FROM leads_now
+), fits AS (
+  SELECT DISTINCT l.lead_id, a.d_utm_source, a.d_utm_medium, a.d_utm_campaign, a.d_utm_content
+  FROM known l JOIN ads a
+    ON a.created_at = l.lead_created_at AND (c IS NOT NULL OR t IS NOT NULL)
+   AND coalesce(s = {_folded("a.d_utm_source")}, s IS NULL) AND coalesce(m = {_folded("a.d_utm_medium")}, m IS NULL)
+   AND coalesce(c = {_folded("a.d_utm_campaign")}, c IS NULL) AND coalesce(t = {_folded("a.d_utm_content")}, t IS NULL)
+  WHERE a.d_utm_source IS NOT NULL AND a.d_utm_medium IS NOT NULL AND a.d_utm_campaign IS NOT NULL AND a.d_utm_content IS NOT NULL
+), single AS (
+  SELECT * FROM fits QUALIFY count(*) OVER (PARTITION BY lead_id) = 1
+), counted AS (
+  SELECT lead_id, l.lead_created_at, l.client_id, d_utm_source, d_utm_medium, d_utm_campaign, d_utm_content,
+         CAST(d_lead_utm_source IS DISTINCT FROM d_utm_source AS INTEGER) + CAST(d_lead_utm_medium IS DISTINCT FROM d_utm_medium AS INTEGER)
+         + CAST(d_lead_utm_campaign IS DISTINCT FROM d_utm_campaign AS INTEGER)
+         + CAST(d_lead_utm_content IS DISTINCT FROM d_utm_content AS INTEGER) AS n_changed
+  FROM single JOIN leads_now l USING (lead_id)
+)
+SELECT * FROM counted WHERE n_changed > 0
+"""
+
+SEARCH_PHRASE_SALES_SQL = f"""
+WITH {_NOW}, placeholders AS ({PLACEHOLDER_CLIENTS_SQL}), terms AS (
+  SELECT lead_id, client_id, lead_created_at,
+         list_filter(regexp_split_to_array(lower(d_lead_utm_term), '{_SPACE}'), lambda x: x <> '') AS words
+  FROM leads_now WHERE d_lead_utm_term IS NOT NULL
+), places AS (
+  SELECT *, unnest(range(1, len(words) + 1)) AS place FROM terms
+), phrases AS (
+  SELECT DISTINCT lead_id, client_id, lead_created_at, array_to_string(words[place:place + n - 1], ' ') AS phrase
+  FROM places, (VALUES (1), (2), (3)) lengths(n) WHERE place + n - 1 <= len(words)
+), bought AS (
+  SELECT f.phrase, f.lead_id, p.purchase_id, p.m_purchase_amount
+  FROM phrases f JOIN purchases_now p
+    ON p.client_id = f.client_id AND CAST(p.purchase_created_at - f.lead_created_at AS INTEGER) BETWEEN 0 AND {WINDOW_DAYS}
+  WHERE p.m_purchase_amount IS DISTINCT FROM 0 AND f.client_id NOT IN (SELECT client_id FROM placeholders)
+), sales AS (
+  SELECT phrase, count(*) AS n_purchases, sum(m_purchase_amount) AS revenue
+  FROM (SELECT DISTINCT phrase, purchase_id, m_purchase_amount FROM bought) GROUP BY phrase
+), buyers AS (SELECT phrase, count(DISTINCT lead_id) AS n_buying_leads FROM bought GROUP BY phrase)
+SELECT phrase, count(*) AS n_leads, coalesce(any_value(n_buying_leads), 0) AS n_buying_leads,
+       coalesce(any_value(n_purchases), 0) AS n_purchases, CAST(coalesce(any_value(revenue), 0) AS DECIMAL(28,2)) AS revenue
+FROM phrases LEFT JOIN sales USING (phrase) LEFT JOIN buyers USING (phrase) GROUP BY phrase
+"""
+
 REFERENCE_SQL = {
     "empty_leads": EMPTY_LEADS_SQL,
     "drop_empty_leads": DROP_EMPTY_LEADS_SQL,
@@ -1057,4 +1116,6 @@ REFERENCE_SQL = {
     "conversion_paths": CONVERSION_PATHS_SQL,
     "campaign_payback": CAMPAIGN_PAYBACK_SQL,
     "month_close_restatement": MONTH_CLOSE_RESTATEMENT_SQL,
+    "lead_tag_repair": LEAD_TAG_REPAIR_SQL,
+    "search_phrase_sales": SEARCH_PHRASE_SALES_SQL,
 }
