@@ -25,14 +25,13 @@ aggregate is a partial (map-side) aggregate and every join is an equi-join;
 adaptive execution splits skewed join partitions and broadcasts small sides
 once their measured size allows it.
 
-All functions accept a list of windows so that a sweep over many windows is
-one job: rows carry a ``window_days`` column.
+A longer window only ever changes a lead's first purchase to an earlier one, so
+``attribution_spans`` states for which windows each sale counts, and a sweep over
+many windows needs no copy of a sale per window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,11 +45,10 @@ MODES = (MIN_GAP, NEAREST_PRIOR)
 _AD_TAGS = ["ad_year_month", "d_utm_source", "d_utm_medium", "d_utm_campaign", "d_utm_content"]
 
 
-def _windows(window_days: int | Sequence[int]) -> list[int]:
-    ws = [int(window_days)] if isinstance(window_days, int) else [int(w) for w in window_days]
-    if not ws or min(ws) < 0:
-        raise ValueError("window_days must be one or more non-negative integers")
-    return sorted(set(ws))
+def _checked(window_days: int) -> int:
+    if window_days < 0:
+        raise ValueError("window_days must not be negative")
+    return int(window_days)
 
 
 def _attributable_purchases(purchases: DataFrame) -> DataFrame:
@@ -60,12 +58,6 @@ def _attributable_purchases(purchases: DataFrame) -> DataFrame:
     ).filter(F.col("client_id").isNotNull() & F.col("purchase_id").isNotNull())
 
 
-def _explode_windows(df: DataFrame, gap: str, windows: list[int]) -> DataFrame:
-    """One copy of each row per window that admits its gap (``gap <= window``)."""
-    arr = F.array(*[F.lit(w) for w in windows])
-    return df.withColumn("window_days", F.explode(F.filter(arr, lambda w: w >= F.col(gap))))
-
-
 def _purchase_order() -> Column:
     """Struct ordering a client's purchases: day, id, then amount (nulls first)."""
     return F.struct(
@@ -130,33 +122,9 @@ def _min_gap_candidates(latest: DataFrame, purchases: DataFrame) -> DataFrame:
     return pg.filter((F.col("day_gap") == F.col("min_gap")) & (F.col("day_gap") >= 0))
 
 
-def _min_per_window(value: Column, gap: str, windows: list[int]) -> list[Column]:
-    """Aggregations ``min(value where gap <= w)`` for every window ``w``, one per column."""
-    return [F.min(F.when(F.col(gap) <= w, value)).alias(f"__w{w}") for w in windows]
-
-
-def _unpivot_windows(df: DataFrame, keys: list[str], windows: list[int], name: str) -> DataFrame:
-    """Rows ``(*keys, window_days, name)`` from the per-window columns, nulls dropped."""
-    cells = F.explode(
-        F.array(*[F.struct(F.lit(w).alias("window_days"), F.col(f"__w{w}").alias(name)) for w in windows])
-    ).alias("c")
-    return (
-        df.select(*keys, cells)
-        .select(*keys, "c.window_days", f"c.{name}")
-        .filter(F.col(name).isNotNull())
-    )
-
-
-def _first_candidate_per_client(cand: DataFrame, windows: list[int]) -> DataFrame:
-    """Per client and window: the earliest admissible purchase.
-
-    One aggregation per client carries a conditional minimum per window, so
-    a sweep over many windows neither multiplies rows nor adds a shuffle.
-    """
-    per_client = cand.groupBy("client_id").agg(
-        *_min_per_window(_purchase_order(), "day_gap", windows)
-    )
-    return _unpivot_windows(per_client, ["client_id"], windows, "p")
+def _first_candidate_per_client(cand: DataFrame, window_days: int) -> DataFrame:
+    """``(client_id, p)``: every client's earliest purchase within the window."""
+    return cand.filter(F.col("day_gap") <= window_days).groupBy("client_id").agg(F.min(_purchase_order()).alias("p"))
 
 
 def lookback_join_min_gap(
@@ -196,7 +164,7 @@ def first_purchase_per_lead_min_gap(
     takes the client's first one.
     """
     latest = latest_lead_per_client(matched).select("client_id", "latest_lead_at")
-    best = _first_candidate_per_client(_min_gap_candidates(latest, purchases), [window_days])
+    best = _first_candidate_per_client(_min_gap_candidates(latest, purchases), window_days)
     on_latest = matched.join(
         latest,
         (matched["client_id"] == latest["client_id"])
@@ -222,17 +190,16 @@ def first_purchase_per_lead_min_gap(
 def one_lead_per_purchase_min_gap(
     matched: DataFrame,
     purchases: DataFrame,
-    window_days: int | Sequence[int] = DEFAULT_WINDOW_DAYS,
+    window_days: int = DEFAULT_WINDOW_DAYS,
 ) -> DataFrame:
     """Coded rule after both de-duplications, before the zero-amount filter.
 
-    One row per client with an admissible purchase (and window): the client's
+    One row per client with an admissible purchase: the client's
     first admissible purchase and its lowest lead id on the latest lead day.
     """
-    windows = _windows(window_days)
     latest = latest_lead_per_client(matched)
     best = _first_candidate_per_client(
-        _min_gap_candidates(latest.select("client_id", "latest_lead_at"), purchases), windows
+        _min_gap_candidates(latest.select("client_id", "latest_lead_at"), purchases), _checked(window_days)
     )
     out = latest.join(best, "client_id")
     return out.select(
@@ -244,7 +211,6 @@ def one_lead_per_purchase_min_gap(
         "p.m_purchase_amount",
         *_AD_TAGS,
         day_gap("p.purchase_created_at", "latest_lead_at").alias("day_gap"),
-        "window_days",
     )
 
 
@@ -295,17 +261,17 @@ def nearest_prior_lead_per_purchase_day(matched: DataFrame, purchases: DataFrame
     )
 
 
-def nearest_prior_pairs(
-    matched: DataFrame, purchases: DataFrame, windows: Sequence[int]
+def lookback_join_nearest_prior(
+    matched: DataFrame, purchases: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS
 ) -> DataFrame:
-    """Nearest-prior pair of every purchase id, once per window that admits it."""
-    windows = _windows(windows)
+    """One row per purchase id with a matched lead 0..window days before it:
+    the nearest such lead, lowest lead id on a tie."""
     nearest = nearest_prior_lead_per_purchase_day(matched, purchases)
     p = _attributable_purchases(purchases).join(
         nearest, ["client_id", "purchase_created_at"], "inner"
     )
     p = p.withColumn("day_gap", day_gap("purchase_created_at", "prior.lead_created_at")).filter(
-        F.col("day_gap") <= max(windows)
+        F.col("day_gap") <= _checked(window_days)
     )
     # A purchase id normally has one row (or identical re-sent copies); the
     # minimum over a struct keeps the rule exact even when copies differ.
@@ -322,27 +288,11 @@ def nearest_prior_pairs(
             )
         ).alias("b")
     )
-    out = best.select("purchase_id", "b.*").select(*PAIR_COLUMNS)
-    return _explode_windows(out, "day_gap", windows)
-
-
-def lookback_join_nearest_prior(
-    matched: DataFrame, purchases: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS
-) -> DataFrame:
-    """One row per purchase id with a matched lead 0..window days before it:
-    the nearest such lead, lowest lead id on a tie."""
-    return nearest_prior_pairs(matched, purchases, [window_days]).drop("window_days")
+    return best.select("purchase_id", "b.*").select(*PAIR_COLUMNS)
 
 
-def first_purchase_per_lead_nearest_prior(
-    matched: DataFrame,
-    purchases: DataFrame,
-    window_days: int | Sequence[int] = DEFAULT_WINDOW_DAYS,
-) -> DataFrame:
-    """Nearest-prior pairs, keeping each (client, lead)'s earliest purchase."""
-    windows = _windows(window_days)
-    pairs = nearest_prior_pairs(matched, purchases, [max(windows)]).drop("window_days")
-    order = F.struct(
+def _first_purchase_order() -> Column:
+    return F.struct(
         "purchase_created_at",
         "purchase_id",
         "m_purchase_amount",
@@ -350,21 +300,15 @@ def first_purchase_per_lead_nearest_prior(
         *_AD_TAGS,
         "day_gap",
     )
-    per_lead = pairs.groupBy("client_id", "lead_id").agg(
-        *_min_per_window(order, "day_gap", windows)
-    )
-    best = _unpivot_windows(per_lead, ["client_id", "lead_id"], windows, "b")
-    return best.select(
-        "b.purchase_id",
-        "client_id",
-        "lead_id",
-        "b.purchase_created_at",
-        "b.lead_created_at",
-        "b.m_purchase_amount",
-        *[f"b.{c}" for c in _AD_TAGS],
-        "b.day_gap",
-        "window_days",
-    )
+
+
+def first_purchase_per_lead_nearest_prior(
+    matched: DataFrame, purchases: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS
+) -> DataFrame:
+    """Nearest-prior pairs, keeping each (client, lead)'s earliest purchase."""
+    pairs = lookback_join_nearest_prior(matched, purchases, window_days)
+    best = pairs.groupBy("client_id", "lead_id").agg(F.min(_first_purchase_order()).alias("b"))
+    return best.select("client_id", "lead_id", "b.*")
 
 
 # ---------------------------------------------------------------------------
@@ -375,24 +319,39 @@ def first_purchase_per_lead_nearest_prior(
 def attribute_purchases(
     matched: DataFrame,
     purchases: DataFrame,
-    window_days: int | Sequence[int] = DEFAULT_WINDOW_DAYS,
+    window_days: int = DEFAULT_WINDOW_DAYS,
     mode: str = MIN_GAP,
 ) -> DataFrame:
     """One-to-one lead-to-purchase attribution, zero amounts removed last.
 
-    ``matched`` is ``matching.matched_leads`` output. With one window the
-    result has :data:`ATTRIBUTION_COLUMNS`; with several it also carries
-    ``window_days``. A zero first purchase uses up its lead: zeros are only
-    dropped after de-duplication.
+    ``matched`` is ``matching.matched_leads`` output. A zero first purchase
+    uses up its lead: zeros are only dropped after de-duplication.
     """
-    windows = _windows(window_days)
     if mode == MIN_GAP:
-        rows = one_lead_per_purchase_min_gap(matched, purchases, windows)
+        rows = one_lead_per_purchase_min_gap(matched, purchases, window_days)
     elif mode == NEAREST_PRIOR:
-        rows = first_purchase_per_lead_nearest_prior(matched, purchases, windows)
+        rows = first_purchase_per_lead_nearest_prior(matched, purchases, window_days)
     else:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    rows = rows.filter(is_nonzero("m_purchase_amount"))
-    if isinstance(window_days, int):
-        return rows.select(*ATTRIBUTION_COLUMNS)
-    return rows.select(*ATTRIBUTION_COLUMNS, "window_days")
+    return rows.filter(is_nonzero("m_purchase_amount")).select(*ATTRIBUTION_COLUMNS)
+
+
+def attribution_spans(matched: DataFrame, purchases: DataFrame, longest: int, mode: str = MIN_GAP) -> DataFrame:
+    """Every sale that some window of 0 to ``longest`` days attributes, with the windows that do.
+
+    A row of :func:`attribute_purchases` counts for windows from ``from_days`` to just below ``until_days``,
+    which is ``longest + 1`` if no longer window replaces it.
+    """
+    if mode == MIN_GAP:
+        # gaps count from the client's latest lead, so the first purchase has the smallest
+        rows = attribute_purchases(matched, purchases, longest, mode)
+        return rows.withColumn("from_days", F.col("day_gap")).withColumn("until_days", F.lit(longest + 1))
+    # a lead that was sent with two days can have an earlier purchase at a larger gap
+    pairs = lookback_join_nearest_prior(matched, purchases, longest)
+    by_gap = pairs.groupBy("client_id", "lead_id", F.col("day_gap").alias("from_days")).agg(F.min(_first_purchase_order()).alias("b"))
+    per_lead = Window.partitionBy("client_id", "lead_id").orderBy("from_days")
+    shorter = F.min("b").over(per_lead.rowsBetween(Window.unboundedPreceding, -1))
+    changes = by_gap.withColumn("shorter", shorter).filter(F.col("shorter").isNull() | (F.col("b") < F.col("shorter")))
+    until = F.coalesce(F.lead("from_days").over(per_lead), F.lit(longest + 1))
+    spans = changes.select("client_id", "lead_id", "b.*", "from_days", until.alias("until_days"))
+    return spans.filter(is_nonzero("m_purchase_amount")).select(*ATTRIBUTION_COLUMNS, "from_days", "until_days")

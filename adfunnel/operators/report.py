@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.expressions import (
@@ -94,8 +94,7 @@ def approx_leads_by_campaign(matched: DataFrame, lg_config_k: int = 14) -> DataF
 def sales_by_key(attributed: DataFrame, key: Sequence[str] = REPORT_KEY) -> DataFrame:
     """Distinct attributed purchases and their revenue (nulls as 0) per key."""
     a = attributed if "created_at" not in key else attributed.withColumn("created_at", F.col("lead_created_at"))
-    extra = ["window_days"] if "window_days" in a.columns else []
-    return a.groupBy(*key, *extra).agg(
+    return a.groupBy(*key).agg(
         F.count_distinct("purchase_id").alias("n_sales"),
         _money_sum("m_purchase_amount").alias("revenue"),
     )
@@ -304,31 +303,28 @@ def window_days_sweep(
 ) -> DataFrame:
     """Total reported sales and revenue for every look-back window, both rules, in one job.
 
-    Attribution runs once per rule with all windows at once (rows carry
-    ``window_days``); only sales of keys that the report keeps (non-null key,
-    non-zero cost) count, as in the report's totals.
+    Each sale adds to the totals at the shortest window that attributes it and leaves them where a longer one
+    replaces it; a window's totals are the sum of these changes up to it. Only sales of keys that the report
+    keeps (non-null key, non-zero cost) count, as in the report's totals.
     """
     matched = matched_leads(ads, clean_leads(leads, sources))
     kept_keys = spend_by_key(ads, REPORT_KEY).filter(is_nonzero("ad_cost")).select(*REPORT_KEY)
-    parts = []
+    # a purchase that two clients share is one sale of its key
+    copies = Window.partitionBy(*REPORT_KEY, "purchase_id").orderBy("from_days")
+    amount = F.coalesce("m_purchase_amount", F.lit(0)).cast(MONEY)
+    changes = []
     for mode in attr.MODES:
-        a = attr.attribute_purchases(matched, purchases, list(windows), mode)
-        a = a.join(kept_keys, REPORT_KEY, "left_semi")
-        per_key = sales_by_key(a, REPORT_KEY)
-        totals = per_key.groupBy("window_days").agg(
-            F.sum("n_sales").cast("bigint").alias("n_sales"),
-            F.sum("revenue").cast(MONEY).alias("revenue"),
-        )
-        parts.append(totals.withColumn("mode", F.lit(mode)))
-    spark = ads.sparkSession
-    all_rows = spark.createDataFrame(
-        [(m, int(w)) for m in attr.MODES for w in sorted(set(windows))], "mode string, window_days int"
-    )
-    totals = parts[0].unionByName(parts[1])
-    out = all_rows.join(totals, ["mode", "window_days"], "left")
-    return out.select(
-        "mode",
-        "window_days",
-        F.coalesce("n_sales", F.lit(0)).cast("bigint").alias("n_sales"),
-        F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"),
+        spans = attr.attribution_spans(matched, purchases, max(windows), mode).withColumn("mode", F.lit(mode))
+        sales = spans.join(kept_keys, REPORT_KEY, "left_semi").withColumn("sale", (F.row_number().over(copies) == 1).cast("int"))
+        starts = F.struct(F.col("from_days").alias("day"), F.col("sale").alias("n"), amount.alias("amount"))
+        ends = F.struct(F.col("until_days").alias("day"), (-F.col("sale")).alias("n"), (-amount).alias("amount"))
+        changed = sales.select("mode", F.inline(F.array(starts, ends)))
+        changes.append(changed.groupBy("mode", "day").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount")))
+    every = F.explode(F.lit(sorted(set(windows)))).alias("window_days")
+    all_rows = ads.sparkSession.createDataFrame([(m,) for m in attr.MODES], "mode string").select("mode", every)
+    reached = (all_rows["mode"] == F.col("c.mode")) & (F.col("c.day") <= F.col("window_days"))
+    return (
+        all_rows.join(changes[0].unionByName(changes[1]).alias("c"), reached, "left")
+        .groupBy(all_rows["mode"], "window_days")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_sales"), F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("revenue"))
     )
