@@ -79,6 +79,11 @@ def incomplete_leads_from_source(
     return leads.filter((F.col("d_lead_utm_source") == F.lit(source)) & any_null(columns))
 
 
+def is_clean_lead(sources: Sequence[str] = DEFAULT_SOURCES, required: Sequence[str] = (*LEAD_TAGS, "client_id")) -> Column:
+    """Whether a lead has an allowed source and every required column."""
+    return F.col("d_lead_utm_source").isin(list(sources)) & _all(F.col(c).isNotNull() for c in required)
+
+
 def clean_leads(
     leads: DataFrame,
     sources: Sequence[str] = DEFAULT_SOURCES,
@@ -89,10 +94,7 @@ def clean_leads(
     One filter; equal to :func:`leads_from_allowed_sources`, then
     :func:`leads_with_all_tags`, then :func:`leads_with_client`.
     """
-    cond = F.col("d_lead_utm_source").isin(list(sources)) & _all(
-        F.col(c).isNotNull() for c in required
-    )
-    return leads.filter(cond)
+    return leads.filter(is_clean_lead(sources, required))
 
 
 def nonzero_purchases(purchases: DataFrame, amount_col: str = "m_purchase_amount") -> DataFrame:

@@ -180,24 +180,6 @@ def lead_purchase_pairs(
     )
 
 
-def count_pairs(matched_rows: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Number of lead-purchase pairs, as one row ``n_rows``, without building them.
-
-    Per client the pairs number (matched rows) x (purchase rows); both counts
-    are partial aggregates, so a client with a huge share of rows costs no
-    more than any other.
-    """
-    m = matched_rows.filter(F.col("client_id").isNotNull()).groupBy("client_id").agg(
-        F.count("*").alias("n_m")
-    )
-    p = purchases.filter(F.col("client_id").isNotNull()).groupBy("client_id").agg(
-        F.count("*").alias("n_p")
-    )
-    return m.join(p, "client_id").agg(
-        F.coalesce(F.sum(F.col("n_m") * F.col("n_p")), F.lit(0)).cast("bigint").alias("n_rows")
-    )
-
-
 def lead_after_purchase_pairs(pairs: DataFrame) -> DataFrame:
     """Pairs whose lead is dated after the purchase (negative day gap)."""
     return pairs.filter(F.col("lead_created_at") > F.col("purchase_created_at"))

@@ -26,6 +26,7 @@ from adfunnel.operators import (
     profiling,
     report,
     restatement,
+    stages,
     tag_repair,
 )
 from adfunnel.schemas import (
@@ -457,35 +458,8 @@ def approx_amount_quartiles(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, d: str) -> DataFrame:
-    """Row counts after each step of the report job, as one union of counts."""
-    ads, leads, purchases = _amp(spark, d)
-    clean = cleaning.clean_leads(leads)
-    matched_rows = matching.match_leads_to_ads(ads, clean)
-    matched = matching.matched_leads(ads, clean)
-    stages = {
-        "ads": ads,
-        "leads": leads,
-        "purchases": purchases,
-        "clean": clean,
-        "matched": matched_rows,
-        "pairs": matching.count_pairs(matched_rows, purchases),
-        "in_window": attr.lookback_join_min_gap(matched_rows, matched, purchases),
-        "one_per_lead": attr.first_purchase_per_lead_min_gap(matched, purchases),
-        "one_per_purchase": attr.one_lead_per_purchase_min_gap(matched, purchases),
-        "attributed": attr.attribute_purchases(matched, purchases),
-        "spend_groups": report.spend_by_campaign(ads),
-        "report": report.campaign_report(ads, leads, purchases),
-    }
-    parts = [
-        (df if name == "pairs" else df.agg(F.count("*").alias("n_rows"))).select(
-            F.lit(name).alias("stage"), F.col("n_rows").cast("bigint")
-        )
-        for name, df in stages.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Row counts after each step of the report job."""
+    return stages.stage_row_counts(*_amp(spark, d))
 
 
 # --- uploaded archives -------------------------------------------------------

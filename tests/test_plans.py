@@ -52,3 +52,9 @@ def test_diagnostic_plans_stay_in_the_jvm(spark, sf0001, name):
     plan = _plan(getattr(queries, name)(spark, sf0001))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow"):
         assert bad not in plan, bad
+
+
+def test_stage_counts_read_each_table_twice_at_most(spark, sf0001):
+    scans = _scans(queries.stage_row_counts(spark, sf0001))
+    for table in ("ads", "leads", "purchases"):
+        assert 1 <= sum(f"/{table}.parquet" in scan for scan in scans) <= 2, scans
