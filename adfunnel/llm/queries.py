@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,9 +70,9 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with surrogates for personal data, and how many there are.
 
-    The key is the session's ``spark.adfunnel.surrogate.key``; without it every application has its own.
+    The key is the session's ``spark.adfunnel.surrogate.key``; without it every call draws a secret of its own.
     """
-    key = spark.conf.get("spark.adfunnel.surrogate.key", None) or spark.sparkContext.applicationId
+    key = spark.conf.get("spark.adfunnel.surrogate.key", None) or secrets.token_hex(32)
     found = surrogates.replace_personal_data(read_corpus(spark, tables_dir, "documents"), key)
     return found.select("doc_id", "text", "n_replaced")
 
