@@ -50,12 +50,16 @@ ID_COLUMNS = frozenset(
 )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of headed UTF-8 CSV files (one per task).
+#: A file whose fields may hold line breaks is read by one task, so files are kept this short.
+ROWS_PER_FILE = 250_000
+
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write ``df`` as a folder of headed UTF-8 CSV files of at most ``rows_per_file`` rows.
 
     The folder must not exist yet: nothing is overwritten.
     """
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.plans import queries
 from adfunnel.schemas import CSV_SCHEMAS
-from adfunnel.sources.csv_io import read_export, write_csv
+from adfunnel.sources.csv_io import read_csv, read_export, write_csv
 
 LEADS = (
     "﻿lead_id,lead_created_at,d_lead_utm_source,d_lead_utm_medium,d_lead_utm_campaign,d_lead_utm_content,d_lead_utm_term,client_id,extra\r\n"
@@ -70,3 +70,10 @@ def test_missing_columns_and_wrong_values_are_errors(spark, folder, tmp_path):
 def test_report_from_three_files(spark, folder):
     (row,) = queries.csv_campaign_report(spark, folder).collect()
     assert tuple(row) == ("2022-01", "yandex", "cpc", "101", 10, Decimal("100.50"), 1, 1, Decimal("250.00"), 100.5, 2.49)
+
+
+def test_one_task_writes_several_short_files(spark, tmp_path):
+    rows = spark.range(10).select(F.concat(F.lit("line\nbreak "), "id").alias("text")).coalesce(1)
+    write_csv(rows, f"{tmp_path}/short.csv", rows_per_file=4)
+    assert len(list((tmp_path / "short.csv").glob("*.csv"))) == 3
+    assert sorted(read_csv(spark, f"{tmp_path}/short.csv", rows.schema).collect()) == sorted(rows.collect())
