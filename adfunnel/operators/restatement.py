@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions.expressions import day_gap, is_nonzero, year_month
 from adfunnel.operators.cleaning import clean_leads
-from adfunnel.operators.dedup import latest_record
 from adfunnel.operators.report import MONEY, campaign_report
 from adfunnel.schemas import AD_KEY, DEFAULT_SOURCES, DEFAULT_WINDOW_DAYS, LEAD_MATCH_KEY, REPORT_KEY
 
@@ -33,9 +32,15 @@ def _first_closing(loaded_at: Column, close_days: int) -> Column:
 
 
 def record_versions(records: DataFrame, key: str) -> DataFrame:
-    """``records`` with ``replaced_at``, when a newer version of the same id loaded; null for the latest."""
+    """``records`` with ``replaced_at``, when a newer version of the same id loaded, and ``latest``, whether none did."""
     versions = Window.partitionBy(key).orderBy("loaded_at", *[F.col(c).desc_nulls_last() for c in records.columns if c != "loaded_at"])
-    return records.withColumn("replaced_at", F.lead("loaded_at").over(versions))
+    newer = {"replaced_at": F.lead("loaded_at").over(versions), "latest": F.lead(F.lit(True)).over(versions).isNull()}
+    return records.withColumns(newer)
+
+
+def _latest(records: DataFrame, key: str) -> DataFrame:
+    """The latest version of every record, from the same shuffle as all its versions."""
+    return record_versions(records, key).where("latest").drop("replaced_at", "latest")
 
 
 def _at_closings(rows: DataFrame, seen_at: Column, first: Column | None, last: Column, close_days: int) -> DataFrame:
@@ -108,7 +113,7 @@ def month_close_restatement(
     n_leads = own.groupBy(*REPORT_KEY).agg(F.count_distinct("lead_id").alias("n_leads"))
     sales = closed_sales(seen, purchases, window_days, close_days)
     closed = closed_spend(ads, close_days).where(is_nonzero("ad_cost")).join(n_leads, REPORT_KEY, "left").join(sales, REPORT_KEY, "left")
-    final = campaign_report(ads, latest_record(leads, "lead_id"), latest_record(purchases, "purchase_id"), sources, window_days)
+    final = campaign_report(ads, _latest(leads, "lead_id"), _latest(purchases, "purchase_id"), sources, window_days)
     named = [
         side.select(*REPORT_KEY, *[F.col(c).alias(f"{name}_{c}") for c in _FIGURES])
         for name, side in (("closed", closed), ("final", final))

@@ -6,8 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 from adfunnel.operators.diagnostics import placeholder_clients
+from adfunnel.operators.dedup import latest_record
 from adfunnel.operators.journeys import campaign_payback, conversion_paths
-from adfunnel.operators.restatement import month_close_restatement
+from adfunnel.operators.restatement import month_close_restatement, record_versions
 from adfunnel.schemas import ADS_SCHEMA, LEADS_SCHEMA, PURCHASES_SCHEMA
 
 
@@ -154,3 +155,10 @@ def test_placeholders_are_measured_against_all_leads(spark):
 def test_empty_tables(spark):
     a, l, p = ads(spark, *SPEND).limit(0), leads(spark).limit(0), purchases(spark).limit(0)
     assert month_close_restatement(a, l, p).count() == campaign_payback(a, l, p).count() == conversion_paths(l, p).count() == 0
+
+
+def test_the_latest_of_all_versions_is_the_latest_record(spark):
+    rows = [("a", 1, "x"), ("a", 2, "y"), ("a", 2, None), ("b", 3, "z"), ("b", 3, "z"), ("c", None, "u"), ("c", None, "v"), (None, 4, "w"), (None, 5, "w")]
+    records = spark.createDataFrame(rows, "id string, loaded_at int, value string")
+    latest = record_versions(records, "id").where("latest").select(records.columns)
+    assert sorted(latest.collect(), key=str) == sorted(latest_record(records, "id").collect(), key=str)
