@@ -6,14 +6,15 @@ a word among the few rarest ones of each (the prefix), have similar lengths, and
 behind the shared one (the position); the parities of their words' hashes bound how many words they
 can differ in. What passes is compared word by word.
 
-A line goes if an earlier one matches it, so one match is enough. Lines with a common word in their
-prefix are first compared with the earliest line that has it, which clears large groups of near copies
-in linear work; only lines without such a match are compared with all earlier lines.
+A line goes if an earlier one matches it, so one match is enough. Near copies share most of their
+rarer words, so every line is first compared with the earliest ones that agree with it in a few of those,
+picked by their hashes. That clears large groups of near copies in linear work; only lines without such a match are
+compared with all earlier lines, in one join of the prefixes with themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.llm.tables import ROW_KEY, row_key
@@ -22,8 +23,6 @@ from adfunnel.session import scratch_path
 SIMILARITY = 0.8
 #: Words are counted in this many cells, so the counts fit in a task however many words there are.
 CELLS = 1 << 19
-#: Binary logarithm of the count from which a word is common.
-COMMON = 6
 _BLANK = " \t\x0b\x0c\r"
 _NO_ID = (1 << 63) - 1
 
@@ -62,11 +61,11 @@ def _order(doc_id: Column) -> Column:
 
 
 def distinct_lines(lines: DataFrame, ranks: DataFrame, similarity: float) -> DataFrame:
-    """Every text of a line once: ``(key, doc, at, size, rare, sketch, prefix)``.
+    """Every text of a line once: ``(key, doc, at, size, sketch, groups, prefix)``.
 
-    ``doc`` and ``at`` say where it stands first. ``size`` counts its distinct words, ``prefix`` has the
-    hashes of the rarest, in order, and ``rare`` counts those of them that aren't common. ``sketch``
-    has the parities of all words' hashes.
+    ``doc`` and ``at`` say where it stands first. ``size`` counts its distinct words and ``prefix`` has the
+    hashes of the rarest, in order. ``sketch`` has the parities of all words' hashes, and ``groups``
+    names the groups of likely near copies that the line belongs to.
     """
     low = F.lit(0xFFFFFFFF)
     hashed = lines.select("doc", "at", F.xxhash64("line").alias("key"), F.transform(_words("line"), lambda w: F.xxhash64(w)).alias("hashes"))
@@ -80,29 +79,43 @@ def distinct_lines(lines: DataFrame, ranks: DataFrame, similarity: float) -> Dat
     described = (
         hashed.withColumn("ranks", ranks.scalar())
         .select("key", "doc", "at", F.sort_array(ranked).alias("words"))
-        .select("key", "doc", "at", size.alias("size"), parity.alias("sketch"), F.slice("words", F.lit(1), _prefix_size(size, similarity)).alias("rarest"))
-        .select(
-            "*",
-            F.size(F.filter("rarest", lambda w: w < COMMON << 32)).alias("rare"),
-            F.transform("rarest", lambda w: (w.bitwiseAND(low) - (1 << 31)).cast("int")).alias("prefix"),
-        )
+        .select("key", "doc", "at", size.alias("size"), parity.alias("sketch"), F.slice("words", F.lit(1), F.ceil(size / 2).cast("int")).alias("rarer"))
+        .withColumn("rarer", F.transform("rarer", lambda w: (w.bitwiseAND(low) - (1 << 31)).cast("int")))
+        .withColumn("ordered", F.array_sort("rarer"))
+        .withColumn("groups", _groups(F.col("ordered")))
+        .withColumn("prefix", F.slice("rarer", F.lit(1), _prefix_size(F.col("size"), similarity)))
     )
-    first = described.groupBy("key").agg(F.min(F.struct("doc", "at", "size", "rare", "sketch", "prefix")).alias("first"))
+    first = described.groupBy("key").agg(F.min(F.struct("doc", "at", "size", "sketch", "groups", "prefix")).alias("first"))
     return first.select("key", "first.*")
 
 
+def _groups(hashes: Column) -> Column:
+    """Hashes of the two words at either end of the sorted ``hashes`` and on either side of zero."""
+    n, below = F.size(hashes), F.size(F.filter(hashes, lambda h: h < 0))
+    starts = [F.lit(1), F.greatest(below - 1, F.lit(1)), below + 1, F.greatest(n - 1, F.lit(1))]
+    return F.array_distinct(F.array(*[F.hash(F.slice(hashes, start, F.lit(2))) for start in starts]))
+
+
 def _prefix_size(size: Column, similarity: float) -> Column:
     return (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")
 
 
-def _places(sets: DataFrame, *more: str) -> DataFrame:
-    """A row per line and word of its prefix."""
-    return sets.select(F.posexplode("prefix").alias("place", "word"), "doc", "at", "size", "sketch", *more)
+def with_earliest(sets: DataFrame) -> DataFrame:
+    """``(doc, at, other_doc, other_at)`` of lines and the earliest line of each of their groups."""
+    so_far = Window.partitionBy("group").orderBy("doc", "at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grouped = sets.select(F.explode("groups").alias("group"), "doc", "at")
+    met = grouped.select("doc", "at", F.first("doc").over(so_far).alias("other_doc"), F.first("at").over(so_far).alias("other_at"))
+    return met.where(F.struct("other_doc", "other_at") < F.struct("doc", "at"))
 
 
-def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
-    """``(doc, at, other_doc, other_at)`` of lines and earlier ones that share a word of the prefix and may match."""
-    x, y = F.col("b.size"), F.col("a.size")
+def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
+    """``(doc, at, other_doc, other_at)`` of lines and earlier ones that share a word of the prefix and may match.
+
+    Lines with a negative size are only looked at as earlier ones. Both sides of the join have the same
+    columns and filters, so the words are shuffled once.
+    """
+    places = sets.select(F.posexplode("prefix").alias("place", "word"), "doc", "at", "size", "sketch")
+    x, y = F.col("b.size"), F.abs("a.size")
     overlap = F.ceil((x + y) * (similarity / (1 + similarity)) - 1e-9)
     may_match = (
         ((F.col("a.doc") < F.col("b.doc")) | ((F.col("a.doc") == F.col("b.doc")) & (F.col("a.at") < F.col("b.at"))))
@@ -111,26 +124,27 @@ def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> Data
         & (F.least(x - F.col("b.place"), y - F.col("a.place")) >= overlap)
         & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= x + y - 2 * overlap)
     )
-    met = later.alias("b").join(earlier.alias("a"), (F.col("b.word") == F.col("a.word")) & may_match)
+    met = places.alias("b").join(places.alias("a"), (F.col("b.word") == F.col("a.word")) & may_match)
     return met.select(F.col("b.doc").alias("doc"), F.col("b.at").alias("at"), F.col("a.doc").alias("other_doc"), F.col("a.at").alias("other_at"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, similarity: float) -> DataFrame:
     """``(key)`` of the lines that are alike word by word.
 
-    Only lines in the cells of those that are needed are shuffled for it.
+    Only lines in the cells of those that are needed are shuffled for it, once for both ends of the pairs.
     """
     pairs = pairs.distinct().checkpoint()
     ends = F.explode(F.array(F.xxhash64("doc", "at"), F.xxhash64("other_doc", "other_at"))).alias("end")
     marked = _by_cell(pairs.select(ends).groupBy(_cell(F.col("end")).alias("cell")).agg(F.count("*").alias("n")))
     lines = _lines(docs, doc_id, text).where(F.get(marked.scalar(), _cell(F.xxhash64("doc", "at"))) > 0)
-    own = lines.select("doc", "at", "line")
-    others = lines.select(F.col("doc").alias("other_doc"), F.col("at").alias("other_at"), F.col("line").alias("other"))
-    words, other_words = _words("line"), _words("other")
+    lines = lines.select("doc", "at", "line")
+    words, other_words = _words(F.col("own.line")), _words(F.col("other.line"))
     shared = F.size(F.array_intersect(words, other_words))
     alike = shared >= similarity * F.size(F.array_union(words, other_words)) - 1e-9
-    both = pairs.join(others, ["other_doc", "other_at"]).join(own, ["doc", "at"])
-    return both.where(alike).select(F.xxhash64("line").alias("key")).distinct()
+    is_other = (F.col("pair.other_doc") == F.col("other.doc")) & (F.col("pair.other_at") == F.col("other.at"))
+    is_own = (F.col("pair.doc") == F.col("own.doc")) & (F.col("pair.at") == F.col("own.at"))
+    both = pairs.alias("pair").join(lines.alias("other"), is_other).join(lines.alias("own"), is_own)
+    return both.where(alike).select(F.xxhash64("own.line").alias("key")).distinct()
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -145,16 +159,12 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     path = scratch_path(spark, "lines")
     distinct_lines(lines, rarity(docs, text), similarity).write.parquet(path)
     sets = spark.read.parquet(path)
-    common = _places(sets, "rare").where("place >= rare").drop("rare")
-    order = ["doc", "at", "size", "sketch", "place"]
-    earliest = common.groupBy("word").agg(F.min(F.struct(*order)).alias("first")).select("word", "first.*")
-    cleared = _verified(_candidates(common, earliest, similarity), docs, doc_id, text, similarity).checkpoint()
+    cleared = _verified(with_earliest(sets), docs, doc_id, text, similarity).checkpoint()
     # lines with a match are only needed as earlier ones
     in_cell = F.get(_by_cell(cleared.groupBy(_cell(F.col("key")).alias("cell")).agg(F.count("*").alias("n"))).scalar(), _cell(F.col("key"))) > 0
-    maybe = sets.where(in_cell)
-    left = _places(sets.where(~in_cell).unionByName(maybe.join(cleared, "key", "left_anti")))
-    done = _places(maybe.join(cleared, "key", "left_semi"))
-    pairs = _candidates(left, left, similarity).unionByName(_candidates(left, done, similarity))
+    maybe = sets.where(in_cell).join(cleared.withColumn("done", F.lit(True)), "key", "left")
+    maybe = maybe.withColumn("size", F.when(F.col("done"), -F.col("size")).otherwise(F.col("size"))).drop("done")
+    pairs = _candidates(sets.where(~in_cell).unionByName(maybe), similarity)
     matched = cleared.unionByName(_verified(pairs, docs, doc_id, text, similarity)).withColumn("matched", F.lit(True))
     known = sets.select("key", F.col("doc").alias("first_doc"), F.col("at").alias("first_at")).join(matched, "key", "left")
     placed = lines.select("doc", "row_key", "at", F.xxhash64("line").alias("key")).join(known, "key")

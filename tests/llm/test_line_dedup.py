@@ -6,7 +6,7 @@ from made_up import changed, words
 from pyspark.sql import functions as F
 
 from adfunnel.llm import queries
-from adfunnel.llm.line_dedup import drop_repeated_lines, repeated_lines
+from adfunnel.llm.line_dedup import SIMILARITY, distinct_lines, drop_repeated_lines, rarity, repeated_lines, with_earliest
 
 
 def brute_force(rows: list[tuple[int | None, str | None]]) -> set[tuple[int | None, int]]:
@@ -44,6 +44,18 @@ def test_group_of_near_copies_larger_than_common(spark):
     assert found == brute_force(rows)
 
 
+def test_first_comparisons_grow_with_the_lines_and_find_most_near_copies(spark):
+    rng = random.Random(6)
+    base = words(rng, 40)
+    texts = [set(changed(rng, base, 2)) for _ in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(sorted(t))) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    lines = docs.select(F.col("doc_id").alias("doc"), F.lit(0).alias("at"), F.col("text").alias("line"))
+    pairs = with_earliest(distinct_lines(lines, rarity(docs, "text"), SIMILARITY)).distinct().collect()
+    assert len(pairs) <= 4 * len(texts)
+    alike = {p["doc"] for p in pairs if len(texts[p["doc"]] & texts[p["other_doc"]]) >= 0.8 * len(texts[p["doc"]] | texts[p["other_doc"]])}
+    assert len(alike) > 0.9 * len(texts)
+
+
 def test_words_are_split_at_any_white_space(spark):
     cells = [f"cell{i}" for i in range(20)]
     rows = [(1, "\t".join(cells)), (2, "\t".join([*cells[:-1], "new"])), (3, "  ".join(["new", *cells[1:]])), (4, "one\ttwo")]
