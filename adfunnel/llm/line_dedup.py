@@ -61,10 +61,10 @@ def _order(doc_id: Column) -> Column:
 
 
 def distinct_lines(lines: DataFrame, ranks: DataFrame, similarity: float) -> DataFrame:
-    """Every text of a line once: ``(key, doc, at, size, sketch, groups, prefix)``.
+    """Every text of a line once: ``(key, doc, at, size, sketch, sketch_2, groups, prefix)``.
 
     ``doc`` and ``at`` say where it stands first. ``size`` counts its distinct words and ``prefix`` has the
-    hashes of the rarest, in order. ``sketch`` has the parities of all words' hashes, and ``groups``
+    hashes of the rarest, in order. ``sketch`` and ``sketch_2`` have 128 parities of all words' hashes; ``groups``
     names the groups of likely near copies that the line belongs to.
     """
     low = F.lit(0xFFFFFFFF)
@@ -74,18 +74,22 @@ def distinct_lines(lines: DataFrame, ranks: DataFrame, similarity: float) -> Dat
         lambda h: F.shiftleft(F.get("ranks", _cell(h)).cast("bigint"), 32).bitwiseOR(F.shiftrightunsigned(h, 20).bitwiseAND(low)),
     )
     one = F.lit(1).cast("bigint")
-    parity = F.aggregate("words", F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int"))))
+
+    def parities(half: int) -> Column:
+        words = F.filter("words", lambda w: F.shiftright(w, 6).bitwiseAND(1) == half)
+        return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int"))))
+
     size = F.size("words")
     described = (
         hashed.withColumn("ranks", ranks.scalar())
         .select("key", "doc", "at", F.sort_array(ranked).alias("words"))
-        .select("key", "doc", "at", size.alias("size"), parity.alias("sketch"), F.slice("words", F.lit(1), F.ceil(size / 2).cast("int")).alias("rarer"))
+        .select("key", "doc", "at", size.alias("size"), parities(0).alias("sketch"), parities(1).alias("sketch_2"), F.slice("words", F.lit(1), F.ceil(size / 2).cast("int")).alias("rarer"))
         .withColumn("rarer", F.transform("rarer", lambda w: (w.bitwiseAND(low) - (1 << 31)).cast("int")))
         .withColumn("ordered", F.array_sort("rarer"))
         .withColumn("groups", _groups(F.col("ordered")))
         .withColumn("prefix", F.slice("rarer", F.lit(1), _prefix_size(F.col("size"), similarity)))
     )
-    first = described.groupBy("key").agg(F.min(F.struct("doc", "at", "size", "sketch", "groups", "prefix")).alias("first"))
+    first = described.groupBy("key").agg(F.min(F.struct("doc", "at", "size", "sketch", "sketch_2", "groups", "prefix")).alias("first"))
     return first.select("key", "first.*")
 
 
@@ -114,15 +118,16 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     Lines with a negative size are only looked at as earlier ones. Both sides of the join have the same
     columns and filters, so the words are shuffled once.
     """
-    places = sets.select(F.posexplode("prefix").alias("place", "word"), "doc", "at", "size", "sketch")
+    places = sets.select(F.posexplode("prefix").alias("place", "word"), "doc", "at", "size", "sketch", "sketch_2")
     x, y = F.col("b.size"), F.abs("a.size")
     overlap = F.ceil((x + y) * (similarity / (1 + similarity)) - 1e-9)
+    differing = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in ("sketch", "sketch_2"))
     may_match = (
         ((F.col("a.doc") < F.col("b.doc")) | ((F.col("a.doc") == F.col("b.doc")) & (F.col("a.at") < F.col("b.at"))))
         & (x >= y * similarity - 1e-9)
         & (y >= x * similarity - 1e-9)
         & (F.least(x - F.col("b.place"), y - F.col("a.place")) >= overlap)
-        & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= x + y - 2 * overlap)
+        & (differing <= x + y - 2 * overlap)
     )
     met = places.alias("b").join(places.alias("a"), (F.col("b.word") == F.col("a.word")) & may_match)
     return met.select(F.col("b.doc").alias("doc"), F.col("b.at").alias("at"), F.col("a.doc").alias("other_doc"), F.col("a.at").alias("other_at"))
