@@ -1,8 +1,8 @@
 """Merging load batches into a current-state table keyed by id.
 
-Each micro-batch is merged by key: target rows whose key the batch does not
-touch are kept as they are, and for touched keys the latest version by
-``loaded_at`` wins among the old row and the batch's rows.
+Each micro-batch is merged by key: among the old row and the batch's rows of
+a key the latest version by ``loaded_at`` wins, in one shuffle of both. Target
+rows whose key the batch does not touch have no rival and stay as they are.
 
 The table is stored partitioned by the month of an event date column
 (``month_of``). Loads bring mostly recent events, so a batch rewrites only
@@ -36,11 +36,8 @@ _MANIFEST_SCHEMA = T.StructType(
 
 
 def merge_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """``target`` with ``batch`` merged in: updates for touched keys, inserts for new ones."""
-    touched = batch.select(key).distinct()
-    untouched = target.join(touched, key, "left_anti")
-    contenders = target.join(touched, key, "left_semi").unionByName(batch)
-    return untouched.unionByName(latest_record(contenders, key))
+    """``target``, which holds one row per key, with ``batch`` merged in: updates for touched keys, inserts for new ones."""
+    return latest_record(target.unionByName(batch), key)
 
 
 def _with_part(schema: T.StructType) -> T.StructType:
@@ -86,10 +83,9 @@ def merge_batch(
     if log.is_committed(batch_id):
         return
     month = year_month(month_of) if month_of else F.lit(None).cast("string")
-    batch = batch_df.select(*schema.fieldNames()).withColumn(PART, month).persist()
+    batch = batch_df.select(*schema.fieldNames()).withColumn(PART, month)
     target = _current(log, schema)
-    touched = batch.select(key).distinct()
-    moved = target.select(key, PART).join(touched, key, "left_semi").select(PART)
+    moved = target.select(key, PART).join(batch.select(key), key, "left_semi").select(PART)
     # The months to rewrite: bounded by the months of the data's span.
     months = [r[0] for r in batch.select(PART).unionByName(moved).distinct().collect()]
     merged = merge_by_key(target.filter(_in_months(months)), batch, key)
@@ -100,7 +96,6 @@ def merge_batch(
         [(int(batch_id), m) for m in months], _MANIFEST_SCHEMA
     ).coalesce(1).write.parquet(manifest_path)
     log.commit(batch_id, {TARGET: path, MANIFEST: manifest_path})
-    batch.unpersist()
 
 
 def upsert_stream(

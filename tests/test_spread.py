@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.operators import profiling
 from adfunnel.operators.matching import lead_purchase_pairs
+from adfunnel.streaming.upsert import merge_by_key
 
 LEAD = "lead_id string, lead_created_at date, client_id string, ad_year_month string, d_utm_source string, d_utm_medium string, d_utm_campaign string, d_utm_content string"
 
@@ -50,3 +51,14 @@ def test_quartiles_equal_sorting_all_values(spark, size):
     (row,) = profiling.exact_quartiles(profiling.long_values([("t", table, "x")])).collect()
     expected = statistics.quantiles(values, n=4, method="inclusive") if size > 1 else values * 3
     assert list(row)[2:] == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_merge_shuffles_the_table_and_the_batch_once(shuffled, capsys):
+    rows = "lead_id string, client_id string, loaded_at int"
+    old = shuffled.createDataFrame([("L1", "a", 1), ("L2", "b", 1)], rows)
+    new = shuffled.createDataFrame([("L1", "c", 2), ("L3", "d", 2), ("L3", "e", 3), ("L2", "f", 0)], rows)
+    merged = merge_by_key(old, new, "lead_id")
+    assert sorted(map(tuple, merged.collect())) == [("L1", "c", 2), ("L2", "b", 1), ("L3", "e", 3)]
+    capsys.readouterr()
+    merge_by_key(old, new, "lead_id").explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
