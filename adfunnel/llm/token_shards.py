@@ -79,7 +79,7 @@ class Encoder:
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > _KNOWN_WORDS:
             self.known = {}
-        new = [word for word in words if word not in self.known]
+        new = list(words.difference(self.known))
         if new:
             found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4").tobytes()

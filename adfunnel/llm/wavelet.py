@@ -9,6 +9,8 @@ unpacking the sequence.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class _Plane:
@@ -49,11 +51,12 @@ class WaveletMatrix:
     def encode(ids: np.ndarray, width: int) -> list[bytes]:
         """The planes of ids below ``2 ** width``."""
         planes = []
+        ids = ids.astype(np.min_scalar_type((1 << width) - 1))  # narrow ids move faster
         for shift in reversed(range(width)):
-            ones = (ids >> shift & 1).astype(bool)
-            packed = np.packbits(ones, bitorder="little").tobytes()
+            packed = np.packbits((ids & ids.dtype.type(1 << shift)).astype(bool), bitorder="little").tobytes()
             planes.append(packed + bytes(-len(packed) % 8))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ones, rows = pa.BooleanArray.from_buffers(pa.bool_(), len(ids), [None, pa.py_buffer(packed)]), pa.array(ids)
+            ids = np.concatenate([rows.filter(pc.invert(ones)).to_numpy(), rows.filter(ones).to_numpy()])
         return planes
 
     def decode(self) -> np.ndarray:
