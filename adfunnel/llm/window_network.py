@@ -21,7 +21,7 @@ HIDDEN = 24
 PLACES = (-2, -1, 1, 2)
 _GAP = max(PLACES)
 _STEP = 1024
-_AT_ONCE = 1 << 13
+_AT_ONCE = 1 << 10
 
 
 def split_words(text: bytes | None) -> list[bytes]:
