@@ -19,6 +19,7 @@ import functools
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,22 +67,13 @@ class BatchLog:
         log = self._log()
         if log is None:
             return []
-        rows = log.filter(F.col("table") == table)
-        if latest_only:
-            rows = rows.orderBy(F.col("batch_id").desc()).limit(1)
-            return [r["path"] for r in rows.select("path").collect()]
-        newest = (
-            log.filter(F.col("table") == table + _COMPACTED)
-            .orderBy(F.col("batch_id").desc())
-            .limit(1)
-            .collect()
-        )
-        base = []
-        if newest:
-            base = [newest[0]["path"]]
-            rows = rows.filter(F.col("batch_id") > newest[0]["batch_id"])
         # One row per committed batch: metadata, not data.
-        return base + [r["path"] for r in rows.select("path").collect()]
+        found = log.filter(F.col("table").isin(table, table + _COMPACTED)).orderBy("batch_id").collect()
+        rows = [r for r in found if r["table"] == table]
+        if latest_only:
+            return [r["path"] for r in rows[-1:]]
+        newest = [r for r in found if r["table"] != table][-1:]
+        return [r["path"] for r in newest + [r for r in rows if not newest or r["batch_id"] > newest[0]["batch_id"]]]
 
     def compact(
         self, table: str, schema: T.StructType, batch_id: int, partition_col: str | None = None
@@ -97,25 +89,34 @@ class BatchLog:
         writer.parquet(path)
         self.commit(batch_id, {table + _COMPACTED: path})
 
-    def appended(self, table: str, schema: T.StructType) -> DataFrame:
-        """Union of every committed batch output of ``table``."""
-        paths = self._paths(table)
+    def appended(self, table: str, schema: T.StructType, *fresh: str) -> DataFrame:
+        """Union of every committed batch output of ``table``, and of ``fresh`` ones not committed yet."""
+        paths = [*self._paths(table), *fresh]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def appended_partitioned(self, table: str, schema: T.StructType) -> DataFrame:
-        """Union of every committed output of a table written with ``partitionBy``.
+    def appended_partitioned(self, table: str, schema: T.StructType, *fresh: str) -> DataFrame:
+        """The same for a table written with ``partitionBy``.
 
-        Each output is read on its own: a batch with no rows leaves a bare
-        file instead of partition folders, and Spark will not read such
-        differently laid out roots in one scan.
+        One scan reads the partition folders of all outputs, so a join with them is planned once and not
+        once per batch; only a compacted output has a scan of its own. An output without rows has no
+        partition folder.
         """
-        paths = self._paths(table)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        parts = [self.spark.read.schema(schema).parquet(p) for p in paths]
-        return functools.reduce(DataFrame.unionByName, parts)
+        outputs: dict[str, list[str]] = {}
+        for path in [*self._paths(table), *fresh]:
+            folder, batch, attempt = path.rsplit("/", 2)
+            outputs.setdefault(folder, []).append(f"{batch}/{attempt}")
+        parts = []
+        for folder, found in outputs.items():
+            try:
+                rows = self.spark.read.schema(schema).option("basePath", folder).parquet(f"{folder}/{{{','.join(found)}}}/*=*")
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
+            else:
+                parts.append(rows.select(*schema.fieldNames()))
+        return functools.reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
 
     def appended_parts(
         self, table: str, schema: T.StructType, part_col: str, values: list[str]

@@ -5,8 +5,9 @@ state instead of recomputing from raw history:
 
 * ``spend``: the batch's clicks and cost per report key (sums are additive);
 * ``ad_keys`` and ``leads``: ad keys and clean, dated leads seen so far;
-* ``matched``: the de-duplicated matched lead rows, grown by the batch's new
-  leads against the ad keys and by the batch's new ad keys against the leads;
+* ``matched``: the matched lead rows, grown by the batch's new leads against
+  the ad keys and by the batch's new ad keys against the leads; a lead sent
+  again is stored again, which neither counts nor attribution notice;
 * ``purchases``: attributable purchase rows seen so far;
 * ``attribution``: the current attributed sale of every client. A client's
   attribution depends only on its own matched leads and purchases, so only
@@ -124,10 +125,17 @@ def report_from_state(spend: DataFrame, matched: DataFrame, attributed: DataFram
     return rpt.with_ratios(f).select(*REPORT_COLUMNS)
 
 
-def _sharing_purchase_ids(purchases: DataFrame, clients: DataFrame) -> DataFrame:
+def _shared_purchase_ids(purchases: DataFrame) -> DataFrame:
+    """``(purchase_id, client_id)`` of the purchase ids that several clients hold; most have one."""
+    holders = purchases.groupBy("purchase_id").agg(F.min("client_id").alias("first"), F.max("client_id").alias("last"))
+    shared = holders.filter(F.col("first") < F.col("last"))
+    return purchases.join(shared, "purchase_id", "left_semi").select("purchase_id", "client_id").distinct()
+
+
+def _with_sharers(shared: DataFrame, clients: DataFrame) -> DataFrame:
     """``clients`` and every client holding a purchase id that one of them holds."""
-    ids = purchases.join(clients, "client_id", "left_semi").select("purchase_id").distinct()
-    holders = purchases.join(ids, "purchase_id", "left_semi").select("client_id")
+    ids = shared.join(clients, "client_id", "left_semi").select("purchase_id").distinct()
+    holders = shared.join(ids, "purchase_id", "left_semi").select("client_id")
     return clients.unionByName(holders).distinct()
 
 
@@ -173,15 +181,10 @@ def _step(
     ]
     seen_keys = log.appended_parts("ad_keys", KEYS_PART_SCHEMA, PART, months).drop(PART)
     seen_leads = log.appended_parts("leads", LEADS_PART_SCHEMA, PART, months).drop(PART)
-    seen_matched = log.appended_parts("matched", MATCHED_PART_SCHEMA, PART, months).drop(PART)
-    seen_purchases = log.appended("purchases", PURCHASE_STATE_SCHEMA)
 
     new_keys = ad_keys(ads).join(seen_keys, AD_KEY, "left_anti")
-    new_matched = (
-        matched_leads(seen_keys.unionByName(new_keys), new_leads)
-        .unionByName(matched_leads(new_keys, seen_leads))
-        .distinct()
-        .join(seen_matched, MATCHED_SCHEMA.fieldNames(), "left_anti")
+    new_matched = matched_leads(seen_keys.unionByName(new_keys), new_leads).unionByName(
+        matched_leads(new_keys, seen_leads)
     )
     new_purchases = (
         batch.filter(F.col("kind") == "purchases")
@@ -201,30 +204,35 @@ def _step(
         if month_of is None:
             df.write.parquet(path)
         else:
-            df.withColumn(PART, year_month(month_of)).write.partitionBy(PART).parquet(path)
+            # a few files a month instead of one from every task, which all later batches would open
+            by_month = df.withColumn(PART, year_month(month_of)).hint("rebalance", PART)
+            by_month.write.partitionBy(PART).parquet(path)
         outputs[table] = path
     spark = batch.sparkSession
-    schemas = {
-        "spend": SPEND_SCHEMA,
-        "ad_keys": KEYS_PART_SCHEMA,
-        "leads": LEADS_PART_SCHEMA,
-        "matched": MATCHED_PART_SCHEMA,
-        "purchases": PURCHASE_STATE_SCHEMA,
-    }
     # Explicit schemas: a partitioned write of no rows leaves no file to infer from.
-    fresh = {t: spark.read.schema(schemas[t]).parquet(p) for t, p in outputs.items()}
-    fresh["matched"] = fresh["matched"].drop(PART)
+    fresh = {
+        table: spark.read.schema(schema).parquet(outputs[table])
+        for table, schema in (("matched", MATCHED_SCHEMA), ("purchases", PURCHASE_STATE_SCHEMA))
+    }
+
+    matched_all = log.appended_partitioned("matched", MATCHED_PART_SCHEMA, outputs["matched"]).drop(PART)
+    purchases_all = log.appended("purchases", PURCHASE_STATE_SCHEMA, outputs["purchases"])
+
+    def stored(table: str, df: DataFrame) -> DataFrame:
+        """``df`` from files of this batch, so that no later step works it out again."""
+        path = log.new_path(table, batch_id)
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
-    matched_all = log.appended_partitioned("matched", MATCHED_PART_SCHEMA).drop(PART).unionByName(fresh["matched"])
-    purchases_all = seen_purchases.unionByName(fresh["purchases"])
     touched = (
         fresh["matched"].select("client_id").unionByName(fresh["purchases"].select("client_id")).distinct()
     )
     # Both rules compare the leads of every client that holds a purchase id, so
     # a client sharing a purchase id with a touched client is re-attributed as
     # well, over the clients sharing ids with it in turn.
-    affected = _sharing_purchase_ids(purchases_all, touched)
-    context = _sharing_purchase_ids(purchases_all, affected)
+    shared = stored("shared_ids", _shared_purchase_ids(purchases_all))
+    affected = stored("affected", _with_sharers(shared, touched))
+    context = stored("context", _with_sharers(shared, affected))
     re_attributed = attr.attribute_purchases(
         matched_all.join(context, "client_id", "left_semi"),
         purchases_all.join(context, "client_id", "left_semi"),
@@ -238,7 +246,7 @@ def _step(
     outputs["attribution"] = path
 
     new_report = report_from_state(
-        log.appended("spend", SPEND_SCHEMA).unionByName(fresh["spend"]),
+        log.appended("spend", SPEND_SCHEMA, outputs["spend"]),
         matched_all,
         spark.read.parquet(path),
     )

@@ -214,3 +214,16 @@ def test_refresh_reattributes_clients_sharing_a_purchase_id(spark, tmp_path, mod
     assert got == want
     revenue = REPORT_COLUMNS.index("revenue")
     assert [r[revenue] for r in got] == [Decimal("100.00")]
+
+
+def test_one_scan_reads_all_batches_of_a_partitioned_table(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path))
+    schema = "n long, month string"
+    for batch, rows in enumerate([[(1, "2023-01"), (2, None)], [], [(3, "2023-01")], [(4, "2023-02")]]):
+        path = log.new_path("numbers", batch)
+        spark.createDataFrame(rows, schema).write.partitionBy("month").parquet(path)
+        if batch < 3:
+            log.commit(batch, {"numbers": path})
+    read = log.appended_partitioned("numbers", spark.createDataFrame([], schema).schema, path)
+    assert _rows(read.na.fill("none")) == [(1, "2023-01"), (2, "none"), (3, "2023-01"), (4, "2023-02")]
+    assert read._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
