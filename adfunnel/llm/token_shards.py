@@ -7,6 +7,7 @@ the files, so a lost executor leaves no half-written shard behind.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from adfunnel.llm.wavelet import WaveletMatrix
 
@@ -31,6 +32,11 @@ _KNOWN_WORDS, _SPAN, _BATCH = 1 << 20, 1 << 18, 1 << 20
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _WORD = re.compile(rf"{_SPACE}*+(?:[^\W_]++(?=[!-&(-/:-@\[-`{{-~])|{_OTHER}++)|{_SPACE}++")
 _BREAK = re.compile(r"(?<=[!-~])(?=[ \n])")
+# Letters with at most a space before them, which byte-level tokenizers never split before they merge bytes.
+_LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]++")
+# The character that stands for each byte in the vocabulary of byte-level tokenizers.
+_MOVED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SIGNS = "".join(chr(0x100 + _MOVED.index(byte) if byte in _MOVED else byte) for byte in range(0x100))
 
 
 class Encoder:
@@ -49,6 +55,8 @@ class Encoder:
         self.by_word = (
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"] and not spec.get("normalizer")
         )
+        # the merges alone, for words that need no splitting
+        self.merges = Tokenizer(self.tokenizer.model) if all(t["special"] for t in spec.get("added_tokens") or []) else None
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
@@ -79,12 +87,19 @@ class Encoder:
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > _KNOWN_WORDS:
             self.known = {}
-        new = list(words.difference(self.known))
-        if new:
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = (4 * np.cumsum(np.bincount(found.word_ids, minlength=len(new)))).tolist()
-            self.known.update((word, ids[start:end]) for word, start, end in zip(new, [0, *ends], ends))
+        new = words.difference(self.known)
+        letters = list(filter(_LETTERS.fullmatch, new)) if self.merges else []
+        if letters:
+            signs = codecs.charmap_decode("\n".join(letters).encode(), "strict", _SIGNS)[0].split(_SIGNS[10])
+            self._add(letters, self.merges.encode(signs, is_pretokenized=True, add_special_tokens=False))
+        others = list(new.difference(letters))
+        if others:
+            self._add(others, self.tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False))
+
+    def _add(self, words: list[str], found: Encoding) -> None:
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(found.word_ids, minlength=len(words)))).tolist()
+        self.known.update((word, ids[start:end]) for word, start, end in zip(words, [0, *ends], ends))
 
 
 def _spans(text: str) -> Iterator[str]:
